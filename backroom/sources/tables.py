@@ -94,3 +94,10 @@ def table_scan(spark: SparkSession, root: str, names: list[str] | None = None) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+TABLE_SCAN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS distinct_rows"
+    for n in SPECS
+)
