@@ -231,6 +231,24 @@ def order_value_quantiles_approx(spark: SparkSession, root: str, accuracy: int =
     )
 
 
+def cart_summary(cart: DataFrame, products_current: DataFrame) -> DataFrame:
+    """Per member: cart lines, units, and their value at current prices.
+
+    `cart` has member_id, product_id and qty (the cart table's current state);
+    prices come from each product's current row. Lines of products that are
+    deleted or unknown stay in lines and units but carry no price; they are
+    counted in unpriced_lines so the value is never silently short.
+    """
+    price = products_current.where(~F.col("is_deleted")).select(F.col("id").alias("product_id"), "price")
+    lines_ = cart.select("member_id", "product_id", "qty").join(price, "product_id", "left")
+    return lines_.groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("qty").cast("long").alias("units"),
+        F.coalesce(F.sum(F.col("qty") * F.col("price")), F.lit(0)).cast("long").alias("value"),
+        F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced_lines"),
+    )
+
+
 _CURRENT_ORDER = """
 current_order AS (
     SELECT * FROM shop_order
