@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per bucket the numbering aims at, and the bucket count limits. The
@@ -29,7 +29,7 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(v) if v is not None else 0
 
 
-def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "id") -> DataFrame:
+def assign_ids(df: DataFrame, order_cols: list[str], base: int | Column, id_col: str = "id") -> DataFrame:
     """Add `id_col` = base + 1, 2, ... following `order_cols` (a unique order).
 
     The first order column must be integral; it defines the buckets. Each bucket
@@ -52,7 +52,8 @@ def assign_ids(df: DataFrame, order_cols: list[str], base: int, id_col: str = "i
     within = Window.partitionBy("_bucket").orderBy(*order_cols)
     return (
         bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, F.lit(base) + F.col("_offset") + F.row_number().over(within))
+        .withColumn(id_col, (base if isinstance(base, Column) else F.lit(base))
+                    + F.col("_offset") + F.row_number().over(within))
         .drop("_bucket", "_offset")
     )
 

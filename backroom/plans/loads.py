@@ -28,6 +28,7 @@ from backroom.operators.first_wins import insert_if_absent
 from backroom.operators.ids import assign_ids, max_id
 from backroom.plans.accounts import role_index
 from backroom.schemas import IMAGE, INT32_MAX, INT32_MIN, MEMBER, PRODUCT
+from backroom.session import materialize
 from backroom.sources.sinks import append_rows
 from backroom.sources.tables import Tables
 
@@ -98,7 +99,7 @@ def registration_outcomes(posts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def member_registration_frame(posts: DataFrame, members: DataFrame, now) -> DataFrame:
-    decided = registration_outcomes(posts, members)
+    decided = materialize(registration_outcomes(posts, members))
     accepted = assign_ids(decided.where(F.col("outcome") == "accepted").select("seq"), ["seq"],
                           max_id(members), "member_id")
     ok = F.col("outcome") == "accepted"
@@ -255,9 +256,9 @@ def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFram
     characters), missing_category, accepted. A post's images are decided with
     it: one over-long name rejects the post and all its images.
     """
-    p = posts.select("seq", "name", "price", "category_id", "images").withColumns({
+    p = materialize(posts.select("seq", "name", "price", "category_id", "images").withColumns({
         "_price": whole_number("price"), "_cat": whole_number("category_id"),
-    })
+    }))
     slots = image_slots(p)
     base_product = max_id(products)
     # Image names embed the new product id, known only once earlier posts are
@@ -281,7 +282,7 @@ def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFram
         .when(F.col("_known").isNull(), "missing_category")
         .otherwise("accepted")
     )
-    d = d.withColumn("outcome", outcome)
+    d = materialize(d.withColumn("outcome", outcome))
     accepted = assign_ids(d.where(F.col("outcome") == "accepted").select("seq"), ["seq"], base_product,
                           "product_id")
     new_images = assign_ids(slots.join(accepted, "seq"), ["seq", "slot"], max_id(images), "image_id")
@@ -365,17 +366,17 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
     Returns the per-request report and the new rows of the four tables
     (permission, role, role_permission, admin).
     """
-    req = requests.select("seq", "email", "password", "name", "role_name").withColumns({
+    req = materialize(requests.select("seq", "email", "password", "name", "role_name").withColumns({
         "_bad": is_blank("email") | is_blank("role_name"), "_ekey": F.lower("email"),
         "_rkey": F.lower("role_name"),
-    })
+    }))
     stored = admins.select(F.lower("email").alias("_ekey")).where(F.col("_ekey").isNotNull()).distinct()
     cand = req.where(~F.col("_bad")).join(stored, "_ekey", "left_anti")
     first = cand.groupBy("_ekey").agg(F.min("seq").alias("seq")).withColumn("_created", F.lit(True))
     created = cand.join(first, ["_ekey", "seq"])
 
     idx = role_index(roles).withColumnRenamed("_key", "_rkey").withColumnRenamed("role_id", "_existing")
-    c = created.join(idx, "_rkey", "left")
+    c = materialize(created.join(idx, "_rkey", "left"))
     role_first = c.groupBy("_rkey").agg(F.min("seq").alias("_role_seq"))
     new_roles = (
         c.where(F.col("_existing").isNull()).join(role_first, "_rkey")
@@ -408,7 +409,7 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
          .join(grant_counts, "role_id", "left")
          .withColumn("new_grants", F.when(F.col("_first_for_role").isNotNull(), F.coalesce("_n", F.lit(0)))
                      .otherwise(F.lit(0)).cast("long")))
-    c = assign_ids(c, ["seq"], max_id(admins), "admin_id")
+    c = materialize(assign_ids(c, ["seq"], max_id(admins), "admin_id"))
 
     report = req.join(c.select("seq", "admin_id", "role_id", "role_created", "new_grants"), "seq", "left")
     outcome = F.when(F.col("_bad"), "bad_form").when(F.col("admin_id").isNull(), "skipped").otherwise("created")

@@ -161,9 +161,17 @@ def status_domain_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts per table and rule from the null, size, key, unique and reference checks."""
+    t = Tables(spark, root)
+    # One pass per table for every row rule (not_null, too_long, out_of_range).
+    row_rules = [
+        _row_rules(t.get(s.name), s,
+                   [("not_null", c, F.col(c).isNull()) for c in s.not_null]
+                   + [("too_long", c, F.length(c) > n) for c, n in s.lengths.items()]
+                   + [("out_of_range", c, ~F.col(c).between(INT32_MIN, INT32_MAX)) for c in s.long_columns])
+        for s in STORE_TABLES
+    ]
     parts = [
-        null_violations(spark, root).select("table_name", "rule"),
-        size_violations(spark, root).select("table_name", "rule"),
+        _union(row_rules).select("table_name", "rule"),
         primary_key_violations(spark, root).select("table_name", F.lit("primary_key").alias("rule")),
         unique_violations(spark, root).select("table_name", F.lit("unique").alias("rule")),
         foreign_key_violations(spark, root).select("table_name", F.lit("foreign_key").alias("rule")),

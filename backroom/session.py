@@ -60,3 +60,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/backroom/{purpose}/{uuid.uuid4().hex}"
+
+
+def materialize(df, purpose: str = "materialized"):
+    """Compute `df` once into a Parquet table under the checkpoint folder and
+    read it back.
+
+    Later steps (id assignment, several joins, the writes) read the stored rows
+    instead of recomputing the plan, the lineage is cut, and a lost executor
+    recomputes nothing upstream of this point. One job computes and writes the
+    rows (a reliable RDD checkpoint would run the plan twice).
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
