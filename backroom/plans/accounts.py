@@ -20,9 +20,14 @@ from backroom.operators.components import connected_components
 from backroom.sources.tables import Tables
 
 
-def posts(t: Tables, form: str) -> DataFrame:
-    """Distinct posts of one form type (a re-delivered post counts once)."""
-    return t.shop_web_form.where(F.col("form") == form).distinct()
+def posts(t: Tables, form: str, cols: list[str]) -> DataFrame:
+    """Distinct posts of one form type, holding `cols` (which include seq).
+
+    A re-delivered post repeats its row exactly under the same seq, so
+    de-duplicating the projected columns counts each post once while the scan
+    reads and the shuffle moves only those columns.
+    """
+    return t.shop_web_form.where(F.col("form") == form).select(*cols).distinct()
 
 
 def email_index(accounts: DataFrame, extra: list[str]) -> DataFrame:
@@ -69,7 +74,7 @@ def _login_audit(t: Tables, form: str, accounts: DataFrame, id_name: str, status
                  unknown_outcome: str) -> DataFrame:
     idx = email_index(accounts, ["status"]).select(
         "_key", F.col("id").alias(id_name), F.col("status").alias(status_name))
-    p = posts(t, form).select("seq", "posted_at", "email", "password_ok")
+    p = posts(t, form, ["seq", "posted_at", "email", "password_ok"])
     joined = p.join(idx, F.lower(p["email"]) == idx["_key"], "left")
     outcome = (
         F.when(F.col(id_name).isNull(), F.lit(unknown_outcome))
@@ -94,7 +99,7 @@ def admin_login_audit(spark: SparkSession, root: str) -> DataFrame:
 def taken_emails(spark: SparkSession, root: str) -> DataFrame:
     """Sign-up emails already held by a member or by a staff account."""
     t = Tables(spark, root)
-    cand = posts(t, "register").where(~is_blank("email")).select("seq", "email")
+    cand = posts(t, "register", ["seq", "email"]).where(~is_blank("email"))
     mk = t.shop_member.select(F.lower("email").alias("_m")).distinct()
     ak = t.shop_admin.select(F.lower("email").alias("_a")).distinct()
     return (
@@ -113,7 +118,7 @@ def role_index(roles: DataFrame) -> DataFrame:
 def resolve_role_ids(spark: SparkSession, root: str) -> DataFrame:
     """Role id of the role named in each staff provisioning request (NULL if none)."""
     t = Tables(spark, root)
-    req = posts(t, "admin_setup").select("seq", "role_name")
+    req = posts(t, "admin_setup", ["seq", "role_name"])
     idx = role_index(t.shop_role)
     return req.join(idx, F.lower(req["role_name"]) == idx["_key"], "left").select("seq", "role_name", "role_id")
 

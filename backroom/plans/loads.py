@@ -47,9 +47,19 @@ STANDARD_PERMISSIONS: tuple[tuple[str, str], ...] = (
 REGISTRATION_FIELDS = ("email", "password", "name", "phone", "region", "locality", "address")
 
 
-def form_posts(t: Tables, form: str) -> DataFrame:
-    """Distinct posts of one form (re-delivered copies count once)."""
-    return t.shop_web_form.where(F.col("form") == form).distinct()
+def form_posts(t: Tables, form: str, cols: list[str] | None = None) -> DataFrame:
+    """Distinct posts of one form (re-delivered copies count once).
+
+    With `cols` (which must include seq) only those columns are read and
+    de-duplicated; a re-delivered post repeats its row exactly under one seq.
+    """
+    p = t.shop_web_form.where(F.col("form") == form)
+    return (p.select(*cols) if cols else p).distinct()
+
+
+REGISTER_COLUMNS = ["seq", "posted_at", *REGISTRATION_FIELDS]
+PRODUCT_POST_COLUMNS = ["seq", "posted_at", "name", "price", "category_id", "images"]
+SETUP_COLUMNS = ["seq", "posted_at", "email", "password", "name", "role_name"]
 
 
 def _resolve_now(posts: DataFrame, now: dt.datetime | str | None):
@@ -113,14 +123,14 @@ def member_registration_frame(posts: DataFrame, members: DataFrame, now) -> Data
 def member_registration(spark: SparkSession, root: str, now: dt.datetime | str | None = None) -> DataFrame:
     """Decide every registration post: outcome, and for accepted ones the new member row."""
     t = Tables(spark, root)
-    posts = form_posts(t, "register")
+    posts = form_posts(t, "register", REGISTER_COLUMNS)
     return member_registration_frame(posts, t.shop_member, _resolve_now(posts, now))
 
 
 def registration_daily_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Registration posts per calendar day of posted_at and outcome."""
     t = Tables(spark, root)
-    decided = registration_outcomes(form_posts(t, "register"), t.shop_member)
+    decided = registration_outcomes(form_posts(t, "register", REGISTER_COLUMNS), t.shop_member)
     return decided.groupBy(F.to_date("posted_at").alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("posts"))
 
@@ -166,7 +176,7 @@ def run_member_registration(spark: SparkSession, root: str, member_path: str, qu
     posts with their outcome to `quarantine_path`. Returns the ledger.
     """
     t = Tables(spark, root)
-    posts = form_posts(t, "register")
+    posts = form_posts(t, "register", REGISTER_COLUMNS)
     members = spark.read.schema(MEMBER.schema).parquet(member_path)
     ledger = _read_or_empty(spark, ledger_path, REGISTRATION_LEDGER)
     new_posts = posts.join(ledger.select("seq"), "seq", "left_anti")
@@ -194,7 +204,7 @@ def run_member_registration(spark: SparkSession, root: str, member_path: str, qu
 def role_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
     """Roles named in setup requests that are new: earliest request per name wins."""
     t = Tables(spark, root)
-    cand = form_posts(t, "admin_setup").where(~is_blank("role_name")).select("seq", "role_name")
+    cand = form_posts(t, "admin_setup", ["seq", "role_name"]).where(~is_blank("role_name"))
     roles = t.shop_role
     kept = insert_if_absent(cand, {"name": roles.select(F.lower("name").alias("k"))},
                             {"name": F.lower("role_name")}, "seq")
@@ -206,7 +216,7 @@ def role_insert_if_absent(spark: SparkSession, root: str) -> DataFrame:
 
 def coerce_fields(spark: SparkSession, root: str) -> DataFrame:
     """Typed price and category text of product posts read as whole numbers."""
-    p = form_posts(Tables(spark, root), "product_add")
+    p = form_posts(Tables(spark, root), "product_add", ["seq", "price", "category_id"])
     return p.select(
         "seq", F.col("price").alias("price_text"), F.col("category_id").alias("category_text"),
         whole_number("price").alias("price"), whole_number("category_id").alias("category_id"),
@@ -230,12 +240,12 @@ def image_slots(posts: DataFrame) -> DataFrame:
 
 def primary_image_flag(spark: SparkSession, root: str) -> DataFrame:
     """Numbered upload slots of each product post, marking the primary image."""
-    return image_slots(form_posts(Tables(spark, root), "product_add"))
+    return image_slots(form_posts(Tables(spark, root), "product_add", ["seq", "images"]))
 
 
 def image_file_name(spark: SparkSession, root: str) -> DataFrame:
     """Sanitized stored file name of each upload, with the post's seq as the product id."""
-    s = image_slots(form_posts(Tables(spark, root), "product_add"))
+    s = image_slots(form_posts(Tables(spark, root), "product_add", ["seq", "images"]))
     return s.select("seq", "slot", "file_name", stored_file_name(F.col("seq"), F.col("file_name")).alias("stored_name"))
 
 
@@ -307,7 +317,8 @@ def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFram
 def product_intake(spark: SparkSession, root: str) -> DataFrame:
     """Decide every product post: outcome, new product id and its image rows."""
     t = Tables(spark, root)
-    return product_intake_frame(form_posts(t, "product_add"), t.shop_product, t.shop_image, t.shop_category)
+    return product_intake_frame(form_posts(t, "product_add", PRODUCT_POST_COLUMNS), t.shop_product, t.shop_image,
+                                t.shop_category)
 
 
 def run_product_intake(spark: SparkSession, root: str, product_path: str, image_path: str,
@@ -319,7 +330,7 @@ def run_product_intake(spark: SparkSession, root: str, product_path: str, image_
     twice and completes a post whose images were not yet written.
     """
     t = Tables(spark, root)
-    posts = form_posts(t, "product_add")
+    posts = form_posts(t, "product_add", PRODUCT_POST_COLUMNS)
     products = spark.read.schema(PRODUCT.schema).parquet(product_path)
     images = spark.read.schema(IMAGE.schema).parquet(image_path)
     ledger = _read_or_empty(spark, ledger_path, PRODUCT_LEDGER)
@@ -431,7 +442,7 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
 def admin_setup(spark: SparkSession, root: str) -> DataFrame:
     """Report of provisioning every staff setup request: created, skipped or bad_form."""
     t = Tables(spark, root)
-    report, _ = admin_setup_frame(spark, form_posts(t, "admin_setup"), t.shop_admin, t.shop_role,
+    report, _ = admin_setup_frame(spark, form_posts(t, "admin_setup", SETUP_COLUMNS), t.shop_admin, t.shop_role,
                                   t.shop_permission, t.shop_role_permission)
     return report
 
@@ -447,7 +458,7 @@ def run_admin_setup(spark: SparkSession, root: str, table_root: str,
     """
     t = Tables(spark, root)
     store = Tables(spark, table_root)
-    requests = form_posts(t, "admin_setup")
+    requests = form_posts(t, "admin_setup", SETUP_COLUMNS)
     stamp = _resolve_now(requests, now)
     report, rows = admin_setup_frame(spark, requests, store.shop_admin, store.shop_role,
                                      store.shop_permission, store.shop_role_permission)

@@ -148,7 +148,8 @@ def close_hourly_form_traffic(spark: SparkSession, posts: DataFrame, sink_path:
     (a pushed-down filter), and hours already written are left alone.
     """
     start = watermark.replace(minute=0, second=0, microsecond=0, tzinfo=None)
-    tail = posts.where(F.col("posted_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")).distinct()
+    tail = (posts.select("seq", "posted_at", "form", "email")
+            .where(F.col("posted_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")).distinct())
     rows = _hourly(with_event_time(tail, "posted_at"), chained=False)
     done = _read(spark, sink_path, TRAFFIC_SINK).select("hour", "form")
     append_rows(rows.join(done, ["hour", "form"], "left_anti").withColumn("batch_id", F.lit(-1).cast("long")),
