@@ -44,6 +44,26 @@ def parse_category_arg(value: str | int | None) -> tuple[bool, int | None]:
     return True, None
 
 
+def live_products(products: DataFrame) -> DataFrame:
+    """Products that are not soft-deleted; unlisted and out-of-stock ones stay."""
+    return products.where(~F.col("is_deleted"))
+
+
+def products_by_category(products: DataFrame, category_id: str | int | None = None) -> DataFrame:
+    """Products of one category; None or "" applies no filter, non-numbers match nothing."""
+    apply_cat, cat = parse_category_arg(category_id)
+    if not apply_cat:
+        return products
+    return products.where(F.col("category_id") == F.lit(cat)) if cat is not None else products.where(F.lit(False))
+
+
+def products_by_status(products: DataFrame, status: str | None = None) -> DataFrame:
+    """Products whose status, trimmed and lower-cased, equals the argument; None or "" keeps all."""
+    if status is None or status == "":
+        return products
+    return products.where(norm("status") == F.lit(_WS.sub("", status).lower()))
+
+
 def catalog(products_current: DataFrame, category: DataFrame,
             category_id: str | int | None = None, status: str | None = None) -> DataFrame:
     """Current, undeleted products joined to an existing category.
@@ -52,12 +72,7 @@ def catalog(products_current: DataFrame, category: DataFrame,
     statistics when planning, the adaptive threshold at run time) broadcasts
     it, and falls back to a sort-merge join should it ever grow large.
     """
-    p = products_current.where(~F.col("is_deleted"))
-    apply_cat, cat = parse_category_arg(category_id)
-    if apply_cat:
-        p = p.where(F.col("category_id") == F.lit(cat)) if cat is not None else p.where(F.lit(False))
-    if status is not None and status != "":
-        p = p.where(norm("status") == F.lit(_WS.sub("", status).lower()))
+    p = products_by_status(products_by_category(live_products(products_current), category_id), status)
     c = category.select(F.col("id").alias("category_id"), F.col("name").alias("category_name"))
     return (
         p.join(c, "category_id")

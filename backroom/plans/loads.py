@@ -24,10 +24,11 @@ from pyspark.sql import types as T
 
 from backroom.functions.coerce import audit_timestamp, whole_number
 from backroom.functions.text import email_shape_ok, is_blank, stored_file_name
+from backroom.operators.conform import table_append
 from backroom.operators.first_wins import insert_if_absent
 from backroom.operators.ids import assign_ids, max_id
 from backroom.plans.accounts import role_index
-from backroom.schemas import IMAGE, INT32_MAX, INT32_MIN, MEMBER, PRODUCT
+from backroom.schemas import IMAGE, INT32_MAX, INT32_MIN, MEMBER, PRODUCT, SPECS
 from backroom.session import materialize
 from backroom.sources.sinks import append_rows
 from backroom.sources.tables import Tables
@@ -190,8 +191,8 @@ def run_member_registration(spark: SparkSession, root: str, member_path: str, qu
         ledger = _ledgered(spark, decided, ledger_path, REGISTRATION_LEDGER)
     accepted = ledger.where(F.col("outcome") == "accepted")
     fresh = accepted.join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti")
-    append_rows(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
-                             "locality", "address", "status", "created_at", "updated_at"), member_path)
+    table_append(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
+                              "locality", "address", "status", "created_at", "updated_at"), MEMBER, member_path)
     rejected = ledger.where(F.col("outcome") != "accepted")
     quarantined = _read_or_empty(spark, quarantine_path, rejected.schema)
     append_rows(rejected.join(quarantined.select("seq"), "seq", "left_anti"), quarantine_path)
@@ -345,17 +346,16 @@ def run_product_intake(spark: SparkSession, root: str, product_path: str, image_
         ledger = _ledgered(spark, decided.withColumn("stamped_at", _resolve_now(new_posts, now)), ledger_path,
                            PRODUCT_LEDGER)
     ok = ledger.where(F.col("outcome") == "accepted")
+    # Stock, recommendation and deletion take the table's column defaults; the
+    # listing status is forced to unlisted whatever the form sent.
     new_products = ok.join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti").select(
-        F.col("product_id").alias("id"), "category_id", "name", "price", F.lit(0).cast("long").alias("stock"),
-        F.lit(None).cast("string").alias("description"), F.lit("unlisted").alias("status"),
-        F.lit(False).alias("recommended"), F.lit(False).alias("is_deleted"),
+        F.col("product_id").alias("id"), "category_id", "name", "price", F.lit("unlisted").alias("status"),
         F.col("stamped_at").alias("created_at"), F.col("stamped_at").alias("updated_at"))
-    append_rows(new_products, product_path)
+    table_append(new_products, PRODUCT, product_path)
     img_rows = ok.select("product_id", F.explode("images").alias("i")).select(
-        F.col("i.id").alias("id"), "product_id", F.lit(None).cast("string").alias("description"),
-        F.col("i.url").alias("url"), F.lit(None).cast("long").alias("sort_order"),
+        F.col("i.id").alias("id"), "product_id", F.col("i.url").alias("url"),
         F.col("i.is_primary").alias("is_primary"))
-    append_rows(img_rows.join(images.select("id"), "id", "left_anti"), image_path)
+    table_append(img_rows.join(images.select("id"), "id", "left_anti"), IMAGE, image_path)
     rejected = ledger.where(F.col("outcome") != "accepted")
     quarantined = _read_or_empty(spark, quarantine_path, rejected.schema)
     append_rows(rejected.join(quarantined.select("seq"), "seq", "left_anti"), quarantine_path)
@@ -464,12 +464,12 @@ def run_admin_setup(spark: SparkSession, root: str, table_root: str,
                                      store.shop_permission, store.shop_role_permission)
     # Materialize every output before the first append: they read the tables
     # being appended to.
-    cp = {k: v.checkpoint() for k, v in rows.items()}
-    report = report.checkpoint()
+    cp = {k: materialize(v) for k, v in rows.items()}
+    report = materialize(report)
     for name in ("shop_permission", "shop_role", "shop_role_permission"):
-        append_rows(cp[name], f"{table_root.rstrip('/')}/{name}.parquet")
+        table_append(cp[name], SPECS[name], f"{table_root.rstrip('/')}/{name}.parquet")
     admins = cp["shop_admin"].withColumns({"created_at": stamp, "updated_at": stamp})
-    append_rows(admins, f"{table_root.rstrip('/')}/shop_admin.parquet")
+    table_append(admins, SPECS["shop_admin"], f"{table_root.rstrip('/')}/shop_admin.parquet")
     return report
 
 

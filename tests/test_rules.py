@@ -156,3 +156,47 @@ def test_admin_setup_skips_existing_email(spark):
     assert got == {1: ("skipped", None, None, False, 0), 2: ("bad_form", None, None, False, 0),
                    3: ("created", 2, 1, False, 5), 4: ("skipped", None, None, False, 0)}
     assert rows["shop_role"].count() == 0
+
+
+def test_apply_defaults_fills_only_omitted_columns(spark):
+    from backroom.operators.conform import apply_defaults, conform
+    from backroom.schemas import PRODUCT
+
+    rows = spark.createDataFrame([(1, "Tea", None)], "id long, name string, price long")
+    out = conform(apply_defaults(rows, PRODUCT), PRODUCT).collect()[0]
+    # price was written as NULL on purpose and stays NULL; omitted columns take defaults
+    assert (out.price, out.stock, out.status, out.recommended, out.is_deleted) == (None, 0, "unlisted", False, False)
+    assert out.description is None and list(out.asDict()) == [n for n, _ in PRODUCT.columns]
+
+
+def test_conform_rejects_wrong_types(spark):
+    import pytest
+
+    from backroom.operators.conform import conform
+    from backroom.schemas import ROLE
+    from backroom.sources.tables import SchemaMismatch
+
+    with pytest.raises(SchemaMismatch):
+        conform(spark.createDataFrame([("1", "x")], "id string, name string"), ROLE)
+
+
+def test_apply_changes_latest_edit_wins(spark):
+    from backroom.operators.conform import apply_changes
+
+    current = spark.createDataFrame([(1, 100, 5, T0), (2, 200, 7, T0)],
+                                    "id long, price long, stock long, updated_at timestamp_ntz")
+    changes = spark.createDataFrame([(1, 10, 150, None), (1, 12, None, 0), (3, 1, 999, 9)],
+                                    "id long, seq long, price long, stock long")
+    now = F.lit("2025-06-01 00:00:00").cast("timestamp_ntz")
+    got = sorted(tuple(r) for r in apply_changes(current, changes, "id", "seq", now).collect())
+    # seq 12 is the latest edit of product 1: its NULL price keeps the stored price
+    assert got == [(1, 100, 0, dt.datetime(2025, 6, 1)), (2, 200, 7, T0)]
+
+
+def test_named_catalog_filters(spark):
+    from backroom.plans.catalog import live_products, products_by_category, products_by_status
+
+    product, _ = _catalog_tables(spark)
+    assert sorted(r.id for r in live_products(product).collect()) == [1, 2, 3, 5]
+    assert sorted(r.id for r in products_by_category(product, " 1 ").collect()) == [1, 2, 4]
+    assert sorted(r.id for r in products_by_status(product, "Unlisted").collect()) == [2]
