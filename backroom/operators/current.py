@@ -7,9 +7,11 @@ stamp are exact copies, so the choice is unique.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from backroom.operators.sequence import number_within
+
 
 def latest_version(df: DataFrame, keys: list[str] | str = "id", order_col: str = "updated_at") -> DataFrame:
     """One row per key: the row with the greatest `order_col`.
@@ -32,17 +34,16 @@ def latest_version(df: DataFrame, keys: list[str] | str = "id", order_col: str =
 def version_changes(df: DataFrame, key: str, order_col: str, tracked: list[str]) -> DataFrame:
     """Each version next to the version immediately before it.
 
-    Versions are the distinct rows; per key they are ordered by `order_col`.
-    Returns key, order_col, and `old_<c>` / `new_<c>` for every tracked column,
-    for versions that have a predecessor. Only the key, the order column and the
-    tracked columns are shuffled.
+    Versions are the distinct rows; per key they are ordered by `order_col`
+    (unique within a key). Returns key, order_col, and `old_<c>` / `new_<c>`
+    for every tracked column, for versions that have a predecessor. Only the
+    key, the order column and the tracked columns are shuffled, and a key with
+    very many versions is numbered in daily chunks by parallel tasks.
     """
     versions = df.select(key, order_col, *tracked).distinct()
-    w = Window.partitionBy(key).orderBy(order_col)
-    prev = [F.lag(c).over(w).alias(f"old_{c}") for c in tracked]
-    n = F.row_number().over(w).alias("_n")
+    numbered = number_within(versions, key, [order_col], tracked, chunk_seconds=86400)
     return (
-        versions.select(key, order_col, *tracked, *prev, n)
-        .where(F.col("_n") > 1)
-        .select(key, order_col, *[x for c in tracked for x in (F.col(f"old_{c}"), F.col(c).alias(f"new_{c}"))])
+        numbered.where(F.col("n") > 1)
+        .select(key, order_col, *[x for c in tracked
+                                  for x in (F.col(f"prev_{c}").alias(f"old_{c}"), F.col(c).alias(f"new_{c}"))])
     )

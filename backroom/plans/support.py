@@ -5,15 +5,16 @@ compared trimmed and lower-cased ("Admin" is an admin). Per-inquiry facts that
 need no neighbour (counts, first and last message) come from grouped
 aggregates, which combine map-side and stay cheap for an inquiry holding a
 large share of all messages; only the history and response times need the
-previous message, and take it from a window ordered inside each inquiry.
+previous message, and take it from windows over time chunks of each inquiry.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.functions.text import norm
+from backroom.operators.sequence import number_within
 from backroom.sources.tables import Tables
 
 _ORDER = ["created_at", "id"]
@@ -23,24 +24,28 @@ def _seconds(start, end):
     return F.timestamp_diff("SECOND", start, end)
 
 
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    m = Tables(spark, root).shop_message.select(
+        "inquiry_id", "id", "created_at", "admin_id", norm("sender_type").alias("sender"))
+    return number_within(m, "inquiry_id", _ORDER, ["created_at", "sender"])
+
+
 def support_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every message numbered within its inquiry, with seconds since the previous one."""
-    m = Tables(spark, root).shop_message
-    w = Window.partitionBy("inquiry_id").orderBy(*_ORDER)
-    return m.select(
-        "inquiry_id", F.col("id").alias("message_id"), F.row_number().over(w).alias("n"),
-        norm("sender_type").alias("sender_type"), "admin_id", "created_at",
-        _seconds(F.lag("created_at").over(w), F.col("created_at")).alias("gap_seconds"),
-    )
+    """Every message numbered within its inquiry, with seconds since the previous one.
+
+    Numbering runs per time chunk of an inquiry (see `number_within`), so one
+    very long conversation is spread over many tasks.
+    """
+    return _history(spark, root).select(
+        "inquiry_id", F.col("id").alias("message_id"), "n", F.col("sender").alias("sender_type"),
+        "admin_id", "created_at", _seconds(F.col("prev_created_at"), F.col("created_at")).alias("gap_seconds"))
 
 
 def support_response_times(spark: SparkSession, root: str) -> DataFrame:
     """Per staff id: replies to member messages, mean and longest response time."""
-    m = Tables(spark, root).shop_message
-    w = Window.partitionBy("inquiry_id").orderBy(*_ORDER)
-    h = m.select("admin_id", norm("sender_type").alias("sender"),
-                 F.lag(norm("sender_type")).over(w).alias("prev_sender"),
-                 _seconds(F.lag("created_at").over(w), F.col("created_at")).alias("gap"))
+    h = _history(spark, root).select(
+        "admin_id", "sender", F.col("prev_sender"),
+        _seconds(F.col("prev_created_at"), F.col("created_at")).alias("gap"))
     return (
         h.where((F.col("sender") == "admin") & (F.col("prev_sender") == "member"))
         .groupBy("admin_id")

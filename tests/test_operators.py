@@ -81,3 +81,25 @@ def test_catalog_filters_reach_the_scan(spark):
     # The category scan receives the id filter inferred through the join.
     scans = [line for line in plan.splitlines() if "ReadSchema: struct<id:bigint,name:string>" in line]
     assert scans and "EqualTo(id,1)" in scans[0]
+
+
+def test_number_within_matches_single_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from backroom.operators.sequence import number_within
+
+    rng = random.Random(9)
+    base = dt.datetime(2025, 1, 1)
+    # one hot key spread over many hours plus a few small keys, ties on time broken by id
+    rows = [(0 if i % 3 else rng.randrange(1, 6), i, base + dt.timedelta(minutes=rng.randrange(0, 3000)), f"v{i}")
+            for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, id long, ts timestamp_ntz, v string").repartition(5)
+    got = number_within(df, "k", ["ts", "id"], ["v", "ts"], chunk_seconds=600)
+    w = Window.partitionBy("k").orderBy("ts", "id")
+    want = df.select("k", "id", "ts", "v", F.row_number().over(w).alias("n"),
+                     F.lag("v").over(w).alias("prev_v"), F.lag("ts").over(w).alias("prev_ts"))
+    cols = ["k", "id", "ts", "v", "n", "prev_v", "prev_ts"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
