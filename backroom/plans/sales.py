@@ -175,27 +175,51 @@ def unsold_products(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3) -> DataFrame:
+def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3,
+                     large_sale: int = 1000) -> DataFrame:
     """Pairs of products found together in at least `min_sales` sales.
 
-    A pair cannot be in more sales than either of its products, so products
-    sold in fewer than `min_sales` sales are removed before pairing (the
-    a-priori rule). The self-join on the sale id then pairs only the remaining
-    products; adaptive skew handling splits a sale with very many lines over
-    several tasks, and pair counts are combined map-side before their shuffle.
+    A pair cannot be in more sales than either product, so products sold in
+    fewer than `min_sales` sales are dropped first (the a-priori rule). Pairs
+    are formed by a self-join on the sale only within sales of at most
+    `large_sale` products. A larger sale never pairs all its products: it adds
+    to the count of pairs already found in ordinary sales through a membership
+    lookup, and pairs seen only in large sales are formed among products that
+    appear in at least `min_sales` large sales, the only ones that can reach the
+    threshold there. Pair counts are combined map-side before their shuffle.
     """
     t = Tables(spark, root)
     items = sale_lines(t, []).select("order_id", "product_id").distinct()
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_sales).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    return (
-        a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
-        .where(F.col("sales") >= min_sales)
+    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = kept.join(sizes, "order_id")
+    ordinary = sized.where(F.col("_size") <= large_sale).select("order_id", "product_id")
+    large = sized.where(F.col("_size") > large_sale).select("order_id", "product_id")
+
+    def pairs_within(rows: DataFrame) -> DataFrame:
+        a = rows.select("order_id", F.col("product_id").alias("product_a"))
+        b = rows.select("order_id", F.col("product_id").alias("product_b"))
+        return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales")))
+
+    found = pairs_within(ordinary)
+    in_large = (
+        found.select("product_a", "product_b")
+        .join(large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a")), "product_a")
+        .join(large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b")),
+              ["_o", "product_b"], "left_semi")
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
     )
+    counted = (found.join(in_large, ["product_a", "product_b"], "left")
+               .select("product_a", "product_b",
+                       (F.col("sales") + F.coalesce("_large", F.lit(0))).alias("sales")))
+    often_large = (large.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+                   .where(F.col("n") >= min_sales).select("product_id"))
+    only_large = (pairs_within(large.join(often_large, "product_id", "left_semi"))
+                  .join(found.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti"))
+    return counted.unionByName(only_large).where(F.col("sales") >= min_sales)
 
 
 def daily_buyers_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:

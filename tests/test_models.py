@@ -138,3 +138,28 @@ def test_quality_checks_find_exactly_injected_faults(spark):
     members = spark.createDataFrame([(1, "A@x"), (2, "a@X"), (3, "b@x"), (3, "b@x")], "id long, email string")
     uniq = [(r.value, list(r.ids)) for r in unique_violations_of(members, MEMBER, "email").collect()]
     assert uniq == [("a@x", [1, 2])]
+
+
+def test_copurchase_pairs_with_large_sales(spark, monkeypatch):
+    import itertools
+    import random
+
+    from backroom.plans import sales as S
+
+    rng = random.Random(3)
+    # made-up sales: many small ones plus four sales with many products
+    orders = {o: rng.sample(range(40), rng.randrange(1, 6)) for o in range(300)}
+    for o in range(300, 304):
+        orders[o] = rng.sample(range(40), 30)
+    lines = spark.createDataFrame([(o, p) for o, ps in orders.items() for p in ps], "order_id long, product_id long")
+    monkeypatch.setattr(S, "sale_lines", lambda t, cols: lines)
+    monkeypatch.setattr(S, "Tables", lambda spark, root: None)
+    want = {}
+    for ps in orders.values():
+        for a, b in itertools.combinations(sorted(set(ps)), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    for min_sales in (3, 5):
+        exp = {k: v for k, v in want.items() if v >= min_sales}
+        got = {(r.product_a, r.product_b): r.sales
+               for r in S.copurchase_pairs(spark, "unused", min_sales, large_sale=10).collect()}
+        assert got == exp
