@@ -103,3 +103,17 @@ def test_number_within_matches_single_window(spark):
                      F.lag("v").over(w).alias("prev_v"), F.lag("ts").over(w).alias("prev_ts"))
     cols = ["k", "id", "ts", "v", "n", "prev_v", "prev_ts"]
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in want.select(*cols).collect())
+
+
+def test_plans_stay_in_the_jvm_and_distributed(spark):
+    """No Python evaluation, no cartesian or nested-loop joins, and a single
+    partition only for table_scan's final count (one partial row per partition)."""
+    from conftest import data_dir
+    from test_against_sql import CASES
+
+    for module, name in CASES:
+        plan = getattr(module, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert node not in plan, (name, node)
+        if name != "table_scan":
+            assert "SinglePartition" not in plan, name
