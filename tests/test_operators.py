@@ -107,8 +107,8 @@ def test_number_within_matches_single_window(spark):
 
 def test_plans_stay_in_the_jvm_and_distributed(spark):
     """No Python evaluation, no cartesian or nested-loop joins, and a single
-    partition only where a global aggregate merges one partial row per
-    partition (table_scan's counts, the permission list of grant_all_permissions)."""
+    partition only above a bounded input: a global aggregate's partial rows
+    (one per partition) or the bucket-size table of id assignment."""
     from conftest import data_dir
     from test_against_sql import CASES
 
@@ -116,5 +116,8 @@ def test_plans_stay_in_the_jvm_and_distributed(spark):
         plan = getattr(module, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
         for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert node not in plan, (name, node)
-        if name not in ("table_scan", "grant_all_permissions"):
-            assert "SinglePartition" not in plan, name
+        lines = plan.splitlines()
+        for i, line in enumerate(lines):
+            if "Exchange SinglePartition" in line:
+                child = " ".join(lines[i + 1:i + 3])
+                assert "keys=[]" in child or "keys=[_bucket" in child, (name, child)
