@@ -189,6 +189,46 @@ def admin_access_review(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def inactive_staff_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Staff accounts with no successful login in the form log, and what they can do.
+
+    For account management: admin_id, email, status as stored, role_name (NULL
+    without a valid role), permissions (distinct codes held through the role,
+    0 if none) and failed_logins (staff login posts matched to the account
+    that did not succeed).
+    """
+    t = Tables(spark, root)
+    audit = admin_login_audit(spark, root).where(F.col("admin_id").isNotNull())
+    ok = audit.where(F.col("outcome") == "ok").select("admin_id").distinct()
+    failed = (audit.where(F.col("outcome") != "ok").groupBy("admin_id")
+              .agg(F.count(F.lit(1)).alias("failed_logins")))
+    held = (effective_permissions(spark, root).groupBy("admin_id")
+            .agg(F.countDistinct("permission_code").alias("permissions")))
+    roles = t.shop_role.select(F.col("id").alias("role_id"), F.col("name").alias("role_name"))
+    return (
+        t.shop_admin.select(F.col("id").alias("admin_id"), "email", "status", "role_id")
+        .join(ok, "admin_id", "left_anti")
+        .join(roles, "role_id", "left")
+        .join(held, "admin_id", "left")
+        .join(failed, "admin_id", "left")
+        .select("admin_id", "email", "status", "role_name",
+                F.coalesce("permissions", F.lit(0)).alias("permissions"),
+                F.coalesce("failed_logins", F.lit(0)).alias("failed_logins"))
+    )
+
+
+def login_outcomes_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Login posts per calendar day, audience (member or staff) and outcome.
+
+    A security dashboard series built from the two login audits: day, audience,
+    outcome, posts.
+    """
+    m = member_login_audit(spark, root).select("posted_at", F.lit("member").alias("audience"), "outcome")
+    a = admin_login_audit(spark, root).select("posted_at", F.lit("staff").alias("audience"), "outcome")
+    return (m.unionByName(a).groupBy(F.to_date("posted_at").alias("day"), "audience", "outcome")
+            .agg(F.count(F.lit(1)).alias("posts")))
+
+
 def member_region_summary(spark: SparkSession, root: str) -> DataFrame:
     """Members per normalized region and locality, split into enabled and other accounts."""
     m = Tables(spark, root).shop_member.select("id", "region", "locality", "status").distinct()
@@ -339,3 +379,25 @@ SELECT nullif({_NORM.format('region')}, '') AS region, nullif({_NORM.format('loc
        count(*) FILTER (WHERE {_NORM.format('status')} IS DISTINCT FROM 'enabled') AS other
 FROM m GROUP BY 1, 2
 """
+
+INACTIVE_STAFF_ACCOUNTS_SQL = f"""
+WITH audit AS ({ADMIN_LOGIN_AUDIT_SQL}),
+eff AS ({EFFECTIVE_PERMISSIONS_SQL}),
+held AS (SELECT admin_id, count(DISTINCT permission_code) AS n FROM eff GROUP BY admin_id),
+failed AS (SELECT admin_id, count(*) AS n FROM audit WHERE admin_id IS NOT NULL AND outcome <> 'ok' GROUP BY admin_id)
+SELECT a.id AS admin_id, a.email, a.status, r.name AS role_name,
+       coalesce(held.n, 0) AS permissions, coalesce(failed.n, 0) AS failed_logins
+FROM shop_admin a
+LEFT JOIN shop_role r ON r.id = a.role_id
+LEFT JOIN held ON held.admin_id = a.id
+LEFT JOIN failed ON failed.admin_id = a.id
+WHERE a.id NOT IN (SELECT admin_id FROM audit WHERE outcome = 'ok' AND admin_id IS NOT NULL)
+"""
+
+LOGIN_OUTCOMES_DAILY_SQL = f"""
+SELECT CAST(posted_at AS DATE) AS day, audience, outcome, count(*) AS posts FROM (
+    SELECT posted_at, 'member' AS audience, outcome FROM ({MEMBER_LOGIN_AUDIT_SQL})
+    UNION ALL
+    SELECT posted_at, 'staff' AS audience, outcome FROM ({ADMIN_LOGIN_AUDIT_SQL})
+) GROUP BY 1, 2, 3
+"""

@@ -255,6 +255,38 @@ def order_value_quantiles_approx(spark: SparkSession, root: str, accuracy: int =
     )
 
 
+def order_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Live orders whose stored total disagrees with the sum of their lines.
+
+    For the order-edit page: order_id, member_id, created_at, total, lines,
+    line_total and gap (total minus line_total), only where gap is not 0.
+    """
+    return order_history(spark, root).where(F.col("gap") != 0).select(
+        "order_id", "member_id", "created_at", "total", "lines", "line_total", "gap")
+
+
+def member_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Per buying member: first sale, its amount, spend on repeat sales, active months.
+
+    The first sale is the earliest by created_at (ties by order id); repeat
+    spend is the spend of every later sale; active_months counts calendar
+    months with at least one sale. Amounts are grouped per member with
+    map-side combining; the first sale comes from `min_by`, not a window.
+    """
+    s = sale_amounts(Tables(spark, root), ["id", "member_id", "created_at"])
+    first = F.struct("created_at", "id")
+    return (
+        s.groupBy("member_id").agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("amount").cast("long").alias("spend"),
+            F.min_by(F.struct("created_at", "amount"), first).alias("_first"),
+            F.countDistinct(F.trunc("created_at", "month")).alias("active_months"))
+        .select("member_id", "sales", F.col("_first.created_at").alias("first_sale_at"),
+                F.col("_first.amount").alias("first_amount"),
+                (F.col("spend") - F.col("_first.amount")).alias("repeat_spend"), "active_months")
+    )
+
+
 def cart_summary(cart: DataFrame, products_current: DataFrame) -> DataFrame:
     """Per member: cart lines, units, and their value at current prices.
 
@@ -413,3 +445,20 @@ FROM items a JOIN items b ON a.order_id = b.order_id AND a.product_id < b.produc
 GROUP BY 1, 2
 HAVING count(*) >= 3
 """
+
+ORDER_TOTAL_MISMATCHES_SQL = f"""
+SELECT order_id, member_id, created_at, total, lines, line_total, gap
+FROM ({ORDER_HISTORY_SQL}) WHERE gap <> 0
+"""
+
+MEMBER_LIFETIME_VALUE_SQL = f"""
+WITH {_SALES},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY created_at, id) AS k FROM amount
+)
+SELECT member_id, count(*) AS sales, any_value(created_at) FILTER (WHERE k = 1) AS first_sale_at,
+       any_value(amount) FILTER (WHERE k = 1) AS first_amount,
+       CAST(sum(amount) - any_value(amount) FILTER (WHERE k = 1) AS BIGINT) AS repeat_spend,
+       count(DISTINCT date_trunc('month', created_at)) AS active_months
+FROM ranked GROUP BY member_id
+"""

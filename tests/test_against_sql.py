@@ -15,10 +15,12 @@ CASES = [
                    "stock_position", "primary_image_conflicts"]),
         (sales, ["order_current_state", "revenue_stats", "order_history", "member_purchases", "top_spenders",
                  "shipping_backlog", "member_cohorts", "daily_product_sales", "category_revenue_monthly",
-                 "best_sellers", "unsold_products", "copurchase_pairs"]),
+                 "best_sellers", "unsold_products", "copurchase_pairs", "order_total_mismatches",
+                 "member_lifetime_value"]),
         (accounts, ["member_center", "admin_dashboard", "member_login_audit", "admin_login_audit",
                     "taken_emails", "resolve_role_ids", "grant_all_permissions", "effective_permissions",
-                    "disabled_member_logins", "admin_access_review", "member_region_summary"]),
+                    "disabled_member_logins", "admin_access_review", "member_region_summary",
+                    "inactive_staff_accounts", "login_outcomes_daily"]),
         (support, ["support_queue", "support_history", "support_response_times", "support_inquiry_summary"]),
         (quality, ["null_violations", "size_violations", "primary_key_violations", "unique_violations",
                    "foreign_key_violations", "form_violations", "status_domain_violations",
