@@ -1,15 +1,8 @@
-import os
-
 import pytest
 
 from backroom.session import build_session, checkpoint_root
 
 
-def data_dir(sf: str) -> str:
-    """Folder of one scale's tables, under the folder TEST_DATA_DIR names."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     s = build_session("local[8]", 8, app_name="backroom-tests",

@@ -6,7 +6,7 @@ from backroom.plans import accounts, catalog, loads, quality, sales, support
 from backroom.sources import tables
 from backroom.streaming import forms, orders
 from compare import assert_same, duck
-from conftest import data_dir
+from shop_data import data_dir
 
 CASES = [
     (m, name) for m, names in [

@@ -12,7 +12,7 @@ from backroom.plans.quality import foreign_key_violations_of, null_violations_of
 from backroom.plans.quality import unique_violations_of
 from backroom.schemas import MEMBER, PRODUCT, SPECS
 from compare import duck
-from conftest import data_dir
+from shop_data import data_dir
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

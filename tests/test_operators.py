@@ -65,7 +65,7 @@ def test_connected_components_match_union_find(spark, seed):
 
 
 def test_no_python_udf_in_plans(spark):
-    from conftest import data_dir
+    from shop_data import data_dir
     from backroom.plans import sales
 
     plan = sales.revenue_stats(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
@@ -73,7 +73,7 @@ def test_no_python_udf_in_plans(spark):
 
 
 def test_catalog_filters_reach_the_scan(spark):
-    from conftest import data_dir
+    from shop_data import data_dir
     from backroom.plans.catalog import product_catalog
 
     df = product_catalog(spark, data_dir("sf0.001"), "1")
@@ -109,7 +109,7 @@ def test_plans_stay_in_the_jvm_and_distributed(spark):
     """No Python evaluation, no cartesian or nested-loop joins, and a single
     partition only above a bounded input: a global aggregate's partial rows
     (one per partition) or the bucket-size table of id assignment."""
-    from conftest import data_dir
+    from shop_data import data_dir
     from test_against_sql import CASES
 
     for module, name in CASES:

@@ -15,7 +15,7 @@ from backroom.sources.sinks import read_snapshot
 from backroom.sources.tables import SchemaMismatch, read_table, table_scan
 from backroom.streaming import forms
 from compare import rows_of_spark
-from conftest import data_dir
+from shop_data import data_dir
 
 
 @pytest.fixture
