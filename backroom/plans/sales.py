@@ -17,6 +17,7 @@ from backroom.operators.current import latest_version
 from backroom.plans.common import (
     current_orders, current_products, line_totals, sale_amounts, sale_lines, sales,
 )
+from backroom.session import materialize
 from backroom.sources.sinks import write_snapshot
 from backroom.sources.tables import Tables
 
@@ -194,7 +195,8 @@ def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3,
                 .where(F.col("n") >= min_sales).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
     sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    sized = kept.join(sizes, "order_id")
+    # Written once: the pairing branches below all read these rows.
+    sized = materialize(kept.join(sizes, "order_id"), "copurchase_items")
     ordinary = sized.where(F.col("_size") <= large_sale).select("order_id", "product_id")
     large = sized.where(F.col("_size") > large_sale).select("order_id", "product_id")
 
@@ -205,6 +207,9 @@ def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3,
                 .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales")))
 
     found = pairs_within(ordinary)
+    if large.isEmpty():
+        # No oversized sale: the ordinary pairs are complete.
+        return found.where(F.col("sales") >= min_sales)
     in_large = (
         found.select("product_a", "product_b")
         .join(large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a")), "product_a")
