@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backroom.session import checkpoint_root
+from backroom.session import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -49,14 +49,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Map each node that has an edge to the smallest node of its component.
 
     `edges` has long columns a and b. Returns (node, root). Each round's edge
-    set is checkpointed to the shared checkpoint folder, which cuts the lineage
-    and lets a lost executor recompute one round, not the whole history.
+    set is written to the shared checkpoint folder and read back, which cuts
+    the lineage and lets a lost executor recompute one round, not the whole
+    history.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    e = _canonical(edges).checkpoint()
+    e = materialize(_canonical(edges), "components")
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)), "components")
         # Done when the edges form a star forest: no node is both a leaf (u)
         # and a centre (v), and no leaf hangs off two centres.
         inner = e.select(F.col("v").alias("u")).join(e.select("u"), "u", "left_semi")

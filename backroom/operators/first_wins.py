@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from backroom.session import materialize
+
 
 def _key_cols(df: DataFrame, keys: dict[str, Column]) -> DataFrame:
     return df.withColumns({f"_k_{name}": expr for name, expr in keys.items()})
@@ -23,7 +25,8 @@ def insert_if_absent(candidates: DataFrame, existing_keys: dict[str, DataFrame],
 
     `keys` maps a key name to its expression over the candidates;
     `existing_keys[name]` is a one-column frame (column `k`) of stored key
-    values. Candidates whose key is NULL never clash on it.
+    values. Candidates whose key is NULL never clash on it, as NULLs never
+    clash under a unique index.
 
     One key needs one grouped minimum. For several keys, rows that are first on
     every key among the undecided rows are kept, rows clashing with them are
@@ -46,17 +49,17 @@ def insert_if_absent(candidates: DataFrame, existing_keys: dict[str, DataFrame],
         return firsts(df).drop(*[f"_k_{n}" for n in keys])
 
     kept = None
-    remaining = df.checkpoint()
+    remaining = materialize(df, "insert_if_absent")
     for _ in range(max_rounds):
         if remaining.isEmpty():
             break
-        won = firsts(remaining).checkpoint()
+        won = materialize(firsts(remaining), "insert_if_absent")
         kept = won if kept is None else kept.unionByName(won)
         rest = remaining.join(won.select(order_col), order_col, "left_anti")
         for name in keys:
             k = f"_k_{name}"
             rest = rest.join(won.select(k).where(F.col(k).isNotNull()).distinct(), k, "left_anti")
-        remaining = rest.checkpoint()
+        remaining = materialize(rest, "insert_if_absent")
     else:
         raise RuntimeError("insert_if_absent did not settle")
     if kept is None:

@@ -101,3 +101,15 @@ TABLE_SCAN_SQL = "\nUNION ALL\n".join(
     f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS distinct_rows"
     for n in SPECS
 )
+
+
+def register_views(spark: SparkSession, root: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables under `root` as temporary views named after them.
+
+    SQL users can then query `shop_order`, `shop_product`, ... with
+    `spark.sql(...)`; each view reads with the declared schema.
+    """
+    names = names or list(SPECS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return names
