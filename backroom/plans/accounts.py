@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from backroom.functions.text import NAME_FALLBACK, ROLE_FALLBACK, display_name, is_blank, norm, phone_key
 from backroom.operators.components import connected_components
+from backroom.session import materialize
 from backroom.sources.tables import Tables
 
 
@@ -265,7 +266,7 @@ def frequent_login_emails(spark: SparkSession, root: str, share: float = 0.01) -
 
     Failures are counted per normalized email with map-side combining, so the
     shuffle carries at most one row per email and input partition however hot
-    an email is; the grouped counts are cached and their total sets the bar.
+    an email is; the grouped counts are written once and their total sets the bar.
     The counts are exact, well inside the allowed error.
     """
     t = Tables(spark, root)
@@ -275,7 +276,8 @@ def frequent_login_emails(spark: SparkSession, root: str, share: float = 0.01) -
                               & ~F.coalesce(F.col("password_ok"), F.lit(False)))
         .select("seq", "posted_at", "email").distinct()
     )
-    counts = f.groupBy(norm("email").alias("email")).agg(F.count(F.lit(1)).alias("failures")).persist()
+    counts = materialize(f.groupBy(norm("email").alias("email")).agg(F.count(F.lit(1)).alias("failures")),
+                         "login_failure_counts")
     total = counts.agg(F.sum("failures")).first()[0] or 0
     return counts.where(F.col("failures") > F.lit(share * total))
 

@@ -161,7 +161,8 @@ def read_hourly_form_traffic(spark: SparkSession, sink_path: str) -> DataFrame:
     return _read(spark, sink_path, TRAFFIC_SINK).drop("batch_id").distinct()
 
 
-def _watermark(q: StreamingQuery) -> dt.datetime:
+def last_watermark(q: StreamingQuery) -> dt.datetime:
+    """The event-time watermark a finished query last reported (UTC)."""
     wm = ((q.lastProgress or {}).get("eventTime") or {}).get("watermark", "1970-01-01T00:00:00.000Z")
     return dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
 
@@ -171,7 +172,7 @@ def hourly_form_traffic(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "hourly_form_traffic")
     q = start_hourly_form_traffic(table_stream(spark, root, WEB_FORM.name), f"{base}/hours", f"{base}/checkpoint")
     q.awaitTermination()
-    close_hourly_form_traffic(spark, Tables(spark, root).shop_web_form, f"{base}/hours", _watermark(q))
+    close_hourly_form_traffic(spark, Tables(spark, root).shop_web_form, f"{base}/hours", last_watermark(q))
     return read_hourly_form_traffic(spark, f"{base}/hours")
 
 

@@ -171,3 +171,38 @@ def test_login_alerts_restart_counts_once(spark, work):
     got = rows_of_spark(forms.read_login_failure_alerts(spark, sink))
     want = rows_of_spark(forms.login_failure_alerts(spark, root, "1 day", 3))
     assert got == want and len(got) > 0
+
+
+def test_hourly_traffic_restart_writes_each_hour_once(spark, work):
+    root = data_dir("sf0.01")
+    landing, sink, ckpt = f"{work}/landing", f"{work}/hours", f"{work}/ckpt"
+    _stage_stream_files(spark, root, f"{work}/staged", 3)
+    q = None
+    for i in range(3):
+        shutil.copytree(f"{work}/staged/batch-{i:03d}", f"{landing}/batch-{i:03d}")
+        stream = spark.readStream.schema(WEB_FORM.schema).option("recursiveFileLookup", "true").parquet(landing)
+        q = forms.start_hourly_form_traffic(stream, sink, ckpt)
+        q.awaitTermination()
+    written = spark.read.parquet(sink)
+    # an hour is written once, however many restarts saw its posts
+    assert written.groupBy("hour", "form").count().where("count > 1").count() == 0
+    landed = spark.read.schema(WEB_FORM.schema).option("recursiveFileLookup", "true").parquet(landing)
+    forms.close_hourly_form_traffic(spark, landed, sink, forms.last_watermark(q))
+    got = rows_of_spark(forms.read_hourly_form_traffic(spark, sink))
+    assert got == rows_of_spark(forms.hourly_form_traffic(spark, root))
+
+
+def test_order_state_stream_restart_keeps_latest(spark, work):
+    from backroom.schemas import ORDER
+    from backroom.streaming import orders
+
+    root = data_dir("odd")
+    landing, table, ckpt = f"{work}/landing", f"{work}/current", f"{work}/ckpt"
+    versions = spark.read.schema(ORDER.schema).parquet(f"{root}/shop_order.parquet")
+    # versions arrive in three drops in arbitrary order, later ones possibly first
+    for i, part in enumerate(versions.randomSplit([1.0, 1.0, 1.0], seed=7)):
+        part.write.parquet(f"{landing}/drop-{i}")
+        stream = spark.readStream.schema(ORDER.schema).option("recursiveFileLookup", "true").parquet(landing)
+        orders.start_order_state_stream(stream, table, ckpt).awaitTermination()
+    got = rows_of_spark(orders.read_order_state(spark, table))
+    assert got == rows_of_spark(orders.order_state_stream(spark, root))
