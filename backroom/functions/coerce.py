@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from backroom.functions.text import strip_ws
+from backroom.functions.times import truncate_to_second
 
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
@@ -33,8 +34,9 @@ def bad_type(text: Column | str, number: Column | str) -> Column:
 def audit_timestamp(now: dt.datetime | str | Column) -> Column:
     """`now` truncated to the whole second as a naive local timestamp."""
     if isinstance(now, Column):
-        return F.date_trunc("second", now.cast("timestamp_ntz")).cast("timestamp_ntz")
+        return truncate_to_second(now)
     if isinstance(now, str):
         now = dt.datetime.fromisoformat(now)
     text = now.replace(tzinfo=None, microsecond=0).isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
+

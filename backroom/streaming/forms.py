@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from backroom.functions.times import truncate_to_second
 from backroom.functions.text import norm
 from backroom.plans.loads import REGISTRATION_LEDGER, member_registration_frame
 from backroom.schemas import MEMBER, WEB_FORM
 from backroom.session import scratch_path
 from backroom.sources.sinks import append_rows
 from backroom.sources.tables import Tables
-from backroom.streaming.sources import table_stream, with_event_time
+from backroom.streaming.sources import table_stream, wall_clock, with_event_time
 
 LATENESS = "3 days"
 
@@ -78,7 +79,7 @@ def start_login_failure_alerts(posts: DataFrame, sink_path: str, checkpoint: str
         .groupBy(F.window("event_time", window).alias("w"), norm("email").alias("email"))
         .agg(F.count(F.lit(1)).alias("failures"))
         .where(F.col("failures") >= min_failures)
-        .select("email", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "failures")
+        .select("email", wall_clock(F.col("w.start")).alias("window_start"), "failures")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -118,7 +119,7 @@ def _hourly(deduped: DataFrame, chained: bool) -> DataFrame:
     hour_of = F.window(F.window_time("w"), "1 hour") if chained else F.col("w")
     return (per_email.groupBy(hour_of.alias("h"), "form")
             .agg(F.sum("posts").cast("long").alias("posts"), F.count("email").alias("emails"))
-            .select(F.col("h.start").cast("timestamp_ntz").alias("hour"), "form", "posts", "emails"))
+            .select(wall_clock(F.col("h.start")).alias("hour"), "form", "posts", "emails"))
 
 
 def start_hourly_form_traffic(posts: DataFrame, sink_path: str, checkpoint: str,
@@ -197,7 +198,7 @@ def process_registration_batch(spark: SparkSession, batch: DataFrame, baseline:
     if not new.isEmpty():
         known = baseline.select("id", "email").unionByName(
             ledger.where(F.col("outcome") == "accepted").select(F.col("member_id").alias("id"), "email"))
-        stamp = F.date_trunc("second", F.col("posted_at")).cast("timestamp_ntz")
+        stamp = truncate_to_second("posted_at")
         decided = member_registration_frame(new, known, stamp)
         append_rows(decided.select(*REGISTRATION_LEDGER.fieldNames()), ledger_path)
         ledger = _read(spark, ledger_path, REGISTRATION_LEDGER)

@@ -8,9 +8,9 @@ records what it has read in the query checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from backroom.functions.times import instant_to_ntz, ntz_to_instant
 from backroom.schemas import SPECS
 from backroom.sources.tables import table_path
 
@@ -34,6 +34,14 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
 
 
 def with_event_time(df: DataFrame, column: str, out: str = "event_time") -> DataFrame:
-    """Add the event-time column watermarks need (`timestamp`; the session is UTC,
-    so the naive local time keeps its wall-clock value)."""
-    return df.withColumn(out, F.col(column).cast("timestamp"))
+    """Add the event-time column watermarks and windows need (`timestamp`).
+
+    The naive local time is read as a UTC wall clock, so windows fall on the
+    wall-clock hours of the data whatever the session time zone is.
+    """
+    return df.withColumn(out, ntz_to_instant(column))
+
+
+def wall_clock(instant: Column) -> Column:
+    """Back from an event-time instant to the naive local time it stands for."""
+    return instant_to_ntz(instant)

@@ -200,3 +200,32 @@ def test_named_catalog_filters(spark):
     assert sorted(r.id for r in live_products(product).collect()) == [1, 2, 3, 5]
     assert sorted(r.id for r in products_by_category(product, " 1 ").collect()) == [1, 2, 4]
     assert sorted(r.id for r in products_by_status(product, "Unlisted").collect()) == [2]
+
+
+def test_truncate_to_second_ignores_session_zone(spark):
+    from backroom.functions.coerce import truncate_to_second
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 3, 9, 2, 30, 5, 999999),)], "t timestamp_ntz")
+        assert df.select(truncate_to_second("t")).first()[0] == dt.datetime(2025, 3, 9, 2, 30, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_time_conversions_ignore_session_zone(spark):
+    from backroom.functions.times import instant_to_ntz, ntz_to_instant
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 02:30:05.999999' AS t UNION ALL "
+                       "SELECT TIMESTAMP_NTZ'2025-11-02 01:30:00' UNION ALL SELECT TIMESTAMP_NTZ'2024-02-29 23:59:59.5'")
+        rows = df.select(F.col("t").cast("string"), F.unix_micros(ntz_to_instant("t")),
+                         instant_to_ntz(ntz_to_instant("t")).cast("string")).collect()
+        for raw, micros, back in rows:
+            want = (dt.datetime.fromisoformat(raw) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+            assert micros == want and back == raw
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

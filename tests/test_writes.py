@@ -206,3 +206,19 @@ def test_order_state_stream_restart_keeps_latest(spark, work):
         orders.start_order_state_stream(stream, table, ckpt).awaitTermination()
     got = rows_of_spark(orders.read_order_state(spark, table))
     assert got == rows_of_spark(orders.order_state_stream(spark, root))
+
+
+def test_streams_do_not_depend_on_session_time_zone(spark):
+    from compare import assert_same, duck
+
+    root = data_dir("sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        con = duck(root)
+        assert_same(forms.hourly_form_traffic(spark, root), con, forms.HOURLY_FORM_TRAFFIC_SQL, "hourly")
+        alerts = forms.login_failure_alerts(spark, root, "1 day", 1)
+        sql = forms.LOGIN_FAILURE_ALERTS_SQL.replace("'hour'", "'day'").replace(">= 5", ">= 1")
+        assert_same(alerts, con, sql, "alerts")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
