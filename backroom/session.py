@@ -43,13 +43,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs write lineage cuts, stream checkpoints and scratch tables under it.
-    Only when the session names none (a local run or a test) is a private
-    folder created and set.
+    Only when a local-mode session names none (a local run or a test) is a
+    private folder created and set; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "jobs write lineage cuts and stream checkpoints there")
+        # A single-machine session (a local run or a test): a private folder will do.
         root = tempfile.mkdtemp(prefix="backroom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
