@@ -109,10 +109,12 @@ def registration_outcomes(posts: DataFrame, members: DataFrame) -> DataFrame:
     return p.withColumn("outcome", outcome).drop("_bad", "_long", "_key", "_stored", "_first")
 
 
-def member_registration_frame(posts: DataFrame, members: DataFrame, now) -> DataFrame:
+def member_registration_frame(posts: DataFrame, members: DataFrame, now, base: int | None = None) -> DataFrame:
+    """Decided posts with new member ids (base + 1, 2, ... in seq order; base
+    defaults to the largest stored member id)."""
     decided = materialize(registration_outcomes(posts, members))
     accepted = assign_ids(decided.where(F.col("outcome") == "accepted").select("seq"), ["seq"],
-                          max_id(members), "member_id")
+                          max_id(members) if base is None else base, "member_id")
     ok = F.col("outcome") == "accepted"
     return decided.join(accepted, "seq", "left").select(
         "seq", "outcome", "member_id", *REGISTRATION_FIELDS,

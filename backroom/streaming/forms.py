@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from backroom.functions.times import truncate_to_second
 from backroom.functions.text import norm
-from backroom.plans.loads import REGISTRATION_LEDGER, member_registration_frame
+from backroom.plans.loads import REGISTRATION_FIELDS, REGISTRATION_LEDGER, member_registration_frame
 from backroom.schemas import MEMBER, WEB_FORM
 from backroom.session import scratch_path
 from backroom.sources.sinks import append_rows
@@ -180,57 +180,109 @@ def hourly_form_traffic(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ registration
 
 
-def process_registration_batch(spark: SparkSession, batch: DataFrame, baseline: DataFrame, out_root: str) -> None:
+SEQ_BLOCK = 1 << 20
+
+KEYS = T.StructType([T.StructField("key", T.StringType()), T.StructField("id", T.LongType())])
+MARKS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_id", T.LongType())])
+LEDGER = T.StructType(REGISTRATION_LEDGER.fields + [T.StructField("seq_block", T.LongType())])
+
+
+def _block() -> Column:
+    return F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long")
+
+
+def _touched(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
+    # Partition pruning: only the partitions this micro-batch touches are read.
+    return _read(spark, path, schema).where(F.col(column).isin(values))
+
+
+def process_registration_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int,
+                               base_id: int) -> None:
     """Decide and store the sign-up posts of one micro-batch.
 
     Posts already in the ledger (re-deliveries, or a batch replayed after a
     restart) keep their first decision. New posts are judged against the
-    members stored before the stream started plus every post accepted so far,
-    and take the next ids. Decisions are appended to the ledger first; member
-    and quarantine appends are anti-joined against what they already hold, so a
-    replay never appends a member twice.
+    member emails stored before the stream started and every email accepted
+    since, and take the next ids after the high-water mark kept per batch. The
+    ledger and quarantine are partitioned by seq block, so finding a batch's
+    earlier decisions reads only the blocks its seqs fall in; accepted emails
+    are read as one column. The ledger is written first; member and quarantine
+    appends are anti-joined against what they hold, so a replay never appends
+    anything twice.
     """
-    ledger_path, members_path, quarantine_path = (f"{out_root}/ledger", f"{out_root}/members",
-                                                  f"{out_root}/quarantine")
-    posts = batch.where(F.col("form") == "register").distinct()
-    ledger = _read(spark, ledger_path, REGISTRATION_LEDGER)
-    new = posts.join(ledger.select("seq"), "seq", "left_anti")
+    paths = {n: f"{out_root}/{n}" for n in ("ledger", "members", "quarantine", "baseline_keys", "marks")}
+    # The micro-batch is used by several actions below; keep it for their
+    # duration only (the usual foreachBatch pattern) and release it at the end.
+    posts = (batch.where(F.col("form") == "register")
+             .select("seq", "posted_at", *REGISTRATION_FIELDS).distinct()
+             .withColumn("seq_block", _block()).persist())
+    try:
+        _store_registration_batch(spark, posts, paths, batch_id, base_id)
+    finally:
+        posts.unpersist()
+
+
+def _store_registration_batch(spark: SparkSession, posts: DataFrame, paths: dict[str, str], batch_id: int,
+                              base_id: int) -> None:
+    blocks = [r[0] for r in posts.select("seq_block").distinct().collect()]
+    if not blocks:
+        return
+    new = posts.join(_touched(spark, paths["ledger"], LEDGER, "seq_block", blocks).select("seq"), "seq", "left_anti")
     if not new.isEmpty():
-        known = baseline.select("id", "email").unionByName(
-            ledger.where(F.col("outcome") == "accepted").select(F.col("member_id").alias("id"), "email"))
-        stamp = truncate_to_second("posted_at")
-        decided = member_registration_frame(new, known, stamp)
-        append_rows(decided.select(*REGISTRATION_LEDGER.fieldNames()), ledger_path)
-        ledger = _read(spark, ledger_path, REGISTRATION_LEDGER)
-    stored = _read(spark, members_path, MEMBER.schema).select(F.col("id").alias("member_id"))
-    fresh = ledger.where(F.col("outcome") == "accepted").join(stored, "member_id", "left_anti")
-    append_rows(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
-                             "locality", "address", "status", "created_at", "updated_at"), members_path)
-    rejected = ledger.where(F.col("outcome") != "accepted")
-    quarantined = _read(spark, quarantine_path, REGISTRATION_LEDGER).select("seq")
-    append_rows(rejected.join(quarantined, "seq", "left_anti"), quarantine_path)
+        accepted_keys = (_read(spark, paths["ledger"], LEDGER).where(F.col("outcome") == "accepted")
+                         .select(F.lower("email").alias("key"), F.col("member_id").alias("id")))
+        known = (_read(spark, paths["baseline_keys"], KEYS).unionByName(accepted_keys)
+                 .select("id", F.col("key").alias("email")))
+        high = _read(spark, paths["marks"], MARKS).agg(F.max("max_id")).first()[0]
+        base = max(base_id, high or 0)
+        decided = member_registration_frame(new.drop("seq_block"), known, truncate_to_second("posted_at"), base)
+        rows = decided.withColumn("seq_block", _block())
+        top = rows.agg(F.max("member_id")).first()[0]
+        rows.select(*LEDGER.fieldNames()).write.mode("append").partitionBy("seq_block").parquet(paths["ledger"])
+        append_rows(spark.createDataFrame([(batch_id, top or base)], MARKS), paths["marks"])
+    mine = (_touched(spark, paths["ledger"], LEDGER, "seq_block", blocks)
+            .join(posts.select("seq"), "seq", "left_semi"))
+    accepted = mine.where(F.col("outcome") == "accepted")
+    bounds = accepted.agg(F.min("member_id"), F.max("member_id")).first()
+    if bounds[0] is not None:
+        # Each batch appends a contiguous id range; file statistics skip the rest.
+        stored = (_read(spark, paths["members"], MEMBER.schema).select(F.col("id").alias("member_id"))
+                  .where(F.col("member_id").between(bounds[0], bounds[1])))
+        fresh = accepted.join(stored, "member_id", "left_anti")
+        append_rows(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
+                                 "locality", "address", "status", "created_at", "updated_at"), paths["members"])
+    rejected = mine.where(F.col("outcome") != "accepted")
+    held = _touched(spark, paths["quarantine"], LEDGER, "seq_block", blocks).select("seq")
+    rejected.join(held, "seq", "left_anti").write.mode("append").partitionBy("seq_block").parquet(paths["quarantine"])
 
 
 def start_registration_stream(posts: DataFrame, baseline_members: DataFrame, out_root: str, checkpoint: str,
                               trigger: dict | None = None) -> StreamingQuery:
     """Register members as sign-up posts arrive (in seq order).
 
-    `baseline_members` is the member table as stored when the stream started;
-    accepted members are appended under `out_root/members`, rejected posts under
-    `out_root/quarantine`, and every decision under `out_root/ledger`.
+    `baseline_members` is the member table as stored when the stream first
+    started; its email keys are written once under `out_root/baseline_keys`
+    and reused on every restart. Accepted members are appended under
+    `out_root/members`, rejected posts under `out_root/quarantine`, and every
+    decision under `out_root/ledger`.
     """
     spark = posts.sparkSession
-    base = baseline_members.select("id", "email").checkpoint()
+    base_keys = f"{out_root}/baseline_keys"
+    if _read(spark, base_keys, KEYS).limit(1).count() == 0:
+        (baseline_members.where(F.col("email").isNotNull())
+         .select(F.lower("email").alias("key"), "id").distinct()
+         .write.mode("append").parquet(base_keys))
+    base_id = _read(spark, base_keys, KEYS).agg(F.max("id")).first()[0] or 0
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        process_registration_batch(spark, batch, base, out_root)
+        process_registration_batch(spark, batch, out_root, batch_id, base_id)
 
     w = posts.where(F.col("form") == "register").writeStream.foreachBatch(write)
     return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_registration_stream(spark: SparkSession, out_root: str) -> DataFrame:
-    return _read(spark, f"{out_root}/ledger", REGISTRATION_LEDGER).select(
+    return _read(spark, f"{out_root}/ledger", LEDGER).select(
         "seq", "outcome", "member_id", "email", "created_at")
 
 

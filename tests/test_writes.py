@@ -158,6 +158,11 @@ def test_registration_stream_restart_matches_batch(spark, work):
     got = rows_of_spark(forms.read_registration_stream(spark, out))
     want = rows_of_spark(forms.registration_stream(spark, root))
     assert got == want
+    accepted = sorted(r[2] for r in got if r[1] == "accepted")
+    members = sorted(r.id for r in spark.read.parquet(f"{out}/members").select("id").collect())
+    assert members == accepted and len(set(members)) == len(members)
+    quarantined = spark.read.parquet(f"{out}/quarantine")
+    assert quarantined.count() == quarantined.select("seq").distinct().count() == len(got) - len(accepted)
 
 
 def test_login_alerts_restart_counts_once(spark, work):
