@@ -172,7 +172,11 @@ def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     ]
     parts = [
         _union(row_rules).select("table_name", "rule"),
-        primary_key_violations(spark, root).select("table_name", F.lit("primary_key").alias("rule")),
+        # Only the number of duplicated keys counts here, so one grouped count per
+        # table suffices (the distinct-row count needs a second shuffle).
+        _union([t.get(s.name).groupBy(*s.primary_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+                .select(F.lit(s.name).alias("table_name"), F.lit("primary_key").alias("rule"))
+                for s in STORE_TABLES]),
         unique_violations(spark, root).select("table_name", F.lit("unique").alias("rule")),
         foreign_key_violations(spark, root).select("table_name", F.lit("foreign_key").alias("rule")),
     ]

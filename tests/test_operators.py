@@ -121,3 +121,22 @@ def test_plans_stay_in_the_jvm_and_distributed(spark):
             if "Exchange SinglePartition" in line:
                 child = " ".join(lines[i + 1:i + 3])
                 assert "keys=[]" in child or "keys=[_bucket" in child, (name, child)
+
+
+def test_results_do_not_depend_on_shuffle_partitions(spark):
+    from compare import rows_of_spark
+    from shop_data import data_dir
+
+    from backroom.plans import loads, sales, support
+
+    root = data_dir("odd")
+    jobs = [sales.revenue_stats, sales.best_sellers, loads.member_registration, support.support_history]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append([rows_of_spark(job(spark, root)) for job in jobs])
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
