@@ -200,6 +200,21 @@ def stock_position(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stock_alerts(spark: SparkSession, root: str, threshold: int = 0) -> DataFrame:
+    """Listed products running out: enabled, undeleted products whose stock minus
+    the units held by live unshipped orders is at or below `threshold`.
+
+    Columns: product_id, name, stock, pending_units, available.
+    """
+    t = Tables(spark, root)
+    listed = (current_products(t, ["name", "status", "is_deleted"])
+              .where(~F.col("is_deleted") & (norm("status") == "enabled"))
+              .select(F.col("id").alias("product_id"), "name"))
+    return (stock_position(spark, root).join(listed, "product_id")
+            .where(F.col("available") <= F.lit(threshold))
+            .select("product_id", "name", "stock", "pending_units", "available"))
+
+
 def primary_image_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Products whose images carry no primary image or more than one."""
     t = Tables(spark, root)
@@ -316,3 +331,11 @@ WHERE i.product_id IN (SELECT id FROM shop_product)
 GROUP BY i.product_id
 HAVING count(*) FILTER (WHERE i.is_primary) <> 1
 """
+
+STOCK_ALERTS_SQL = f"""
+WITH pos AS ({STOCK_POSITION_SQL}),
+{_CURRENT_PRODUCT}
+SELECT pos.product_id, p.name, pos.stock, pos.pending_units, pos.available
+FROM pos JOIN current_product p ON p.id = pos.product_id
+WHERE NOT p.is_deleted AND {_TRIM.format('p.status')} = 'enabled' AND pos.available <= 0
+"""

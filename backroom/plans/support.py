@@ -54,6 +54,21 @@ def support_response_times(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def support_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per staff id and week: replies sent and inquiries touched.
+
+    Staff messages are those whose sender_type, trimmed and lower-cased, is
+    "admin"; the week is the Monday-starting week of created_at. admin_id NULL
+    forms its own group. Columns: admin_id, week (its Monday), replies,
+    inquiries (distinct inquiry ids).
+    """
+    m = Tables(spark, root).shop_message.where(norm("sender_type") == "admin")
+    day = F.to_date("created_at")
+    monday = F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))
+    return (m.groupBy("admin_id", monday.alias("week"))
+            .agg(F.count(F.lit(1)).alias("replies"), F.countDistinct("inquiry_id").alias("inquiries")))
+
+
 def support_queue(spark: SparkSession, root: str) -> DataFrame:
     """Inquiries whose latest message came from the member, awaiting a staff reply."""
     m = Tables(spark, root).shop_message.select(
@@ -155,3 +170,10 @@ SELECT m.inquiry_id, min(m.created_at) AS opened_at, max(m.created_at) AS last_a
 FROM m JOIN first_msg f ON f.inquiry_id = m.inquiry_id
 GROUP BY m.inquiry_id
 """
+
+SUPPORT_WORKLOAD_SQL = f"""
+SELECT admin_id, CAST(date_trunc('week', created_at) AS DATE) AS week, count(*) AS replies,
+       count(DISTINCT inquiry_id) AS inquiries
+FROM shop_message WHERE {_NORM.format('sender_type')} = 'admin'
+GROUP BY 1, 2
+"""

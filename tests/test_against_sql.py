@@ -12,7 +12,7 @@ CASES = [
     (m, name) for m, names in [
         (catalog, ["product_catalog", "catalog_page", "category_list", "product_current_state",
                    "product_change_log", "product_gallery", "recommended_products", "category_summary",
-                   "stock_position", "primary_image_conflicts"]),
+                   "stock_position", "primary_image_conflicts", "stock_alerts"]),
         (sales, ["order_current_state", "revenue_stats", "order_history", "member_purchases", "top_spenders",
                  "shipping_backlog", "member_cohorts", "daily_product_sales", "category_revenue_monthly",
                  "best_sellers", "unsold_products", "copurchase_pairs", "order_total_mismatches",
@@ -21,7 +21,8 @@ CASES = [
                     "taken_emails", "resolve_role_ids", "grant_all_permissions", "effective_permissions",
                     "disabled_member_logins", "admin_access_review", "member_region_summary",
                     "inactive_staff_accounts", "login_outcomes_daily"]),
-        (support, ["support_queue", "support_history", "support_response_times", "support_inquiry_summary"]),
+        (support, ["support_queue", "support_history", "support_response_times", "support_inquiry_summary",
+                   "support_workload"]),
         (quality, ["null_violations", "size_violations", "primary_key_violations", "unique_violations",
                    "foreign_key_violations", "form_violations", "status_domain_violations",
                    "quality_scorecard"]),
