@@ -42,3 +42,13 @@ def truncate_to_second(c: Column | str) -> Column:
     """A naive timestamp cut to the whole second."""
     c = _c(c)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c))
+
+
+def epoch_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the naive time `c`, by the wall clock."""
+    return F.unix_micros(ntz_to_instant(c))
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds of wall-clock time from `start` to `end` (naive timestamps)."""
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(1_000_000)).cast("long")

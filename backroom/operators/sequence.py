@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from backroom.functions.times import epoch_micros
+
 
 def number_within(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
                   chunk_seconds: int = 3600) -> DataFrame:
@@ -24,9 +26,8 @@ def number_within(df: DataFrame, key: str, order_cols: list[str], carry: list[st
     unique order within a key.
     """
     ts = order_cols[0]
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    secs = F.timestamp_diff("SECOND", epoch, F.col(ts).cast("timestamp_ntz"))
-    chunked = df.withColumn("_chunk", F.floor(secs / F.lit(chunk_seconds)).cast("long"))
+    micros = epoch_micros(F.col(ts).cast("timestamp_ntz"))
+    chunked = df.withColumn("_chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("long"))
     pos = F.struct(*[F.col(c) for c in order_cols])
     per_chunk = chunked.groupBy(key, "_chunk").agg(
         F.count(F.lit(1)).alias("_size"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.functions.text import norm
+from backroom.functions.times import seconds_between
 from backroom.operators.sequence import number_within
 from backroom.sources.tables import Tables
 
@@ -21,7 +22,7 @@ _ORDER = ["created_at", "id"]
 
 
 def _seconds(start, end):
-    return F.timestamp_diff("SECOND", start, end)
+    return seconds_between(start, end)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

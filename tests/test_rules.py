@@ -229,3 +229,15 @@ def test_time_conversions_ignore_session_zone(spark):
             assert micros == want and back == raw
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_wall_clock_seconds_across_a_clock_change(spark):
+    from backroom.functions.times import seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-09 01:30:00' AS a, TIMESTAMP_NTZ'2025-03-09 03:30:00' AS b")
+        assert df.select(seconds_between("a", "b")).first()[0] == 7200
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
