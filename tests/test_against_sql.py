@@ -63,3 +63,22 @@ def test_catalog_filters_match_sql(spark, category_id, status):
         where.append(f"status = '{status.strip().lower()}'")
     sql = f"SELECT * FROM ({catalog.PRODUCT_CATALOG_SQL})" + (" WHERE " + " AND ".join(where) if where else "")
     assert_same(df, _con(sf), sql, "product_catalog filtered")
+
+
+TIME_CASES = [(sales, "revenue_stats"), (sales, "daily_product_sales"), (sales, "member_cohorts"),
+              (sales, "category_revenue_monthly"), (support, "support_history"), (support, "support_response_times"),
+              (support, "support_inquiry_summary"), (support, "support_workload"),
+              (loads, "registration_daily_outcomes"), (loads, "member_registration"),
+              (accounts, "login_outcomes_daily"), (catalog, "product_change_log"),
+              (forms, "registration_stream"), (forms, "hourly_form_traffic")]
+
+
+@pytest.mark.parametrize("module,name", TIME_CASES, ids=[n for _, n in TIME_CASES])
+def test_time_queries_ignore_session_zone(spark, module, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(module, name)(spark, data_dir("sf0.01"))
+        assert_same(df, _con("sf0.01"), getattr(module, name.upper() + "_SQL"), name)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
