@@ -336,10 +336,13 @@ FROM (SELECT DISTINCT * FROM shop_web_form WHERE form = 'admin_setup') p
 """
 
 GRANT_ALL_PERMISSIONS_SQL = """
-SELECT DISTINCT r.id AS role_id, p.id AS permission_id
-FROM shop_role r CROSS JOIN shop_permission p
-WHERE lower(r.name) = 'root'
-  AND NOT EXISTS (SELECT 1 FROM shop_role_permission g WHERE g.role_id = r.id AND g.permission_id = p.id)
+WITH pairs AS (
+    SELECT DISTINCT r.id AS role_id, unnest((SELECT list(DISTINCT id) FROM shop_permission)) AS permission_id
+    FROM shop_role r WHERE lower(r.name) = 'root'
+)
+SELECT role_id, permission_id FROM pairs
+WHERE NOT EXISTS (SELECT 1 FROM shop_role_permission g
+                  WHERE g.role_id = pairs.role_id AND g.permission_id = pairs.permission_id)
 """
 
 EFFECTIVE_PERMISSIONS_SQL = """
