@@ -203,8 +203,8 @@ def process_registration_batch(spark: SparkSession, batch: DataFrame, out_root:
     Posts already in the ledger (re-deliveries, or a batch replayed after a
     restart) keep their first decision. New posts are judged against the
     member emails stored before the stream started and every email accepted
-    since, and take the next ids after the high-water mark kept per batch. The
-    ledger and quarantine are partitioned by seq block, so finding a batch's
+    since, and take the next ids after the high-water marks of earlier batches.
+    The ledger and quarantine are partitioned by seq block, so finding a batch's
     earlier decisions reads only the blocks its seqs fall in; accepted emails
     are read as one column. The ledger is written first; member and quarantine
     appends are anti-joined against what they hold, so a replay never appends
@@ -233,13 +233,17 @@ def _store_registration_batch(spark: SparkSession, posts: DataFrame, paths: dict
                          .select(F.lower("email").alias("key"), F.col("member_id").alias("id")))
         known = (_read(spark, paths["baseline_keys"], KEYS).unionByName(accepted_keys)
                  .select("id", F.col("key").alias("email")))
-        high = _read(spark, paths["marks"], MARKS).agg(F.max("max_id")).first()[0]
+        # Ids continue after the marks of earlier batches only: a replayed batch
+        # then hands out exactly the ids of its first attempt. The mark is
+        # written before the ledger, so the next batch never reuses an id.
+        high = (_read(spark, paths["marks"], MARKS).where(F.col("batch_id") < F.lit(batch_id))
+                .agg(F.max("max_id")).first()[0])
         base = max(base_id, high or 0)
         decided = member_registration_frame(new.drop("seq_block"), known, truncate_to_second("posted_at"), base)
         rows = decided.withColumn("seq_block", _block())
         top = rows.agg(F.max("member_id")).first()[0]
-        rows.select(*LEDGER.fieldNames()).write.mode("append").partitionBy("seq_block").parquet(paths["ledger"])
         append_rows(spark.createDataFrame([(batch_id, top or base)], MARKS), paths["marks"])
+        rows.select(*LEDGER.fieldNames()).write.mode("append").partitionBy("seq_block").parquet(paths["ledger"])
     mine = (_touched(spark, paths["ledger"], LEDGER, "seq_block", blocks)
             .join(posts.select("seq"), "seq", "left_semi"))
     accepted = mine.where(F.col("outcome") == "accepted")

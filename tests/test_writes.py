@@ -227,3 +227,24 @@ def test_streams_do_not_depend_on_session_time_zone(spark):
         assert_same(alerts, con, sql, "alerts")
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_registration_batch_replay_after_a_stop(spark, work):
+    # A micro-batch stops after its decisions are written; replaying it and
+    # running the next batch hands out every id exactly once.
+    root = data_dir("sf0.01")
+    _stage_stream_files(spark, root, f"{work}/staged", 2)
+    out = f"{work}/out"
+    members = spark.read.schema(MEMBER.schema).parquet(f"{root}/shop_member.parquet")
+    members.where(F.col("email").isNotNull()).select(F.lower("email").alias("key"), "id").distinct() \
+        .write.parquet(f"{out}/baseline_keys")
+    base_id = members.agg(F.max("id")).first()[0]
+    first = spark.read.schema(WEB_FORM.schema).parquet(f"{work}/staged/batch-000")
+    second = spark.read.schema(WEB_FORM.schema).parquet(f"{work}/staged/batch-001")
+    forms.process_registration_batch(spark, first, out, 0, base_id)
+    forms.process_registration_batch(spark, first, out, 0, base_id)
+    forms.process_registration_batch(spark, second, out, 1, base_id)
+    got = rows_of_spark(forms.read_registration_stream(spark, out))
+    assert got == rows_of_spark(forms.registration_stream(spark, root))
+    ids = [r.id for r in spark.read.parquet(f"{out}/members").select("id").collect()]
+    assert len(ids) == len(set(ids)) == sum(1 for r in got if r[1] == "accepted")
