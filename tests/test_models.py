@@ -118,7 +118,7 @@ def test_frequent_login_emails(spark, sf):
 
 
 def test_quality_checks_find_exactly_injected_faults(spark):
-    # Clean small tables, then one injected fault of each kind.
+    # Clean small tables, then one deliberately injected fault of each kind (made up for the test).
     product = spark.read.schema(PRODUCT.schema).parquet(f"{data_dir('sf0.001')}/shop_product.parquet")
     product = product.dropDuplicates(["id"]).limit(20).cache()
     ids = sorted(r.id for r in product.select("id").collect())
@@ -135,6 +135,7 @@ def test_quality_checks_find_exactly_injected_faults(spark):
     fks = {(r.row_key, r.missing_value) for r in
            foreign_key_violations_of(broken, SPECS["shop_product"], {"shop_category": cats}).collect()}
     assert fks == {(str(ids[2]), 99999)}
+    # made-up member emails, one shared in two spellings
     members = spark.createDataFrame([(1, "A@x"), (2, "a@X"), (3, "b@x"), (3, "b@x")], "id long, email string")
     uniq = [(r.value, list(r.ids)) for r in unique_violations_of(members, MEMBER, "email").collect()]
     assert uniq == [("a@x", [1, 2])]

@@ -65,6 +65,7 @@ def test_stored_file_names(spark):
 
 
 def test_phone_key(spark):
+    # made-up phone numbers
     df = spark.createDataFrame([("+886 912-345-678",), ("0912345678",), ("12-34",), (None,)], "p string")
     got = [r[0] for r in df.select(phone_key("p")).collect()]
     assert got == ["0912345678", "0912345678", None, None]
@@ -94,13 +95,14 @@ def test_first_wins_skips_stored_keys(spark):
 
 
 def _signup_rows(spark, rows):
+    # Made-up sign-up posts for the test; "h" stands in for a password hash.
     schema = "seq long, posted_at timestamp_ntz, email string, password string, name string, phone string, " \
              "region string, locality string, address string"
     return spark.createDataFrame([(s, T0, e, "h", n, p, None, None, None) for s, e, n, p in rows], schema)
 
 
 def test_registration_precedence(spark):
-    members = spark.createDataFrame([(7, "a@x")], "id long, email string")
+    members = spark.createDataFrame([(7, "a@x")], "id long, email string")  # a made-up stored member
     posts = _signup_rows(spark, [
         (1, "A@x", "Ann", None),        # taken by member 7
         (2, "b@x", "B" * 31, None),     # too long
@@ -126,6 +128,7 @@ def test_missing_grants(spark):
 
 
 def _setup_requests(spark, rows):
+    # Made-up staff setup posts for the test; "h" stands in for a password hash.
     return spark.createDataFrame(
         [(s, T0, "admin_setup", e, "h", None, "Nina", None, None, None, None, r, None, None, None, None)
          for s, e, r in rows], WEB_FORM.schema)
@@ -146,6 +149,7 @@ def test_admin_setup_on_empty_tables(spark):
 def test_admin_setup_skips_existing_email(spark):
     req = _setup_requests(spark, [(1, "Boss@X", "root"), (2, "", "root"), (3, "new@x", "ROOT"),
                                   (4, "new@x", "ops")])
+    # a made-up stored staff account
     admins = spark.createDataFrame([(1, "h", "boss@x", None, None, None, "enabled", T0, T0)], ADMIN.schema)
     roles = spark.createDataFrame([(1, "root")], ROLE.schema)
     perms = spark.createDataFrame([(1, "member", "會員")], PERMISSION.schema)

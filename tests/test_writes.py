@@ -41,6 +41,7 @@ def test_snapshot_replaces_previous_and_ignores_partial(spark, work):
 
 
 def test_strict_read_fails_on_schema_mismatch(spark, work):
+    # deliberately malformed tables, made up for the test
     bad = spark.createDataFrame([(1, 5)], "id long, name long")
     bad.write.parquet(f"{work}/shop_role.parquet")
     with pytest.raises(SchemaMismatch):
