@@ -29,35 +29,43 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(v) if v is not None else 0
 
 
-def assign_ids(df: DataFrame, order_cols: list[str], base: int | Column, id_col: str = "id") -> DataFrame:
-    """Add `id_col` = base + 1, 2, ... following `order_cols` (a unique order).
+def running_count(df: DataFrame, order_cols: list[str], weight_col: str, out_col: str) -> DataFrame:
+    """Add `out_col` = sum of `weight_col` over rows up to and including this
+    one in `order_cols` order (a unique order), computed by buckets.
 
     The first order column must be integral; it defines the buckets. Each bucket
-    spans an equal range of that column, so with a unique order a bucket holds
-    at most (range / buckets) rows times the rows sharing one value.
+    spans an equal range of that column; a small table of bucket sums gives each
+    bucket its offset, and rows are summed inside their bucket only.
     """
     first = order_cols[0]
     stats = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats["n"] == 0:
-        return df.withColumn(id_col, F.lit(None).cast("long"))
+        return df.withColumn(out_col, F.lit(None).cast("long"))
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
 
     bucketed = df.withColumn("_bucket", F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("long"))
-    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = bucketed.groupBy("_bucket").agg(F.sum(weight_col).cast("long").alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))
 
-    within = Window.partitionBy("_bucket").orderBy(*order_cols)
+    within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
     return (
         bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (base if isinstance(base, Column) else F.lit(base))
-                    + F.col("_offset") + F.row_number().over(within))
+        .withColumn(out_col, (F.col("_offset") + F.sum(weight_col).over(within)).cast("long"))
         .drop("_bucket", "_offset")
     )
 
 
+def assign_ids(df: DataFrame, order_cols: list[str], base: int | Column, id_col: str = "id") -> DataFrame:
+    """Add `id_col` = base + 1, 2, ... following `order_cols` (a unique order)."""
+    numbered = running_count(df.withColumn("_one", F.lit(1)), order_cols, "_one", "_pos").drop("_one")
+    return numbered.withColumn(id_col, (base if isinstance(base, Column) else F.lit(base)) + F.col("_pos")) \
+        .drop("_pos")
+
+
 def rank_in_order(df: DataFrame, order_cols: list[str], col_name: str) -> DataFrame:
     """1-based dense position in `order_cols` order, computed like `assign_ids`."""
     return assign_ids(df, order_cols, 0, col_name)

@@ -26,7 +26,7 @@ from backroom.functions.coerce import audit_timestamp, whole_number
 from backroom.functions.text import email_shape_ok, is_blank, stored_file_name
 from backroom.operators.conform import table_append
 from backroom.operators.first_wins import insert_if_absent
-from backroom.operators.ids import assign_ids, max_id
+from backroom.operators.ids import assign_ids, max_id, running_count
 from backroom.plans.accounts import role_index
 from backroom.schemas import IMAGE, INT32_MAX, INT32_MIN, MEMBER, PRODUCT, SPECS
 from backroom.session import materialize
@@ -259,6 +259,40 @@ def _in32(c: str) -> Column:
     return F.col(c).between(INT32_MIN, INT32_MAX)
 
 
+def _exact_product_ids(pre: DataFrame, base: int, max_rounds: int = 1000) -> DataFrame:
+    """Decide the stored-name length check exactly, with the ids posts really get.
+
+    A post's id is base + 1 + (posts accepted before it), and a post with a
+    too-long name is not accepted, so the check and the ids depend on each
+    other. Rejecting by the ids computed from a trial rejected set is an
+    antitone map; iterating it from "nobody rejected" alternately over- and
+    under-estimates the true set and stops when two rounds agree, which is
+    the row-by-row result: each decision depends only on earlier posts, so the
+    first post two rounds disagree on moves forward every round, and only
+    posts whose names fit some id lengths and not others can take part.
+    Returns seq, _long_image and _pid (the id the post gets if accepted).
+    """
+    def decide(rejected: DataFrame | None) -> DataFrame:
+        flagged = pre if rejected is None else pre.join(rejected.withColumn("_r", F.lit(True)), "seq", "left")
+        weight = F.col("_known") & (F.col("_r").isNull() if rejected is not None else F.lit(True))
+        counted = running_count(flagged.withColumn("_w", weight.cast("long")), ["seq"], "_w", "_upto")
+        pid = F.lit(base) + F.col("_upto") - F.col("_w") + F.lit(1)
+        return materialize(counted.select(
+            "seq", "_known", pid.alias("_pid"),
+            (F.col("_cap").isNotNull() & (F.length(pid.cast("string")) > F.col("_cap"))).alias("_long_image")),
+            "product_intake_round")
+
+    current = decide(None)
+    rejected = current.where(F.col("_known") & F.col("_long_image")).select("seq")
+    for _ in range(max_rounds):
+        nxt = decide(rejected)
+        again = nxt.where(F.col("_known") & F.col("_long_image")).select("seq")
+        if again.exceptAll(rejected).isEmpty() and rejected.exceptAll(again).isEmpty():
+            return nxt
+        rejected = again
+    raise RuntimeError("stored-name length check did not settle")
+
+
 def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFrame,
                          categories: DataFrame) -> DataFrame:
     """Decide product posts and lay out the new product and image rows.
@@ -274,30 +308,32 @@ def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFram
     }))
     slots = image_slots(p)
     base_product = max_id(products)
-    # Image names embed the new product id, known only once earlier posts are
-    # decided; the check uses the id the post gets if every post passing the
-    # other rules is accepted, which is never shorter than its final id.
-    pre = p.where(~(is_blank("name") | is_blank("price") | is_blank("category_id"))
-                  & F.col("_price").isNotNull() & F.col("_cat").isNotNull())
-    provisional = assign_ids(pre.select("seq"), ["seq"], base_product, "_pid")
-    long_names = (
-        slots.join(provisional, "seq")
-        .where(F.length(stored_file_name(F.col("_pid"), F.col("file_name"))) > 500)
-        .select("seq").distinct().withColumn("_long_image", F.lit(True))
-    )
     cats = categories.select(F.col("id").alias("_cat")).distinct().withColumn("_known", F.lit(True))
-    d = p.join(long_names, "seq", "left").join(cats, "_cat", "left")
+    # Posts passing every rule but the stored-name length. A stored image name
+    # is the new product id followed by the sanitized file name, so it fits in
+    # 500 characters when the id has at most `_cap` digits.
+    rest = F.length(stored_file_name(F.lit(1), F.col("file_name"))) - F.lit(1)
+    caps = slots.groupBy("seq").agg((F.lit(500) - F.max(rest)).alias("_cap"))
+    pre = materialize(
+        p.where(~(is_blank("name") | is_blank("price") | is_blank("category_id"))
+                & F.col("_price").isNotNull() & F.col("_cat").isNotNull()
+                & (F.length("name") <= 100) & _in32("_price") & _in32("_cat"))
+        .join(cats, "_cat", "left").join(caps, "seq", "left")
+        .select("seq", F.col("_known").isNotNull().alias("_known"), "_cap"),
+        "product_intake_candidates")
+    ids = _exact_product_ids(pre, base_product)
+    d = p.join(ids.select("seq", "_long_image", "_pid"), "seq", "left")
     outcome = (
         F.when(is_blank("name") | is_blank("price") | is_blank("category_id"), "bad_form")
         .when(F.col("_price").isNull() | F.col("_cat").isNull(), "bad_type")
-        .when((F.length("name") > 100) | ~_in32("_price") | ~_in32("_cat")
-              | F.col("_long_image").isNotNull(), "invalid")
-        .when(F.col("_known").isNull(), "missing_category")
+        .when((F.length("name") > 100) | ~_in32("_price") | ~_in32("_cat") | F.col("_long_image"), "invalid")
+        .when(~F.col("_known_cat"), "missing_category")
         .otherwise("accepted")
     )
-    d = materialize(d.withColumn("outcome", outcome))
-    accepted = assign_ids(d.where(F.col("outcome") == "accepted").select("seq"), ["seq"], base_product,
-                          "product_id")
+    d = materialize(d.join(cats.withColumnRenamed("_known", "_known_cat"), "_cat", "left")
+                    .withColumn("_known_cat", F.col("_known_cat").isNotNull())
+                    .withColumn("outcome", outcome), "product_intake_decided")
+    accepted = d.where(F.col("outcome") == "accepted").select("seq", F.col("_pid").alias("product_id"))
     new_images = assign_ids(slots.join(accepted, "seq"), ["seq", "slot"], max_id(images), "image_id")
     per_post = (
         new_images.groupBy("seq")

@@ -245,3 +245,24 @@ def test_wall_clock_seconds_across_a_clock_change(spark):
         assert df.select(seconds_between("a", "b")).first()[0] == 7200
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_product_intake_name_length_uses_real_ids(spark):
+    from backroom.plans.loads import product_intake_frame
+    from backroom.schemas import CATEGORY
+
+    # Made-up posts. Stored names are "<id>_<file>": a 498-letter file fits a
+    # one-digit id only, a 497-letter file a two-digit id. With 98 products
+    # stored, post 1 would get id 99 and is rejected; post 2 then gets 99 and
+    # fits, post 3 gets 100 and is rejected, post 4 (no images) gets 100.
+    posts = spark.createDataFrame(
+        [(1, T0, "a", "5", "1", ["x" * 498]), (2, T0, "b", "5", "1", ["y" * 497]),
+         (3, T0, "c", "5", "1", ["z" * 497]), (4, T0, "d", "5", "1", None)],
+        "seq long, posted_at timestamp_ntz, name string, price string, category_id string, images array<string>")
+    products = spark.createDataFrame([(98,)], "id long")
+    images = spark.createDataFrame([(5,)], "id long")
+    cats = spark.createDataFrame([(1, "c")], CATEGORY.schema)
+    got = {r.seq: (r.outcome, r.product_id, None if r.images is None else [(i.id, len(i.url)) for i in r.images])
+           for r in product_intake_frame(posts, products, images, cats).collect()}
+    assert got == {1: ("invalid", None, None), 2: ("accepted", 99, [(6, 500)]),
+                   3: ("invalid", None, None), 4: ("accepted", 100, [])}
