@@ -265,8 +265,9 @@ def _exact_product_ids(pre: DataFrame, base: int, max_rounds: int = 1000) -> Dat
     A post's id is base + 1 + (posts accepted before it), and a post with a
     too-long name is not accepted, so the check and the ids depend on each
     other. Rejecting by the ids computed from a trial rejected set is an
-    antitone map; iterating it from "nobody rejected" alternately over- and
-    under-estimates the true set and stops when two rounds agree, which is
+    antitone map; iterating it from a set known to contain every rejected post
+    alternately over- and under-estimates the true set and stops when two
+    rounds agree, which is
     the row-by-row result: each decision depends only on earlier posts, so the
     first post two rounds disagree on moves forward every round, and only
     posts whose names fit some id lengths and not others can take part.
@@ -282,8 +283,17 @@ def _exact_product_ids(pre: DataFrame, base: int, max_rounds: int = 1000) -> Dat
             (F.col("_cap").isNotNull() & (F.length(pid.cast("string")) > F.col("_cap"))).alias("_long_image")),
             "product_intake_round")
 
-    current = decide(None)
-    rejected = current.where(F.col("_known") & F.col("_long_image")).select("seq")
+    # Ids range from base + 1 to base + (accepted candidates); a post whose name
+    # is too long even for the shortest id is always rejected, one that fits
+    # the longest id never is. Only the posts in between can change a round.
+    n = pre.where(F.col("_known")).count()
+    shortest, longest = len(str(base + 1)), len(str(base + max(n, 1)))
+    judged = pre.where(F.col("_known") & F.col("_cap").isNotNull())
+    always = judged.where(F.col("_cap") < shortest).select("seq")
+    borderline = judged.where((F.col("_cap") >= shortest) & (F.col("_cap") < longest)).select("seq")
+    if borderline.isEmpty():
+        return decide(always)
+    rejected = always.unionByName(borderline)
     for _ in range(max_rounds):
         nxt = decide(rejected)
         again = nxt.where(F.col("_known") & F.col("_long_image")).select("seq")
