@@ -436,17 +436,23 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
 
     idx = role_index(roles).withColumnRenamed("_key", "_rkey").withColumnRenamed("role_id", "_existing")
     c = materialize(created.join(idx, "_rkey", "left"))
+    # The three tables' largest ids in one job.
+    tops = {r["t"]: int(r["m"] or 0) for r in (
+        roles.select(F.lit("role").alias("t"), F.col("id").alias("id"))
+        .unionByName(permissions.select(F.lit("permission").alias("t"), "id"))
+        .unionByName(admins.select(F.lit("admin").alias("t"), "id"))
+        .groupBy("t").agg(F.max("id").alias("m")).collect())}
     role_first = c.groupBy("_rkey").agg(F.min("seq").alias("_role_seq"))
     new_roles = (
         c.where(F.col("_existing").isNull()).join(role_first, "_rkey")
         .where(F.col("seq") == F.col("_role_seq")).select("_rkey", "seq", "role_name")
     )
-    new_roles = assign_ids(new_roles, ["seq"], max_id(roles), "_new_role_id")
+    new_roles = assign_ids(new_roles, ["seq"], tops.get("role", 0), "_new_role_id")
     c = (c.join(role_first, "_rkey").join(new_roles.select("_rkey", "_new_role_id"), "_rkey", "left")
          .withColumn("role_id", F.coalesce("_existing", "_new_role_id"))
          .withColumn("role_created", F.col("_existing").isNull() & (F.col("seq") == F.col("_role_seq"))))
 
-    any_created = not created.isEmpty()
+    any_created = not c.isEmpty()
     std = standard_permissions(spark)
     new_perms = (
         std.join(permissions.select(F.lower("code").alias("_c")).distinct(), F.lower(std["code"]) == F.col("_c"), "left_anti")
@@ -454,7 +460,7 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
     )
     if not any_created:
         new_perms = new_perms.limit(0)
-    new_perms = assign_ids(new_perms, ["pos"], max_id(permissions), "id").select("id", "code", "name")
+    new_perms = assign_ids(new_perms, ["pos"], tops.get("permission", 0), "id").select("id", "code", "name")
     all_perm_ids = permissions.select("id").unionByName(new_perms.select("id")).distinct()
 
     role_first_rows = c.where(F.col("seq") == F.col("_role_seq")).select("seq", "role_id")
@@ -468,7 +474,7 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
          .join(grant_counts, "role_id", "left")
          .withColumn("new_grants", F.when(F.col("_first_for_role").isNotNull(), F.coalesce("_n", F.lit(0)))
                      .otherwise(F.lit(0)).cast("long")))
-    c = materialize(assign_ids(c, ["seq"], max_id(admins), "admin_id"))
+    c = materialize(assign_ids(c, ["seq"], tops.get("admin", 0), "admin_id"))
 
     report = req.join(c.select("seq", "admin_id", "role_id", "role_created", "new_grants"), "seq", "left")
     outcome = F.when(F.col("_bad"), "bad_form").when(F.col("admin_id").isNull(), "skipped").otherwise("created")
