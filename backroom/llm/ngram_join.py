@@ -218,8 +218,10 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8, t
         signed.groupBy("node").agg(F.count("*").alias("copies"), F.min(rank).alias("first"),
                                    F.min("key").alias("first_key"), F.first("signature").alias("signature"),
                                    F.first("bands").alias("bands")), "minhash-nodes")
-    banded = nodes.where("bands is not null").select("node", "signature", F.explode("bands").alias("band"))
-    candidates = _sorted_parts(_blocks(banded, "band", "node")).select("node", "signature", "part", "side").mapInPandas(
+    # Most bands belong to one node only; signatures join those that are left.
+    banded = nodes.where("bands is not null").select("node", F.explode("bands").alias("band"))
+    meeting = _blocks(banded, "band", "node").join(nodes.select("node", "signature"), "node")
+    candidates = _sorted_parts(meeting.select("node", "signature", "part", "side")).mapInPandas(
         _candidate_links(threshold, tolerance), "a long, b long")
     clusters = materialize(connected_components(materialize(candidates, "minhash-links")), "minhash-clusters")
 
