@@ -20,7 +20,8 @@ PARTS = regex.compile(SPLIT)
 SPACES = re.compile(r" \s")
 NEVER = np.int32(2**31 - 1)      # rank of a pair that does not merge
 LONGEST = 256                    # bytes; longer parts are merged one by one with a heap
-CACHED = 500_000                 # distinct parts a task remembers
+STEP = 500                       # texts encoded together
+CACHED = 250_000                 # distinct parts a task remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -187,9 +188,9 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary, known, words = Vocabulary(*shared.value), {}, {}
         for texts in batches:
-            step = 2000      # bounds the parts held at a time
-            yield pd.Series([ids for i in range(0, len(texts), step)
-                             for ids in vocabulary.encode(texts.iloc[i:i + step].tolist(), known, words)], dtype=object)
+            for i in range(0, len(texts), STEP):
+                part = texts.iloc[i:i + STEP].tolist()
+                yield pd.Series(list(vocabulary.encode(part, known, words)), dtype=object)
 
     return docs.withColumn("ids", encode("text"))
 
