@@ -25,27 +25,8 @@ def _shingled(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
     )
 
 
-def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Pairs of a document and a benchmark item that it contains.
-
-    `docs` has doc_id and text, `items` has item_id and text; other columns are
-    ignored. An item is contained if at least `threshold` of its distinct
-    `width`-word shingles (words are runs of letters and digits, in lower case)
-    stand in the document.
-
-    Items are partitioned by size. Each size class keeps a bottom-k MinHash
-    sketch of its items: their k smallest shingle hashes, k being one more than
-    the shingles that the class's largest item may miss. A document containing
-    an item thus always holds part of its sketch, and only pairs with such a hit
-    are verified, by comparing the words of all shingles. A document is never
-    shuffled as a whole unless the sketches or hits outgrow a broadcast.
-
-    Returns doc_id, item_id, shared, shingles (long) and containment (double),
-    one row per pair. Null and empty texts and items of fewer than `width` words
-    match nothing; repeated rows of a document or an item give one pair; rows
-    that share a doc_id but not their text are judged one by one and the best
-    match is reported.
-    """
+def _contained(docs: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Verified pairs of a document row (doc_id, key) and an item row (item_id, item_key)."""
     docs = docs.select("doc_id", text_key().alias("key"), "text")
     bench = materialize(
         _shingled(items.select("item_id", text_key().alias("item_key"), "text"), ["item_id", "item_key"], width)
@@ -77,14 +58,46 @@ def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold
     return (
         shared.alias("s").join(hits.alias("p"), pair)
         .where(F.col("shared") >= threshold * F.col("shingles"))
-        .groupBy("s.doc_id", "s.item_id")
+        .select("s.*", "p.shingles")
+    )
+
+
+def benchmark_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Pairs of a document and a benchmark item that it contains.
+
+    `docs` has doc_id and text, `items` has item_id and text; other columns are
+    ignored. An item is contained if at least `threshold` of its distinct
+    `width`-word shingles (words are runs of letters and digits, in lower case)
+    stand in the document.
+
+    Items are partitioned by size. Each size class keeps a bottom-k MinHash
+    sketch of its items: their k smallest shingle hashes, k being one more than
+    the shingles that the class's largest item may miss. A document containing
+    an item thus always holds part of its sketch, and only pairs with such a hit
+    are verified, by comparing the words of all shingles. A document is never
+    shuffled as a whole unless the sketches or hits outgrow a broadcast.
+
+    Returns doc_id, item_id, shared, shingles (long) and containment (double),
+    one row per pair. Null and empty texts and items of fewer than `width` words
+    match nothing; repeated rows of a document or an item give one pair; rows
+    that share a doc_id but not their text are judged one by one and the best
+    match is reported.
+    """
+    return (
+        _contained(docs, items, width, threshold).groupBy("doc_id", "item_id")
         .agg(F.max(F.struct((F.col("shared") / F.col("shingles")).alias("containment"), "shared", "shingles")).alias("best"))
         .select("doc_id", "item_id", "best.shared", "best.shingles", "best.containment")
     )
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
+    """The documents that contain no benchmark item, with all their columns.
+
+    Of rows sharing a doc_id only those go whose own text holds an item.
+    """
+    row = F.struct("doc_id", text_key().alias("key"))
     leaked = small_side(materialize(
-        benchmark_leaks(docs, items, width, threshold).select("doc_id").distinct(), "leaked-documents"))
-    return docs.alias("d").join(leaked.alias("l"), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")), "left_anti")
+        _contained(docs, items, width, threshold).select(F.struct("doc_id", "key").alias("row")).distinct(),
+        "leaked-documents"))
+    return (docs.withColumn("_row", row).alias("d")
+            .join(leaked.alias("l"), F.col("d._row").eqNullSafe(F.col("l.row")), "left_anti").drop("_row"))

@@ -29,7 +29,7 @@ def default_rules() -> list[Rule]:
     lines = F.size(F.split(text, "\n"))
     return [
         Rule("symbols", F.col("n_symbols") > 0.1 * words),
-        Rule("word_length", ~(F.col("word_chars") / words).between(2, 20)),
+        Rule("word_length", ~F.col("word_chars").between(2 * words, 20 * words)),
         Rule("repeated_lines", F.col("n_dup_lines") > 0.5 * lines),
         Rule("capitals", capitals > 0.5 * F.col("word_chars")),
         Rule("exclamations", F.regexp_count(text, F.lit("[!?]")) > 0.2 * words),
