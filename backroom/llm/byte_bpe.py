@@ -41,6 +41,13 @@ class Vocabulary:
     def byte_ids(self) -> np.ndarray:
         return np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
 
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+
     def _pair_table(self) -> tuple[np.ndarray, np.ndarray]:
         """Keys (left id << 32 | right id, -1 where free) and merged ids, with linear probing."""
         pairs = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
@@ -174,25 +181,28 @@ class Vocabulary:
 
 
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add `ids` (array of int), the tokens of `text`, to every row.
+    """Add `ids` (array of int), the tokens of `text`, and `decoded` (binary), what they decode to, to every row.
 
     The text is cut by the pattern SPLIT, and the UTF-8 bytes of each part are
     merged by rank. No special tokens are added, and their strings in a text are
     ordinary text. `ranks_path` is read once, where the job is started. Null and
-    empty texts have no tokens. A column already named `ids` is replaced.
+    empty texts have no tokens. Columns already named `ids` or `decoded` are
+    replaced. Both columns come from one pass, so that a task needs one worker.
     """
     built = Vocabulary(read_ranks(ranks_path))
     shared = docs.sparkSession.sparkContext.broadcast((built.ranks, built.table))
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids array<int>, decoded binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary, known, words = Vocabulary(*shared.value), {}, {}
         for texts in batches:
             for i in range(0, len(texts), STEP):
-                part = texts.iloc[i:i + STEP].tolist()
-                yield pd.Series(list(vocabulary.encode(part, known, words)), dtype=object)
+                ids = list(vocabulary.encode(texts.iloc[i:i + STEP].tolist(), known, words))
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series(map(vocabulary.decode, ids), dtype=object)})
 
-    return docs.withColumn("ids", encode("text"))
+    return docs.withColumn("_encoded", encode("text")).withColumns(
+        {"ids": F.col("_encoded.ids"), "decoded": F.col("_encoded.decoded")}).drop("_encoded")
 
 
 def decoder(spark: SparkSession, ranks_path: str):

@@ -91,11 +91,10 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
 def tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded into byte-level BPE tokens and decoded again, as digests."""
     path = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
-    decode = byte_bpe.decoder(spark, path)
     return byte_bpe.encoded(common.read(spark, root, "documents").select("doc_id", "text"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def private_spans(spark: SparkSession, root: str) -> DataFrame:

@@ -42,11 +42,9 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn texts into token ids; `exact` tells whether the ids decode to the text again."""
-    path = tokenizer_file("byte_bpe_50k.tiktoken")
-    decode = byte_bpe.decoder(spark, path)
-    return byte_bpe.encoded(docs, path).select(
+    return byte_bpe.encoded(docs, tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (decode("ids") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
 
 
 STAGES = [

@@ -235,7 +235,7 @@ def test_tokens_match_tiktoken(spark, odd, ranks):
     got = byte_bpe.encoded(rows, ranks).withColumn("back", byte_bpe.decoder(spark, ranks)("ids")).collect()
     assert len(got) == len(docs) + len(ODD)
     for r in got:
-        assert r.ids == known.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "")
+        assert r.ids == known.encode_ordinary(r.text or "") and bytes(r.back) == bytes(r.decoded) == (r.text or "").encode()
     assert byte_bpe.encoded(odd.limit(0), ranks).count() == 0
 
 
