@@ -45,7 +45,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return spokes.unionByName(own).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map each node that has an edge to the smallest node of its component.
 
     `edges` has long columns a and b. Returns (node, root). Each round's edge
@@ -54,7 +54,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     history.
     """
     e = materialize(_canonical(edges), "components")
-    for _ in range(max_rounds):
+    while True:
         e = materialize(_small_star(_large_star(e)), "components")
         # Done when the edges form a star forest: no node is both a leaf (u)
         # and a centre (v), and no leaf hangs off two centres.
@@ -62,7 +62,5 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         bridging = e.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("u")
         if inner.unionByName(bridging).isEmpty():
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     roots = e.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
     return e.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)

@@ -19,15 +19,15 @@ def latest_version(df: DataFrame, keys: list[str] | str = "id", order_col: str =
     A single shuffle on the key. `max_by` is aggregated partially on the map
     side, so a key with millions of versions is reduced to one row per input
     partition before the exchange, and exact repeats cost nothing. The result
-    does not depend on row order.
+    does not depend on row order. The key columns are the grouping keys
+    themselves, so a later join on them needs no further shuffle.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
+    packed = F.struct(*[F.col(c) for c in df.columns if c not in keys])
     return (
         df.groupBy(*keys)
         .agg(F.max_by(packed, F.col(order_col)).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
+        .select(*[F.col(c if c in keys else f"_row.{c}").alias(c) for c in df.columns])
     )
 
 

@@ -19,8 +19,7 @@ def _key_cols(df: DataFrame, keys: dict[str, Column]) -> DataFrame:
 
 
 def insert_if_absent(candidates: DataFrame, existing_keys: dict[str, DataFrame],
-                     keys: dict[str, Column], order_col: str = "seq",
-                     max_rounds: int = 1000) -> DataFrame:
+                     keys: dict[str, Column], order_col: str = "seq") -> DataFrame:
     """Candidates that an ordered, row-by-row insert would keep.
 
     `keys` maps a key name to its expression over the candidates;
@@ -50,9 +49,7 @@ def insert_if_absent(candidates: DataFrame, existing_keys: dict[str, DataFrame],
 
     kept = None
     remaining = materialize(df, "insert_if_absent")
-    for _ in range(max_rounds):
-        if remaining.isEmpty():
-            break
+    while not remaining.isEmpty():
         won = materialize(firsts(remaining), "insert_if_absent")
         kept = won if kept is None else kept.unionByName(won)
         rest = remaining.join(won.select(order_col), order_col, "left_anti")
@@ -60,8 +57,6 @@ def insert_if_absent(candidates: DataFrame, existing_keys: dict[str, DataFrame],
             k = f"_k_{name}"
             rest = rest.join(won.select(k).where(F.col(k).isNotNull()).distinct(), k, "left_anti")
         remaining = materialize(rest, "insert_if_absent")
-    else:
-        raise RuntimeError("insert_if_absent did not settle")
     if kept is None:
         kept = df.limit(0)
     return kept.drop(*[f"_k_{n}" for n in keys])

@@ -44,7 +44,8 @@ def sales(t: Tables, cols: list[str] | None = None) -> DataFrame:
 
 
 def lines(t: Tables) -> DataFrame:
-    return t.shop_order_item.distinct()
+    """Distinct order lines, shuffled by order only, so that later steps per order need no shuffle."""
+    return t.shop_order_item.repartition("order_id").distinct()
 
 
 def line_totals(t: Tables) -> DataFrame:

@@ -30,7 +30,7 @@ from backroom.operators.ids import assign_ids, max_id, running_count
 from backroom.plans.accounts import role_index
 from backroom.schemas import IMAGE, INT32_MAX, INT32_MIN, MEMBER, PRODUCT, SPECS
 from backroom.session import materialize
-from backroom.sources.sinks import append_rows
+from backroom.sources.sinks import append_rows, read_or_empty
 from backroom.sources.tables import Tables
 
 # The standard permissions every provisioned role is granted, as
@@ -156,13 +156,6 @@ PRODUCT_LEDGER = T.StructType([
 ])
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _ledgered(spark: SparkSession, decided_new: DataFrame, ledger_path: str,
               schema: T.StructType) -> DataFrame:
     """Append decisions for posts not yet in the ledger; return the whole ledger."""
@@ -181,7 +174,7 @@ def run_member_registration(spark: SparkSession, root: str, member_path: str, qu
     t = Tables(spark, root)
     posts = form_posts(t, "register", REGISTER_COLUMNS)
     members = spark.read.schema(MEMBER.schema).parquet(member_path)
-    ledger = _read_or_empty(spark, ledger_path, REGISTRATION_LEDGER)
+    ledger = read_or_empty(spark, ledger_path, REGISTRATION_LEDGER)
     new_posts = posts.join(ledger.select("seq"), "seq", "left_anti")
     if not new_posts.isEmpty():
         # Posts already decided keep their decision; new ones are judged against
@@ -196,7 +189,7 @@ def run_member_registration(spark: SparkSession, root: str, member_path: str, qu
     table_append(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
                               "locality", "address", "status", "created_at", "updated_at"), MEMBER, member_path)
     rejected = ledger.where(F.col("outcome") != "accepted")
-    quarantined = _read_or_empty(spark, quarantine_path, rejected.schema)
+    quarantined = read_or_empty(spark, quarantine_path, rejected.schema)
     append_rows(rejected.join(quarantined.select("seq"), "seq", "left_anti"), quarantine_path)
     return ledger
 
@@ -259,7 +252,7 @@ def _in32(c: str) -> Column:
     return F.col(c).between(INT32_MIN, INT32_MAX)
 
 
-def _exact_product_ids(pre: DataFrame, base: int, max_rounds: int = 1000) -> DataFrame:
+def _exact_product_ids(pre: DataFrame, base: int) -> DataFrame:
     """Decide the stored-name length check exactly, with the ids posts really get.
 
     A post's id is base + 1 + (posts accepted before it), and a post with a
@@ -294,13 +287,12 @@ def _exact_product_ids(pre: DataFrame, base: int, max_rounds: int = 1000) -> Dat
     if borderline.isEmpty():
         return decide(always)
     rejected = always.unionByName(borderline)
-    for _ in range(max_rounds):
+    while True:
         nxt = decide(rejected)
         again = nxt.where(F.col("_known") & F.col("_long_image")).select("seq")
         if again.exceptAll(rejected).isEmpty() and rejected.exceptAll(again).isEmpty():
             return nxt
         rejected = again
-    raise RuntimeError("stored-name length check did not settle")
 
 
 def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFrame,
@@ -382,7 +374,7 @@ def run_product_intake(spark: SparkSession, root: str, product_path: str, image_
     posts = form_posts(t, "product_add", PRODUCT_POST_COLUMNS)
     products = spark.read.schema(PRODUCT.schema).parquet(product_path)
     images = spark.read.schema(IMAGE.schema).parquet(image_path)
-    ledger = _read_or_empty(spark, ledger_path, PRODUCT_LEDGER)
+    ledger = read_or_empty(spark, ledger_path, PRODUCT_LEDGER)
     new_posts = posts.join(ledger.select("seq"), "seq", "left_anti")
     if not new_posts.isEmpty():
         # Ids handed out in the ledger count as taken even before their append.
@@ -405,7 +397,7 @@ def run_product_intake(spark: SparkSession, root: str, product_path: str, image_
         F.col("i.is_primary").alias("is_primary"))
     table_append(img_rows.join(images.select("id"), "id", "left_anti"), IMAGE, image_path)
     rejected = ledger.where(F.col("outcome") != "accepted")
-    quarantined = _read_or_empty(spark, quarantine_path, rejected.schema)
+    quarantined = read_or_empty(spark, quarantine_path, rejected.schema)
     append_rows(rejected.join(quarantined.select("seq"), "seq", "left_anti"), quarantine_path)
     return ledger
 

@@ -19,7 +19,7 @@ from backroom.plans.common import (
 )
 from backroom.session import materialize
 from backroom.sources.sinks import write_snapshot
-from backroom.sources.tables import Tables
+from backroom.sources.tables import Tables, table_path
 
 
 def order_current_state(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +167,7 @@ def best_sellers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 def unsold_products(spark: SparkSession, root: str) -> DataFrame:
     """Enabled, undeleted products with no units in any sale."""
     t = Tables(spark, root)
-    sold = sale_lines(t, []).where(F.col("qty") > 0).select("product_id")
+    sold = sale_lines(t, []).where(F.col("qty") > 0).select("product_id").distinct()
     p = current_products(t, ["name", "stock", "created_at", "status", "is_deleted"])
     return (
         p.where(~F.col("is_deleted") & (norm("status") == "enabled"))
@@ -176,55 +176,49 @@ def unsold_products(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3,
-                     large_sale: int = 1000) -> DataFrame:
+def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3, block: int = 1000) -> DataFrame:
     """Pairs of products found together in at least `min_sales` sales.
 
     A pair cannot be in more sales than either product, so products sold in
-    fewer than `min_sales` sales are dropped first (the a-priori rule). Pairs
-    are formed by a self-join on the sale only within sales of at most
-    `large_sale` products. A larger sale never pairs all its products: it adds
-    to the count of pairs already found in ordinary sales through a membership
-    lookup, and pairs seen only in large sales are formed among products that
-    appear in at least `min_sales` large sales, the only ones that can reach the
-    threshold there. Pair counts are combined map-side before their shuffle.
+    fewer than `min_sales` sales are dropped first (the a-priori rule). The
+    products of a sale meet in a self-join. A sale of more than `block` products
+    is cut into blocks, each of which meets the whole sale in a task of its own.
+    Pair counts are combined map-side before their shuffle.
     """
     t = Tables(spark, root)
-    items = sale_lines(t, []).select("order_id", "product_id").distinct()
+    items = materialize(sale_lines(t, []).select("order_id", "product_id").distinct(), "copurchase_items")
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_sales).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
-    sizes = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    # Written once: the pairing branches below all read these rows.
-    sized = materialize(kept.join(sizes, "order_id"), "copurchase_items")
-    ordinary = sized.where(F.col("_size") <= large_sale).select("order_id", "product_id")
-    large = sized.where(F.col("_size") > large_sale).select("order_id", "product_id")
-
-    def pairs_within(rows: DataFrame) -> DataFrame:
-        a = rows.select("order_id", F.col("product_id").alias("product_a"))
-        b = rows.select("order_id", F.col("product_id").alias("product_b"))
-        return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales")))
-
-    found = pairs_within(ordinary)
-    if large.isEmpty():
-        # No oversized sale: the ordinary pairs are complete.
-        return found.where(F.col("sales") >= min_sales)
-    in_large = (
-        found.select("product_a", "product_b")
-        .join(large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_a")), "product_a")
-        .join(large.select(F.col("order_id").alias("_o"), F.col("product_id").alias("product_b")),
-              ["_o", "product_b"], "left_semi")
-        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_large"))
+    sizes = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    sized = kept.join(sizes, "order_id")
+    a = sized.select("order_id", F.col("product_id").alias("product_a"),
+                     F.pmod(F.hash("product_id"), F.col("_blocks")).alias("_block"))
+    b = sized.select("order_id", F.col("product_id").alias("product_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    return (a.join(b, ["order_id", "_block"]).where(F.col("product_a") < F.col("product_b"))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("sales"))
+            .where(F.col("sales") >= min_sales))
+
+
+def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Days between consecutive sales of each member with two sales or more, and their median.
+
+    An interval counts the midnights between two sales. Only each member's sale
+    dates are gathered, as the report lists them all.
+    """
+    s = sales(Tables(spark, root), ["id", "member_id", "created_at"]).where(F.col("member_id").isNotNull())
+    days = F.sort_array(F.collect_list(F.to_date("created_at")))
+    per_member = s.groupBy("member_id").agg(days.alias("_days")).where(F.size("_days") > 1)
+    gaps = F.zip_with(F.slice("_days", F.lit(2), F.size("_days") - 1), F.slice("_days", F.lit(1), F.size("_days") - 1),
+                      lambda later, earlier: F.datediff(later, earlier).cast("long"))
+    middle = F.sort_array("intervals")
+    n = F.size("intervals")
+    return (
+        per_member.select("member_id", F.size("_days").cast("long").alias("sales"), gaps.alias("intervals"))
+        .withColumn("median_days", (F.get(middle, F.floor((n - 1) / 2).cast("int"))
+                                    + F.get(middle, F.floor(n / 2).cast("int"))) / F.lit(2.0))
     )
-    counted = (found.join(in_large, ["product_a", "product_b"], "left")
-               .select("product_a", "product_b",
-                       (F.col("sales") + F.coalesce("_large", F.lit(0))).alias("sales")))
-    often_large = (large.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-                   .where(F.col("n") >= min_sales).select("product_id"))
-    only_large = (pairs_within(large.join(often_large, "product_id", "left_semi"))
-                  .join(found.select("product_a", "product_b"), ["product_a", "product_b"], "left_anti"))
-    return counted.unionByName(only_large).where(F.col("sales") >= min_sales)
 
 
 def daily_buyers_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
@@ -292,7 +286,16 @@ def member_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cart_summary(cart: DataFrame, products_current: DataFrame) -> DataFrame:
+_CART = "member_id long, product_id long, qty long"
+
+
+def cart_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each member holds in the cart now; see `carts_at_prices`."""
+    return carts_at_prices(spark.read.schema(_CART).parquet(table_path(root, "shop_cart")),
+                           current_products(Tables(spark, root), ["price", "is_deleted"]))
+
+
+def carts_at_prices(cart: DataFrame, products_current: DataFrame) -> DataFrame:
     """Per member: cart lines, units, and their value at current prices.
 
     `cart` has member_id, product_id and qty (the cart table's current state);
@@ -467,3 +470,18 @@ SELECT member_id, count(*) AS sales, any_value(created_at) FILTER (WHERE k = 1)
        count(DISTINCT date_trunc('month', created_at)) AS active_months
 FROM ranked GROUP BY member_id
 """
+
+REPEAT_PURCHASE_INTERVALS_SQL = f"""
+WITH {_SALES},
+placed AS (
+    SELECT member_id, CAST(created_at AS DATE) AS day,
+           row_number() OVER (PARTITION BY member_id ORDER BY created_at, id) AS n
+    FROM sale WHERE member_id IS NOT NULL
+),
+gap AS (
+    SELECT a.member_id, a.n, date_diff('day', b.day, a.day) AS days
+    FROM placed a LEFT JOIN placed b ON b.member_id = a.member_id AND b.n = a.n - 1
+)
+SELECT member_id, count(*) AS sales, list(days ORDER BY n) FILTER (WHERE days IS NOT NULL) AS intervals,
+       median(days) AS median_days
+FROM gap GROUP BY member_id HAVING count(*) > 1"""

@@ -1,42 +1,43 @@
-"""Ingesting uploaded image files as rows, for storage beside the image table."""
+"""Uploaded image files as rows, for storage beside the image table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-IMAGE_GLOB = "*.{png,jpg,jpeg,gif,webp,bmp,PNG,JPG,JPEG,GIF,WEBP,BMP}"
+from backroom.sources.tables import Tables, table_path
 
+_UPLOAD = "name string, content binary, saved_at timestamp_ntz"
 
-def read_image_files(spark: SparkSession, folder: str, glob: str = IMAGE_GLOB) -> DataFrame:
-    """One row per image file under `folder` (searched recursively).
 
-    Columns: file_name (the last path segment), path, size in bytes, content
-    and modified_at. Spark's binary file source lists files in parallel and
-    reads each file's bytes inside a task; nothing passes through the driver.
+def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file under `folder` (searched recursively), whatever its name.
+
+    Columns are those of the upload table: name (the last path segment),
+    content and saved_at. Spark lists files in parallel and reads each file's
+    bytes inside a task; nothing passes through the driver.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(folder))
-    return files.select(
-        F.element_at(F.split("path", "/"), -1).alias("file_name"), "path",
-        F.col("length").alias("size"), "content",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    )
-
-
-def image_file_ingest(spark: SparkSession, folder: str, images: DataFrame | None = None,
-                      glob: str = IMAGE_GLOB) -> DataFrame:
-    """Image file rows keyed by the image rows whose stored name they carry.
-
-    With `images` (the image table), each file is matched to every image row
-    whose url equals its file name, giving image_id and product_id; files no
-    row names keep NULL ids. Sanitized names can collide, so stored bytes are
-    keyed by image id, never by name alone.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("name"), "content",
+                        F.col("modificationTime").cast("timestamp_ntz").alias("saved_at"))
+
+
+def stored_images(uploads: DataFrame, images: DataFrame) -> DataFrame:
+    """The bytes of every uploaded file, with the image rows that name it.
+
+    A name saved more than once counts with its last save. Files named by
+    several image rows give one row for each, files named by none keep NULL ids.
+    Names are matched first and without the bytes, which join once at the end.
     """
-    files = read_image_files(spark, folder, glob)
-    if images is None:
-        return files
-    refs = images.where(F.col("url").isNotNull()).select(
-        F.col("url").alias("file_name"), F.col("id").alias("image_id"), "product_id")
-    return files.join(refs, "file_name", "left").select(
-        "image_id", "product_id", "file_name", "path", "size", "content", "modified_at")
+    last = uploads.groupBy("name").agg(F.max("saved_at").alias("saved_at"))
+    refs = images.where(F.col("url").isNotNull()).select(F.col("url").alias("name"), F.col("id").alias("image_id"), "product_id")
+    bytes_ = uploads.dropDuplicates(["name", "saved_at"])
+    return last.join(refs, "name", "left").join(bytes_, ["name", "saved_at"]).select(
+        "image_id", "product_id", F.col("name").alias("file_name"), F.octet_length("content").cast("long").alias("size"),
+        "content", "saved_at")
+
+
+def image_file_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """All files of the upload table, matched to the image table."""
+    uploads = spark.read.schema(_UPLOAD).parquet(table_path(root, "shop_upload"))
+    return stored_images(uploads, Tables(spark, root).shop_image)

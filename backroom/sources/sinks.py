@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,12 +42,29 @@ def write_snapshot(df: DataFrame, root: str, name: str) -> str:
     return version
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """True if a read failed because nothing was written to the path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table, or an empty one if its path does not exist; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if not is_missing_path(e):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def snapshot_version(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest committed version of a snapshot, or None if none was committed."""
     base = f"{root.rstrip('/')}/{name}"
     try:
         log = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{base}/_commits")
-    except Exception:
+    except AnalysisException as e:
+        if not is_missing_path(e):
+            raise
         return None
     row = log.agg(F.max("version")).first()
     return row[0] if row else None

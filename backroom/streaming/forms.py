@@ -29,20 +29,13 @@ from backroom.functions.text import norm
 from backroom.plans.loads import REGISTRATION_FIELDS, REGISTRATION_LEDGER, member_registration_frame
 from backroom.schemas import MEMBER, WEB_FORM
 from backroom.session import scratch_path
-from backroom.sources.sinks import append_rows
+from backroom.sources.sinks import append_rows, read_or_empty
 from backroom.sources.tables import Tables
 from backroom.streaming.sources import table_stream, wall_clock, with_event_time
 
 LATENESS = "3 days"
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 def _deduped(posts: DataFrame) -> DataFrame:
     """Drop re-delivered posts (same seq and time); state expires with the watermark."""
     return (with_event_time(posts, "posted_at")
@@ -90,7 +83,7 @@ def start_login_failure_alerts(posts: DataFrame, sink_path: str, checkpoint: str
 
 
 def read_login_failure_alerts(spark: SparkSession, sink_path: str) -> DataFrame:
-    return (_read(spark, sink_path, ALERT_SINK).groupBy("email", "window_start")
+    return (read_or_empty(spark, sink_path, ALERT_SINK).groupBy("email", "window_start")
             .agg(F.max("failures").alias("failures")))
 
 
@@ -152,14 +145,14 @@ def close_hourly_form_traffic(spark: SparkSession, posts: DataFrame, sink_path:
     tail = (posts.select("seq", "posted_at", "form", "email")
             .where(F.col("posted_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz")).distinct())
     rows = _hourly(with_event_time(tail, "posted_at"), chained=False)
-    done = _read(spark, sink_path, TRAFFIC_SINK).select("hour", "form")
+    done = read_or_empty(spark, sink_path, TRAFFIC_SINK).select("hour", "form")
     append_rows(rows.join(done, ["hour", "form"], "left_anti").withColumn("batch_id", F.lit(-1).cast("long")),
                 sink_path)
 
 
 def read_hourly_form_traffic(spark: SparkSession, sink_path: str) -> DataFrame:
     # A replayed micro-batch rewrites identical final rows; keep one.
-    return _read(spark, sink_path, TRAFFIC_SINK).drop("batch_id").distinct()
+    return read_or_empty(spark, sink_path, TRAFFIC_SINK).drop("batch_id").distinct()
 
 
 def last_watermark(q: StreamingQuery) -> dt.datetime:
@@ -193,7 +186,7 @@ def _block() -> Column:
 
 def _touched(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
     # Partition pruning: only the partitions this micro-batch touches are read.
-    return _read(spark, path, schema).where(F.col(column).isin(values))
+    return read_or_empty(spark, path, schema).where(F.col(column).isin(values))
 
 
 def process_registration_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int,
@@ -229,14 +222,14 @@ def _store_registration_batch(spark: SparkSession, posts: DataFrame, paths: dict
         return
     new = posts.join(_touched(spark, paths["ledger"], LEDGER, "seq_block", blocks).select("seq"), "seq", "left_anti")
     if not new.isEmpty():
-        accepted_keys = (_read(spark, paths["ledger"], LEDGER).where(F.col("outcome") == "accepted")
+        accepted_keys = (read_or_empty(spark, paths["ledger"], LEDGER).where(F.col("outcome") == "accepted")
                          .select(F.lower("email").alias("key"), F.col("member_id").alias("id")))
-        known = (_read(spark, paths["baseline_keys"], KEYS).unionByName(accepted_keys)
+        known = (read_or_empty(spark, paths["baseline_keys"], KEYS).unionByName(accepted_keys)
                  .select("id", F.col("key").alias("email")))
         # Ids continue after the marks of earlier batches only: a replayed batch
         # then hands out exactly the ids of its first attempt. The mark is
         # written before the ledger, so the next batch never reuses an id.
-        high = (_read(spark, paths["marks"], MARKS).where(F.col("batch_id") < F.lit(batch_id))
+        high = (read_or_empty(spark, paths["marks"], MARKS).where(F.col("batch_id") < F.lit(batch_id))
                 .agg(F.max("max_id")).first()[0])
         base = max(base_id, high or 0)
         decided = member_registration_frame(new.drop("seq_block"), known, truncate_to_second("posted_at"), base)
@@ -250,7 +243,7 @@ def _store_registration_batch(spark: SparkSession, posts: DataFrame, paths: dict
     bounds = accepted.agg(F.min("member_id"), F.max("member_id")).first()
     if bounds[0] is not None:
         # Each batch appends a contiguous id range; file statistics skip the rest.
-        stored = (_read(spark, paths["members"], MEMBER.schema).select(F.col("id").alias("member_id"))
+        stored = (read_or_empty(spark, paths["members"], MEMBER.schema).select(F.col("id").alias("member_id"))
                   .where(F.col("member_id").between(bounds[0], bounds[1])))
         fresh = accepted.join(stored, "member_id", "left_anti")
         append_rows(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
@@ -272,11 +265,11 @@ def start_registration_stream(posts: DataFrame, baseline_members: DataFrame, out
     """
     spark = posts.sparkSession
     base_keys = f"{out_root}/baseline_keys"
-    if _read(spark, base_keys, KEYS).limit(1).count() == 0:
+    if read_or_empty(spark, base_keys, KEYS).limit(1).count() == 0:
         (baseline_members.where(F.col("email").isNotNull())
          .select(F.lower("email").alias("key"), "id").distinct()
          .write.mode("append").parquet(base_keys))
-    base_id = _read(spark, base_keys, KEYS).agg(F.max("id")).first()[0] or 0
+    base_id = read_or_empty(spark, base_keys, KEYS).agg(F.max("id")).first()[0] or 0
 
     def write(batch: DataFrame, batch_id: int) -> None:
         process_registration_batch(spark, batch, out_root, batch_id, base_id)
@@ -286,7 +279,7 @@ def start_registration_stream(posts: DataFrame, baseline_members: DataFrame, out
 
 
 def read_registration_stream(spark: SparkSession, out_root: str) -> DataFrame:
-    return _read(spark, f"{out_root}/ledger", LEDGER).select(
+    return read_or_empty(spark, f"{out_root}/ledger", LEDGER).select(
         "seq", "outcome", "member_id", "email", "created_at")
 
 

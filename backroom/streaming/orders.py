@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from backroom.operators.current import latest_version
 from backroom.schemas import ORDER
 from backroom.session import scratch_path
-from backroom.sources.sinks import append_rows
+from backroom.sources.sinks import append_rows, read_or_empty
 from backroom.streaming.sources import table_stream
 
 STATE_COLUMNS = ["pay_status", "ship_status", "is_deleted", "updated_at"]
@@ -52,10 +52,7 @@ def start_order_state_stream(versions: DataFrame, table_path: str, checkpoint: s
 
 def read_order_state(spark: SparkSession, table_path: str) -> DataFrame:
     """One current row per order id from the upsert log."""
-    try:
-        log = spark.read.schema(CURRENT_SINK).parquet(table_path)
-    except Exception:
-        log = spark.createDataFrame([], CURRENT_SINK)
+    log = read_or_empty(spark, table_path, CURRENT_SINK)
     return latest_version(log.drop("batch_id"), "id", "updated_at")
 
 

@@ -16,7 +16,7 @@ CASES = [
         (sales, ["order_current_state", "revenue_stats", "order_history", "member_purchases", "top_spenders",
                  "shipping_backlog", "member_cohorts", "daily_product_sales", "category_revenue_monthly",
                  "best_sellers", "unsold_products", "copurchase_pairs", "order_total_mismatches",
-                 "member_lifetime_value"]),
+                 "member_lifetime_value", "repeat_purchase_intervals"]),
         (accounts, ["member_center", "admin_dashboard", "member_login_audit", "admin_login_audit",
                     "taken_emails", "resolve_role_ids", "grant_all_permissions", "effective_permissions",
                     "disabled_member_logins", "admin_access_review", "member_region_summary",

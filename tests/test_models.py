@@ -162,5 +162,5 @@ def test_copurchase_pairs_with_large_sales(spark, monkeypatch):
     for min_sales in (3, 5):
         exp = {k: v for k, v in want.items() if v >= min_sales}
         got = {(r.product_a, r.product_b): r.sales
-               for r in S.copurchase_pairs(spark, "unused", min_sales, large_sale=10).collect()}
+               for r in S.copurchase_pairs(spark, "unused", min_sales, block=10).collect()}
         assert got == exp
