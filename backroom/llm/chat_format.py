@@ -88,11 +88,10 @@ def formatted(turns: DataFrame, tokenizer_path: str) -> DataFrame:
         for frame in frames:
             rendered = [render([(t["role"], t["text"]) for t in turns]) for turns in frame["turns"]]
             ids, masks = [], []
-            for i in range(0, len(rendered), 256):     # bounds the encodings held at a time
-                part = rendered[i:i + 256]
-                for (_, spans), done in zip(part, tokenizer.encode_batch([text for text, _ in part])):
-                    ids.append(np.array(done.ids, np.int32))
-                    masks.append(loss_mask(np.array(done.offsets, np.int64).reshape(-1, 2), spans))
+            for text, spans in rendered:       # one at a time: offsets take far more memory than text
+                done = tokenizer.encode(text)
+                ids.append(np.array(done.ids, np.int32))
+                masks.append(loss_mask(np.array(done.offsets, np.int64).reshape(-1, 2), spans))
             yield pd.DataFrame({"conv_id": frame["conv_id"], "n_turns": [len(t) for t in frame["turns"]],
                                 "formatted": [text for text, _ in rendered], "ids": ids, "mask": masks})
 
@@ -104,4 +103,4 @@ def learnt_texts(ids: np.ndarray, mask: np.ndarray, tokenizer: Tokenizer) -> lis
     """The texts under the mask, one per run of masked tokens, decoded and unescaped."""
     edges = np.flatnonzero(np.diff(np.concatenate([[0], mask, [0]])))
     runs = [ids[a:b].tolist() for a, b in zip(edges[::2], edges[1::2])]
-    return [unescape(t) for t in tokenizer.decode_batch(runs, skip_special_tokens=False)] if runs else []
+    return [unescape(tokenizer.decode(r, skip_special_tokens=False)) for r in runs]
