@@ -70,6 +70,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def slice_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the slices values[start:stop]; equal slices have equal hashes wherever they stand."""
+    n = len(values)
+    prefix = np.zeros(n + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, n), out=prefix[1:])
+    return mix((prefix[stops] - prefix[starts]) * _power(_BASE_INVERSE, n)[starts])
+
+
 def shingles(text: str | None, width: int = 5) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the `width`-word shingles of a text.
 
@@ -80,12 +88,9 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     data = np.frombuffer(" ".join(words).encode("utf-8", "surrogatepass"), np.uint8)
-    n = len(data)
-    prefix = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power(_BASE, n), out=prefix[1:])
     gaps = np.flatnonzero(data == 32)
     starts = np.concatenate([[0], gaps + 1])
-    ends = np.concatenate([gaps, [n]])
+    ends = np.concatenate([gaps, [len(data)]])
     span = min(width, len(starts)) - 1
     starts, ends = starts[: len(starts) - span], ends[span:]
-    return np.unique(mix((prefix[ends] - prefix[starts]) * _power(_BASE_INVERSE, n)[starts]))
+    return np.unique(slice_hashes(_BYTE_VALUES[data], starts, ends))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,12 +11,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backroom.llm.common import mix, small_side, text_key
+from backroom.llm.common import mix, slice_hashes, small_side, text_key
 from backroom.session import materialize
 
 
+_LINE_END = re.compile(r"\n|[.!?]\s|[。！？]")
+
+
+def split_lines(text: str | None) -> list[str]:
+    """The lines of a text with their ends; a sentence counts as a line of its own."""
+    ends = [m.end() for m in _LINE_END.finditer(text or "")]
+    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)]) if a < b] if text else []
+
+
 def line_hashes(lines: list[str]) -> np.ndarray:
-    data = b"".join(hashlib.blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines)
+    data = b"".join(hashlib.blake2b(x.strip().encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines)
     return np.frombuffer(data, np.uint64)
 
 
@@ -45,61 +55,74 @@ def _chunks(window: int, divisor: int, chunkings: int):
         for frame in frames:
             out = {"doc_id": [], "key": [], "start": [], "stop": [], "chunk": []}
             for doc_id, key, text in zip(frame["doc_id"], frame["key"], frame["text"]):
-                lines = text.split("\n") if text else []
+                lines = split_lines(text)
                 if len(lines) < 2:
                     continue
                 hashes = line_hashes(lines)
                 worded = np.concatenate([[0], np.cumsum([bool(x.strip()) for x in lines])])
-                powers = np.cumprod(np.full(len(lines) + 1, 0x9E3779B97F4A7C15, np.uint64))
                 found = set()
                 for seed in range(chunkings):
                     borders = cuts(hashes, window, divisor, seed)
                     found.update(zip(borders[:-1].tolist(), borders[1:].tolist()))
-                for start, stop in sorted(found):
-                    if worded[stop] - worded[start] < 2:
-                        continue
-                    value = mix((mix(hashes[start:stop]) * powers[: stop - start]).sum(dtype=np.uint64, keepdims=True))
-                    for name, x in zip(out, (doc_id, key, start, stop, value.view(np.int64)[0])):
-                        out[name].append(x)
+                start, stop = np.array(sorted(found)).T
+                some = worded[stop] - worded[start] >= 2
+                start, stop = start[some], stop[some]
+                out["doc_id"] += [doc_id] * len(start)
+                out["key"] += [key] * len(start)
+                out["start"] += start.tolist()
+                out["stop"] += stop.tolist()
+                out["chunk"] += slice_hashes(mix(hashes), start, stop).view(np.int64).tolist()
             yield pd.DataFrame(out).astype({"doc_id": "Int64"})
     return run
 
 
 def _cut_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text of each listed chunk."""
+    """The text of each listed chunk, without the white space around its lines."""
     for frame in frames:
         rows = []
         for text, spans in zip(frame["text"], frame["spans"]):
-            lines = text.split("\n")
+            lines = [x.strip() for x in split_lines(text)]
             rows += [(x["chunk"], "\n".join(lines[x["start"]:x["stop"]])) for x in spans]
         yield pd.DataFrame(rows, columns=["chunk", "text"])
 
 
-def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-    kept, removed = [], []
-    for text, gone in zip(texts, spans):
-        if gone is None or text is None:
-            kept.append(text)
-            removed.append(0)
-            continue
-        lines = text.split("\n")
-        stays = np.ones(len(lines), bool)
-        for x in gone:
-            stays[x["start"]:x["stop"]] = False
-        kept.append("\n".join(x for x, y in zip(lines, stays) if y))
-        removed.append(int((~stays).sum()))
-    return pd.DataFrame({"text": kept, "removed_lines": removed})
+def _without(min_words: int):
+    def run(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        kept, removed = [], []
+        for text, gone in zip(texts, spans):
+            if gone is None or text is None:
+                kept.append(text)
+                removed.append(0)
+                continue
+            lines = split_lines(text)
+            repeats = np.zeros(len(lines) + 2, np.int8)
+            for x in gone:
+                repeats[x["start"] + 1:x["stop"] + 1] = 1
+            edges = np.diff(repeats)
+            count = 0
+            for start, stop in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)):
+                if sum(len(x.split()) for x in lines[start:stop]) >= min_words:
+                    lines[start:stop] = [""] * (stop - start)
+                    count += int(stop - start)
+            kept.append("".join(lines))
+            removed.append(count)
+        return pd.DataFrame({"text": kept, "removed_lines": removed})
+    return run
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2, chunkings: int = 4) -> DataFrame:
+def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2, chunkings: int = 4,
+                              min_words: int = 25) -> DataFrame:
     """The documents with repeated multi-line passages removed from `text`, and `removed_lines` (long).
 
-    Lines end at newlines. A rolling hash over line hashes cuts each text into
-    chunks of two or more lines (see `cuts`). Where a chunk occurs several times
-    in the corpus, its first occurrence by doc_id stays and the others go, after
-    their bytes have been compared: should different texts share a hash, all of
-    them stay. The cutting is repeated with `chunkings` independent hash
+    Lines end at newlines and at the ends of sentences, so a passage pasted into
+    a longer line is found too; white space around a line does not count. A
+    rolling hash over line hashes cuts each text into chunks of two or more lines
+    (see `cuts`). Where a chunk occurs several times in the corpus, its first
+    occurrence by doc_id stays and the others go, after their bytes have been
+    compared: should different texts share a hash, all of them stay. The cutting is repeated with `chunkings` independent hash
     functions, since one alone misses short passages whose borders fall badly.
+    Adjoining chunks make one passage; it goes if it has `min_words` words or more,
+    which spares licence notes and other short lines that many documents share.
 
     Every line that is removed remains in an earlier document. Null, empty and
     one-line texts are returned as they are, and so are chunks with fewer than
@@ -109,12 +132,16 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     keyed = docs.select("doc_id", text_key().alias("key"), "text")
     chunks = materialize(
         keyed.mapInPandas(_chunks(window, divisor, chunkings),
-                          "doc_id long, key long, start int, stop int, chunk long"), "line-chunks").distinct()
+                          "doc_id long, key long, start int, stop int, chunk long"), "line-chunks")
+    # Only the hashes are shuffled here; places follow for the repeated ones.
+    repeated = small_side(materialize(chunks.groupBy("chunk").count().where("count > 1").select("chunk"),
+                                      "repeated-chunks"))
+    found = materialize(chunks.join(repeated, "chunk").distinct(), "repeated-chunks")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
-    repeated = small_side(materialize(
-        chunks.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"),
-        "repeated-chunks"))
-    occurrences = materialize(chunks.join(repeated, "chunk").withColumn("later", place != F.col("first")),
+    first = small_side(materialize(
+        found.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"),
+        "first-chunks"))
+    occurrences = materialize(found.join(first, "chunk").withColumn("later", place != F.col("first")),
                               "repeated-chunks")
 
     def by_row(found: DataFrame, purpose: str) -> DataFrame:
@@ -132,7 +159,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     clashing = materialize(texts.groupBy("chunk", "text").count().groupBy("chunk").count().where("count > 1"),
                            "clashing-chunks")
     gone = by_row(occurrences.where("later").join(small_side(clashing), "chunk", "left_anti"), "removed-spans")
-    without = F.pandas_udf(_without, "text string, removed_lines long")
+    without = F.pandas_udf(_without(min_words), "text string, removed_lines long")
     return (
         docs.withColumn("_row", rows).alias("d")
         .join(gone.alias("g"), F.col("d._row").eqNullSafe(F.col("g._row")), "left")

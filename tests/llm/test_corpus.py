@@ -142,6 +142,28 @@ def test_line_dedup_keeps_first_occurrence(spark, odd):
     assert without_repeated_passages(odd.limit(0)).count() == 0
 
 
+def test_line_dedup_finds_passages_inside_longer_lines(spark):
+    rng = random.Random(4)
+
+    def sentences(n):
+        return [prose(rng, 9) + "." for _ in range(n)]
+
+    passage = sentences(8)
+    notice = "All rights reserved. See the licence file for terms."
+    texts = []
+    for i in range(12):
+        own = sentences(6)
+        texts.append((own, " ".join(own[:3] + (passage if i % 3 == 0 else []) + own[3:]) + "\n" + notice))
+    got = {r.doc_id: r for r in without_repeated_passages(table(spark, [(i, t) for i, (_, t) in enumerate(texts)])).collect()}
+    for i, (own, text) in enumerate(texts):
+        if i % 3 or i == 0:
+            assert got[i].text == text and got[i].removed_lines == 0
+        else:
+            assert got[i].removed_lines >= 6
+            assert all(x in got[i].text for x in own) and got[i].text.endswith(notice)
+            assert sum(x in got[i].text for x in passage) == 8 - got[i].removed_lines
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 16, 17, 1000, 65_537):
         p = permuted(np.arange(n), n, seed=5)
