@@ -51,7 +51,7 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFr
 # from two prefix sums.
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
-_BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = {b: np.ones(1, np.uint64) for b in (_BASE, _BASE_INVERSE)}
 
 
@@ -93,4 +93,4 @@ def shingles(text: str | None, width: int = 5) -> np.ndarray:
     ends = np.concatenate([gaps, [len(data)]])
     span = min(width, len(starts)) - 1
     starts, ends = starts[: len(starts) - span], ends[span:]
-    return np.unique(slice_hashes(_BYTE_VALUES[data], starts, ends))
+    return np.unique(slice_hashes(BYTE_VALUES[data], starts, ends))

@@ -2,125 +2,134 @@
 
 from __future__ import annotations
 
-import hashlib
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backroom.llm.common import mix, slice_hashes, small_side, text_key
+from backroom.llm.common import BYTE_VALUES, mix, slice_hashes, small_side, text_key
 from backroom.session import materialize
 
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+_SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
+_BATCH_BYTES = 1 << 19
 
-_LINE_END = re.compile(r"\n|[.!?]\s|[。！？]")
 
+def line_ends(data: np.ndarray) -> np.ndarray:
+    """Offsets in UTF-8 bytes after each line: newlines, and ends of sentences in Latin or CJK punctuation."""
+    ends = data == 10
+    ends[1:] |= _SPACE[data[1:]] & _SENTENCE_END[data[:-1]]
+    last, middle, first = data[2:], data[1:-1], data[:-2]
+    ends[2:] |= (first == 0xE3) & (middle == 0x80) & (last == 0x82)
+    ends[2:] |= (first == 0xEF) & (middle == 0xBC) & ((last == 0x81) | (last == 0x9F))
+    return np.flatnonzero(ends) + 1
 
-def split_lines(text: str | None) -> list[str]:
-    """The lines of a text with their ends; a sentence counts as a line of its own."""
-    ends = [m.end() for m in _LINE_END.finditer(text or "")]
-    return [text[a:b] for a, b in zip([0, *ends], [*ends, len(text)]) if a < b] if text else []
 
+def line_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of lines without the white space around them, and which lines hold anything else."""
+    inked = np.append(np.flatnonzero(~_SPACE[data]), len(data) - 1)
+    first, last = np.searchsorted(inked[:-1], starts), np.searchsorted(inked[:-1], stops)
+    worded = last > first
+    return slice_hashes(BYTE_VALUES[data], np.where(worded, inked[first], 0),
+                        np.where(worded, inked[last - 1] + 1, 0)), worded
 
-def line_hashes(lines: list[str]) -> np.ndarray:
-    data = b"".join(hashlib.blake2b(x.strip().encode("utf-8", "surrogatepass"), digest_size=8).digest() for x in lines)
-    return np.frombuffer(data, np.uint64)
 
+def borders(hashes: np.ndarray, opens: np.ndarray, window: int, divisor: int, seed: int) -> np.ndarray:
+    """Numbers of the lines that start a chunk; `opens` marks the first line of each text.
 
-def cuts(hashes: np.ndarray, window: int, divisor: int, seed: int) -> np.ndarray:
-    """Chunk borders of a text, as line numbers from 0 to the number of lines.
-
-    A rolling hash covers each run of `window` lines; a border stands before the
-    run if the hash is divisible by `divisor`. Borders depend on nearby lines
-    only, so text inserted further up does not move them. A chunk has two lines
-    at least: of neighbouring borders the first counts.
+    A rolling hash covers each run of `window` lines of a text; a border stands
+    before the run if the hash is divisible by `divisor`. Borders depend on nearby
+    lines only, so text inserted further up does not move them. A chunk has two
+    lines at least, if its text has: of neighbouring borders every other one counts.
     """
     n = len(hashes)
+    text = np.cumsum(opens)
     rolling = np.zeros(n, np.uint64)
     for k in range(min(window, n)):
-        rolling[: n - k] = rolling[: n - k] * np.uint64(0x100000001B3) + mix(hashes[k:] + np.uint64(seed))
-    borders = [0]
-    for at in np.flatnonzero(mix(rolling) % np.uint64(divisor) == 0):
-        if at - borders[-1] >= 2:
-            borders.append(int(at))
-    if n - borders[-1] < 2 and len(borders) > 1:
-        borders.pop()
-    return np.array([*borders, n])
+        same = text[k:] == text[: n - k]
+        rolling[: n - k] = rolling[: n - k] * np.uint64(0x100000001B3) + mix(hashes[k:] + np.uint64(seed)) * same
+    chosen = (mix(rolling) % np.uint64(divisor) == 0) | opens
+    at = np.arange(n)
+    run = np.maximum.accumulate(np.where(chosen & (opens | ~np.append(False, chosen[:-1])), at, 0))
+    closes = np.append(opens[1:], True)
+    return np.flatnonzero(chosen & ((at - run) % 2 == 0) & (opens | ~closes))
 
 
 def _chunks(window: int, divisor: int, chunkings: int):
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            out = {"doc_id": [], "key": [], "start": [], "stop": [], "chunk": []}
-            for doc_id, key, text in zip(frame["doc_id"], frame["key"], frame["text"]):
-                lines = split_lines(text)
-                if len(lines) < 2:
+    def of_texts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+        """Text number, start and stop in bytes, and hash of each chunk of some texts."""
+        data = np.frombuffer(b"".join(x + b"\n" for x in texts), np.uint8)
+        sizes = np.array([len(x) for x in texts])
+        begins = np.cumsum(sizes + 1) - sizes - 1
+        stops = line_ends(data)
+        starts = np.append(0, stops[:-1])
+        hashes, worded = line_hashes(data, starts, stops)
+        opens = np.isin(starts, begins)
+        found = []
+        for seed in range(chunkings):
+            first = borders(hashes, opens, window, divisor, seed)
+            found.append(np.stack([first, np.append(first[1:], len(starts))]))
+        first, after = np.unique(np.concatenate(found, axis=1), axis=1)
+        words = np.append(0, np.cumsum(worded))
+        some = words[after] - words[first] >= 2
+        first, after = first[some], after[some]
+        text = np.cumsum(opens)[first] - 1
+        return (text, starts[first] - begins[text], np.minimum(stops[after - 1] - begins[text], sizes[text]),
+                slice_hashes(mix(hashes), first, after).view(np.int64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x or b"" for x in batch["text"].to_pylist()]
+            parts = np.cumsum([len(x) for x in texts]) // _BATCH_BYTES
+            for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
+                if not len(part):
                     continue
-                hashes = line_hashes(lines)
-                worded = np.concatenate([[0], np.cumsum([bool(x.strip()) for x in lines])])
-                found = set()
-                for seed in range(chunkings):
-                    borders = cuts(hashes, window, divisor, seed)
-                    found.update(zip(borders[:-1].tolist(), borders[1:].tolist()))
-                start, stop = np.array(sorted(found)).T
-                some = worded[stop] - worded[start] >= 2
-                start, stop = start[some], stop[some]
-                out["doc_id"] += [doc_id] * len(start)
-                out["key"] += [key] * len(start)
-                out["start"] += start.tolist()
-                out["stop"] += stop.tolist()
-                out["chunk"] += slice_hashes(mix(hashes), start, stop).view(np.int64).tolist()
-            yield pd.DataFrame(out).astype({"doc_id": "Int64"})
+                text, start, stop, chunk = of_texts([texts[i] for i in part])
+                rows = pa.array(part[text])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].take(rows), batch["key"].take(rows), pa.array(start, pa.int32()),
+                     pa.array(stop, pa.int32()), pa.array(chunk)], ["doc_id", "key", "start", "stop", "chunk"])
     return run
 
 
-def _cut_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The text of each listed chunk, without the white space around its lines."""
-    for frame in frames:
-        rows = []
-        for text, spans in zip(frame["text"], frame["spans"]):
-            lines = [x.strip() for x in split_lines(text)]
-            rows += [(x["chunk"], "\n".join(lines[x["start"]:x["stop"]])) for x in spans]
-        yield pd.DataFrame(rows, columns=["chunk", "text"])
-
-
 def _without(min_words: int):
     def run(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
         for text, gone in zip(texts, spans):
-            if gone is None or text is None:
-                kept.append(text)
-                removed.append(0)
-                continue
-            lines = split_lines(text)
-            repeats = np.zeros(len(lines) + 2, np.int8)
-            for x in gone:
-                repeats[x["start"] + 1:x["stop"] + 1] = 1
-            edges = np.diff(repeats)
-            count = 0
-            for start, stop in zip(np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)):
-                if sum(len(x.split()) for x in lines[start:stop]) >= min_words:
-                    lines[start:stop] = [""] * (stop - start)
-                    count += int(stop - start)
-            kept.append("".join(lines))
-            removed.append(count)
-        return pd.DataFrame({"text": kept, "removed_lines": removed})
+            words = 0
+            if gone is not None and text is not None:
+                raw = text.encode("utf-8", "surrogatepass")
+                starts, stops = gone >> 32, np.maximum.accumulate(gone & 0xFFFFFFFF)
+                new = np.append(True, starts[1:] > stops[:-1])
+                rest, at = [], 0
+                for start, stop in zip(starts[new].tolist(), stops[np.append(new[1:], True)].tolist()):
+                    n = len(raw[start:stop].split())
+                    if n >= min_words:
+                        rest.append(raw[at:start])
+                        at = stop
+                        words += n
+                text = b"".join([*rest, raw[at:]]).decode("utf-8", "surrogatepass")
+            kept.append(text)
+            removed.append(words)
+        return pd.DataFrame({"text": kept, "removed_words": removed})
     return run
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2, chunkings: int = 4,
                               min_words: int = 25) -> DataFrame:
-    """The documents with repeated multi-line passages removed from `text`, and `removed_lines` (long).
+    """The documents with repeated multi-line passages removed from `text`, and `removed_words` (long).
 
     Lines end at newlines and at the ends of sentences, so a passage pasted into
     a longer line is found too; white space around a line does not count. A
     rolling hash over line hashes cuts each text into chunks of two or more lines
-    (see `cuts`). Where a chunk occurs several times in the corpus, its first
+    (see `borders`). Where a chunk occurs several times in the corpus, its first
     occurrence by doc_id stays and the others go, after their bytes have been
-    compared: should different texts share a hash, all of them stay. The cutting is repeated with `chunkings` independent hash
-    functions, since one alone misses short passages whose borders fall badly.
+    compared: should different texts share a hash, all of them stay. The cutting
+    is repeated with `chunkings` independent hash functions, since one alone
+    misses short passages whose borders fall badly.
     Adjoining chunks make one passage; it goes if it has `min_words` words or more,
     which spares licence notes and other short lines that many documents share.
 
@@ -129,10 +138,10 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     two lines that hold more than white space. Repeated rows (same doc_id and
     text) count as one document. All columns are returned.
     """
-    keyed = docs.select("doc_id", text_key().alias("key"), "text")
+    keyed = docs.select("doc_id", text_key().alias("key"), F.col("text").cast("binary").alias("text"))
     chunks = materialize(
-        keyed.mapInPandas(_chunks(window, divisor, chunkings),
-                          "doc_id long, key long, start int, stop int, chunk long"), "line-chunks")
+        keyed.mapInArrow(_chunks(window, divisor, chunkings),
+                         "doc_id long, key long, start int, stop int, chunk long"), "line-chunks")
     # Only the hashes are shuffled here; places follow for the repeated ones.
     repeated = small_side(materialize(chunks.groupBy("chunk").count().where("count > 1").select("chunk"),
                                       "repeated-chunks"))
@@ -141,29 +150,35 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     first = small_side(materialize(
         found.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"),
         "first-chunks"))
-    occurrences = materialize(found.join(first, "chunk").withColumn("later", place != F.col("first")),
-                              "repeated-chunks")
+    row = F.struct("doc_id", text_key().alias("key"))
 
-    def by_row(found: DataFrame, purpose: str) -> DataFrame:
-        return small_side(materialize(
-            found.groupBy(F.struct("doc_id", "key").alias("_row"))
-            .agg(F.collect_list(F.struct("start", "stop", "chunk")).alias("spans")), purpose), 1_000_000)
-
-    rows = F.struct("doc_id", text_key().alias("key"))
+    # The bytes of each chunk; one group per distinct text, so a chunk hash with two groups is a collision.
+    spans = (found.join(first.select("chunk"), "chunk").groupBy(F.struct("doc_id", "key").alias("_row"))
+             .agg(F.collect_list(F.struct("start", "stop", "chunk")).alias("spans")))
+    raw = F.col("text").cast("binary")
     texts = (
-        docs.select(rows.alias("_row"), "text").alias("d")
-        .join(by_row(occurrences, "chunk-spans").alias("s"), F.col("d._row").eqNullSafe(F.col("s._row")))
-        .select("text", "spans").mapInPandas(_cut_out, "chunk long, text string")
+        docs.select(row.alias("_row"), "text").distinct().join(spans, "_row")
+        .select(F.explode(F.transform("spans", lambda x: F.struct(
+            x["chunk"].alias("chunk"),
+            F.substring(raw, x["start"] + 1, x["stop"] - x["start"]).cast("string").alias("text")))).alias("x"))
+        .select("x.chunk", F.trim(F.regexp_replace("x.text", r"\s+", " ")).alias("text"))
     )
-    # One group per distinct text: a chunk hash with two groups is a collision.
     clashing = materialize(texts.groupBy("chunk", "text").count().groupBy("chunk").count().where("count > 1"),
                            "clashing-chunks")
-    gone = by_row(occurrences.where("later").join(small_side(clashing), "chunk", "left_anti"), "removed-spans")
-    without = F.pandas_udf(_without(min_words), "text string, removed_lines long")
+
+    later = found.join(first, "chunk").where(place != F.col("first")).join(small_side(clashing), "chunk", "left_anti")
+    gone = materialize(
+        later.groupBy(F.struct("doc_id", "key").alias("_row"))
+        .agg(F.sort_array(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop"))).alias("spans")),
+        "removed-spans")
+    # Eight bytes a span: at most 128 MB are broadcast.
+    if (gone.agg(F.sum(F.size("spans") + 8)).first()[0] or 0) <= 1 << 24:
+        gone = F.broadcast(gone)
+    without = F.pandas_udf(_without(min_words), "text string, removed_words long")
     return (
-        docs.withColumn("_row", rows).alias("d")
+        docs.withColumn("_row", row).alias("d")
         .join(gone.alias("g"), F.col("d._row").eqNullSafe(F.col("g._row")), "left")
         .withColumn("_new", without("d.text", "g.spans"))
-        .select(*(F.col("_new.text" if c == "text" else f"d.`{c}`").alias(c) for c in docs.columns if c != "removed_lines"),
-                "_new.removed_lines")
+        .select(*(F.col("_new.text" if c == "text" else f"d.`{c}`").alias(c) for c in docs.columns if c != "removed_words"),
+                "_new.removed_words")
     )

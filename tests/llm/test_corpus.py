@@ -125,7 +125,7 @@ def test_line_dedup_keeps_first_occurrence(spark, odd):
             for i in range(20)] + [(50, None), (51, "a\nb")]
     docs += [(60, docs[3][1])]
     out = without_repeated_passages(table(spark, docs))
-    assert out.columns == [*DOCS.replace(" long", "").replace(" string", "").split(", "), "removed_lines"]
+    assert out.columns == [*DOCS.replace(" long", "").replace(" string", "").split(", "), "removed_words"]
     got = {r.doc_id: r for r in out.collect()}
     texts = dict(docs)
     first = min(i for i in range(20) if i % 2)
@@ -135,7 +135,7 @@ def test_line_dedup_keeps_first_occurrence(spark, odd):
         if i % 2 == 0:
             assert got[i].text == texts[i]
         elif i != first:
-            assert got[i].removed_lines >= 8
+            assert got[i].removed_words >= 96
             own = set(texts[i].split("\n")) - set(passage.split("\n"))
             assert own <= set(got[i].text.split("\n"))
     assert without_repeated_passages(odd).count() == len(ODD)
@@ -157,11 +157,11 @@ def test_line_dedup_finds_passages_inside_longer_lines(spark):
     got = {r.doc_id: r for r in without_repeated_passages(table(spark, [(i, t) for i, (_, t) in enumerate(texts)])).collect()}
     for i, (own, text) in enumerate(texts):
         if i % 3 or i == 0:
-            assert got[i].text == text and got[i].removed_lines == 0
+            assert got[i].text == text and got[i].removed_words == 0
         else:
-            assert got[i].removed_lines >= 6
+            assert got[i].removed_words >= 54
             assert all(x in got[i].text for x in own) and got[i].text.endswith(notice)
-            assert sum(x in got[i].text for x in passage) == 8 - got[i].removed_lines
+            assert sum(x in got[i].text for x in passage) <= 2
 
 
 def test_permutation_is_one_to_one():
