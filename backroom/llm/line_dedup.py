@@ -145,19 +145,18 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     # Only the hashes are shuffled here; places follow for the repeated ones.
     repeated = small_side(materialize(chunks.groupBy("chunk").count().where("count > 1").select("chunk"),
                                       "repeated-chunks"))
-    found = materialize(chunks.join(repeated, "chunk").distinct(), "repeated-chunks")
+    found = chunks.join(repeated, "chunk")
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
-    first = small_side(materialize(
-        found.groupBy("chunk").agg(F.count("*").alias("n"), F.min(place).alias("first")).where("n > 1"),
-        "first-chunks"))
+    first = small_side(materialize(found.groupBy("chunk").agg(F.min(place).alias("first")), "first-chunks"))
     row = F.struct("doc_id", text_key().alias("key"))
 
     # The bytes of each chunk; one group per distinct text, so a chunk hash with two groups is a collision.
-    spans = (found.join(first.select("chunk"), "chunk").groupBy(F.struct("doc_id", "key").alias("_row"))
-             .agg(F.collect_list(F.struct("start", "stop", "chunk")).alias("spans")))
+    # Sets, since a repeated row brings its chunks again.
+    spans = (found.groupBy(F.struct("doc_id", "key").alias("_row"))
+             .agg(F.collect_set(F.struct("start", "stop", "chunk")).alias("spans")))
     raw = F.col("text").cast("binary")
     texts = (
-        docs.select(row.alias("_row"), "text").distinct().join(spans, "_row")
+        docs.select(row.alias("_row"), "text").join(spans, "_row")
         .select(F.explode(F.transform("spans", lambda x: F.struct(
             x["chunk"].alias("chunk"),
             F.substring(raw, x["start"] + 1, x["stop"] - x["start"]).cast("string").alias("text")))).alias("x"))
@@ -169,7 +168,7 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     later = found.join(first, "chunk").where(place != F.col("first")).join(small_side(clashing), "chunk", "left_anti")
     gone = materialize(
         later.groupBy(F.struct("doc_id", "key").alias("_row"))
-        .agg(F.sort_array(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop"))).alias("spans")),
+        .agg(F.sort_array(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop"))).alias("spans")),
         "removed-spans")
     # Eight bytes a span: at most 128 MB are broadcast.
     if (gone.agg(F.sum(F.size("spans") + 8)).first()[0] or 0) <= 1 << 24:
