@@ -41,7 +41,9 @@ def borders(hashes: np.ndarray, opens: np.ndarray, window: int, divisor: int, se
     """Numbers of the lines that start a chunk; `opens` marks the first line of each text.
 
     A rolling hash covers each run of `window` lines of a text; a border stands
-    before the run if the hash is divisible by `divisor`. Borders depend on nearby
+    before the run if the hash leaves the remainder `seed % divisor`. Neighbouring
+    seeds share a hash but not the remainder, so where one has few borders the
+    other has many. Borders depend on nearby
     lines only, so text inserted further up does not move them. A chunk has two
     lines at least, if its text has: of neighbouring borders every other one counts.
     """
@@ -50,8 +52,8 @@ def borders(hashes: np.ndarray, opens: np.ndarray, window: int, divisor: int, se
     rolling = np.zeros(n, np.uint64)
     for k in range(min(window, n)):
         same = text[k:] == text[: n - k]
-        rolling[: n - k] = rolling[: n - k] * np.uint64(0x100000001B3) + mix(hashes[k:] + np.uint64(seed)) * same
-    chosen = (mix(rolling) % np.uint64(divisor) == 0) | opens
+        rolling[: n - k] = rolling[: n - k] * np.uint64(0x100000001B3) + mix(hashes[k:] + np.uint64(seed // divisor)) * same
+    chosen = (mix(rolling) % np.uint64(divisor) == seed % divisor) | opens
     at = np.arange(n)
     run = np.maximum.accumulate(np.where(chosen & (opens | ~np.append(False, chosen[:-1])), at, 0))
     closes = np.append(opens[1:], True)
@@ -128,8 +130,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2
     (see `borders`). Where a chunk occurs several times in the corpus, its first
     occurrence by doc_id stays and the others go, after their bytes have been
     compared: should different texts share a hash, all of them stay. The cutting
-    is repeated with `chunkings` independent hash functions, since one alone
-    misses short passages whose borders fall badly.
+    is repeated for `chunkings` seeds, since one alone misses short passages whose
+    borders fall badly.
     Adjoining chunks make one passage; it goes if it has `min_words` words or more,
     which spares licence notes and other short lines that many documents share.
 
