@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows per bucket the numbering aims at, and the bucket count limits. The
 # offset table holds one row per bucket, so it never exceeds MAX_BUCKETS rows
-# (16 MB at most) and is safe to broadcast.
+# and is safe to broadcast.
 ROWS_PER_BUCKET = 500_000
 MIN_BUCKETS = 16
-MAX_BUCKETS = 1 << 20
+MAX_BUCKETS = 4096
 
 
 def max_id(df: DataFrame, column: str = "id") -> int:
@@ -33,19 +34,19 @@ def running_count(df: DataFrame, order_cols: list[str], weight_col: str, out_col
     """Add `out_col` = sum of `weight_col` over rows up to and including this
     one in `order_cols` order (a unique order), computed by buckets.
 
-    The first order column must be integral; it defines the buckets. Each bucket
-    spans an equal range of that column; a small table of bucket sums gives each
-    bucket its offset, and rows are summed inside their bucket only.
+    The first order column must be integral and not NULL; its approximate quantiles bound the
+    buckets, so they hold about equally many rows however the values are spread.
+    A small table of bucket sums gives each bucket its offset, and rows are
+    summed inside their bucket only.
     """
     first = order_cols[0]
-    stats = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if stats["n"] == 0:
+    rows = df.count()
+    if rows == 0:
         return df.withColumn(out_col, F.lit(None).cast("long"))
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-
-    bucketed = df.withColumn("_bucket", F.floor((F.col(first) - F.lit(lo)) / F.lit(width)).cast("long"))
+    buckets = min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(rows / ROWS_PER_BUCKET)))
+    bounds = set(df.approxQuantile(first, [i / buckets for i in range(1, buckets)], 0.2 / buckets))
+    split = Bucketizer(splits=[-math.inf, *sorted(bounds), math.inf], inputCol="_at", outputCol="_bucket")
+    bucketed = split.transform(df.withColumn("_at", F.col(first).cast("double"))).drop("_at")
     sizes = bucketed.groupBy("_bucket").agg(F.sum(weight_col).cast("long").alias("_size"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = sizes.select("_bucket", (F.sum("_size").over(running) - F.col("_size")).alias("_offset"))

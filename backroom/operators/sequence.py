@@ -11,23 +11,24 @@ identical to the single window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from backroom.functions.times import epoch_micros
 
 
 def number_within(df: DataFrame, key: str, order_cols: list[str], carry: list[str],
-                  chunk_seconds: int = 3600) -> DataFrame:
+                  chunk_seconds: int = 3600, chunk: Column | None = None) -> DataFrame:
     """Add `n` (1-based position within `key` by `order_cols`) and `prev_<c>`
     (the value of `c` on the previous row, NULL for the first) for `c` in `carry`.
 
-    The first order column is a non-NULL timestamp; `order_cols` must give a
-    unique order within a key.
+    The first order column is a non-NULL timestamp, unless `chunk` gives a number
+    that rises with it; `order_cols` must give a unique order within a key.
     """
-    ts = order_cols[0]
-    micros = epoch_micros(F.col(ts).cast("timestamp_ntz"))
-    chunked = df.withColumn("_chunk", F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("long"))
+    if chunk is None:
+        micros = epoch_micros(F.col(order_cols[0]).cast("timestamp_ntz"))
+        chunk = F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("long")
+    chunked = df.withColumn("_chunk", chunk)
     pos = F.struct(*[F.col(c) for c in order_cols])
     per_chunk = chunked.groupBy(key, "_chunk").agg(
         F.count(F.lit(1)).alias("_size"),

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from backroom.functions.text import norm
 from backroom.operators.current import latest_version
+from backroom.operators.sequence import number_within
 from backroom.plans.common import (
-    current_orders, current_products, line_totals, sale_amounts, sale_lines, sales,
+    current_orders, current_products, line_totals, lines, sale_amounts, sale_lines, sales,
 )
 from backroom.session import materialize
 from backroom.sources.sinks import write_snapshot
@@ -176,17 +177,16 @@ def unsold_products(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3, block: int = 1000) -> DataFrame:
-    """Pairs of products found together in at least `min_sales` sales.
+def shared_sales(items: DataFrame, min_sales: int = 3, block: int = 1000) -> DataFrame:
+    """Product pairs (product_a < product_b) found together in at least `min_sales` sales.
 
+    `items` is a stored table of distinct (order_id, product_id).
     A pair cannot be in more sales than either product, so products sold in
     fewer than `min_sales` sales are dropped first (the a-priori rule). The
     products of a sale meet in a self-join. A sale of more than `block` products
     is cut into blocks, each of which meets the whole sale in a task of its own.
     Pair counts are combined map-side before their shuffle.
     """
-    t = Tables(spark, root)
-    items = materialize(sale_lines(t, []).select("order_id", "product_id").distinct(), "copurchase_items")
     frequent = (items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") >= min_sales).select("product_id"))
     kept = items.join(frequent, "product_id", "left_semi")
@@ -201,6 +201,85 @@ def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3, block:
             .where(F.col("sales") >= min_sales))
 
 
+def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3) -> DataFrame:
+    """Pairs of products found together in at least `min_sales` sales."""
+    t = Tables(spark, root)
+    return shared_sales(materialize(sale_lines(t, []).select("order_id", "product_id").distinct(),
+                                    "copurchase_items"), min_sales)
+
+
+def related_products(items: DataFrame, offered: DataFrame, k: int = 20, min_sales: int = 3) -> DataFrame:
+    """For each sold product, the `k` products of `offered` most similar to it.
+
+    Similarity is the share of the sales holding either product that hold both.
+    Returns bought_id, product_id and similarity.
+    """
+    pairs = materialize(shared_sales(items, min_sales), "shared-sales")
+    both = pairs.select(F.col("product_a").alias("bought_id"), F.col("product_b").alias("product_id"), "sales").unionByName(
+        pairs.select(F.col("product_b").alias("bought_id"), F.col("product_a").alias("product_id"), "sales"))
+    sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("bought_id").orderBy(F.desc("similarity"), "product_id")
+    return (
+        both.join(offered.select("product_id"), "product_id", "left_semi")
+        .join(sold, "product_id")
+        .join(sold.select(F.col("product_id").alias("bought_id"), F.col("n").alias("n_bought")), "bought_id")
+        .select("bought_id", "product_id",
+                (F.col("sales") / (F.col("n") + F.col("n_bought") - F.col("sales"))).alias("similarity"))
+        .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
+    )
+
+
+def member_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Up to `k` products for each buying member that sell together with what it bought.
+
+    Only listed products the member has not bought are recommended. A product's
+    score is its greatest similarity to one of the member's products, which
+    because_product_id names.
+    """
+    t = Tables(spark, root)
+    bought = materialize(sale_lines(t, ["member_id"]).select("order_id", "member_id", "product_id").distinct(),
+                         "bought-products")
+    listed = current_products(t, ["status", "is_deleted"]).where(
+        ~F.col("is_deleted") & (norm("status") == "enabled")).select(F.col("id").alias("product_id"))
+    related = related_products(bought.select("order_id", "product_id"), listed)
+    owned = bought.select("member_id", "product_id").distinct()
+    best = F.min(F.struct((-F.col("similarity")).alias("s"), F.col("bought_id").alias("because")))
+    order = Window.partitionBy("member_id").orderBy(F.desc("score"), "product_id")
+    return (
+        owned.withColumnRenamed("product_id", "bought_id").join(related, "bought_id")
+        .groupBy("member_id", "product_id").agg(best.alias("_best"))
+        .join(owned, ["member_id", "product_id"], "left_anti")
+        .select("member_id", "product_id", (-F.col("_best.s")).alias("score"),
+                F.col("_best.because").alias("because_product_id"))
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select("member_id", "rank", "product_id", "score", "because_product_id")
+    )
+
+
+def member_order_history(spark: SparkSession, root: str, member_id: int | None = None) -> DataFrame:
+    """A member's live orders, newest first, each with its distinct lines; all members by default.
+
+    Orders are numbered by month of each member, so a member with very many
+    orders is spread over tasks; the lines join after the numbering.
+    """
+    t = Tables(spark, root)
+    o = current_orders(t, ["member_id", "created_at", "total", "pay_status", "ship_status", "is_deleted"]).where(
+        ~F.col("is_deleted"))
+    if member_id is not None:
+        o = o.where(F.col("member_id") == member_id)
+    o = o.withColumnRenamed("id", "order_id")
+    numbered = number_within(o, "member_id", ["created_at", "order_id"], [], chunk_seconds=30 * 86400)
+    totals = o.groupBy("member_id").agg(F.count(F.lit(1)).cast("int").alias("_orders"))
+    line = F.struct("product_id", "name", "qty", "price")
+    items = lines(t).groupBy("order_id").agg(F.sort_array(F.collect_list(line)).alias("items"))
+    return (
+        numbered.join(totals, "member_id").join(items, "order_id", "left")
+        .select("member_id", (F.col("_orders") - F.col("n") + 1).alias("n"), "order_id", "created_at", "total",
+                norm("pay_status").alias("pay_status"), norm("ship_status").alias("ship_status"),
+                F.coalesce("items", F.array().cast(items.schema["items"].dataType)).alias("items"))
+    )
+
+
 def repeat_purchase_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Days between consecutive sales of each member with two sales or more, and their median.
 
@@ -485,3 +564,50 @@ gap AS (
 SELECT member_id, count(*) AS sales, list(days ORDER BY n) FILTER (WHERE days IS NOT NULL) AS intervals,
        median(days) AS median_days
 FROM gap GROUP BY member_id HAVING count(*) > 1"""
+
+MEMBER_ORDER_HISTORY_SQL = f"""
+WITH {_CURRENT_ORDER},
+items AS (
+    SELECT order_id, list({{'product_id': product_id, 'name': name, 'qty': qty, 'price': price}}
+                          ORDER BY product_id NULLS FIRST, name NULLS FIRST, qty NULLS FIRST, price NULLS FIRST) AS items
+    FROM (SELECT DISTINCT * FROM shop_order_item) GROUP BY order_id
+)
+SELECT member_id, CAST(row_number() OVER (PARTITION BY member_id ORDER BY created_at DESC, o.id DESC) AS INTEGER) AS n,
+       o.id AS order_id, created_at, total, {_NORM.format("pay_status")} AS pay_status,
+       {_NORM.format("ship_status")} AS ship_status, coalesce(items, []) AS items
+FROM current_order o LEFT JOIN items ON items.order_id = o.id
+WHERE NOT is_deleted
+"""
+
+MEMBER_RECOMMENDATIONS_SQL = f"""
+WITH {_SALES},
+bought AS (
+    SELECT DISTINCT i.order_id, s.member_id, i.product_id FROM shop_order_item i JOIN sale s ON s.id = i.order_id
+),
+sold AS (SELECT product_id, count(DISTINCT order_id) AS n FROM bought GROUP BY product_id),
+pairs AS (
+    SELECT a.product_id AS bought_id, b.product_id, count(*) AS sales
+    FROM bought a JOIN bought b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+    GROUP BY 1, 2 HAVING count(*) >= 3
+),
+listed AS (
+    SELECT id FROM (SELECT * FROM shop_product QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1)
+    WHERE NOT is_deleted AND {_NORM.format("status")} = 'enabled'
+),
+related AS (
+    SELECT bought_id, p.product_id, sales / (a.n + b.n - sales) AS similarity
+    FROM pairs p JOIN sold a ON a.product_id = bought_id JOIN sold b ON b.product_id = p.product_id
+    WHERE p.product_id IN (SELECT id FROM listed)
+    QUALIFY row_number() OVER (PARTITION BY bought_id ORDER BY similarity DESC, p.product_id) <= 20
+),
+owned AS (SELECT DISTINCT member_id, product_id FROM bought),
+best AS (
+    SELECT o.member_id, r.product_id, r.similarity AS score, r.bought_id AS because_product_id
+    FROM owned o JOIN related r ON r.bought_id = o.product_id
+    WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.member_id = o.member_id AND x.product_id = r.product_id)
+    QUALIFY row_number() OVER (PARTITION BY o.member_id, r.product_id ORDER BY similarity DESC, bought_id) = 1
+)
+SELECT member_id, CAST(row_number() OVER (PARTITION BY member_id ORDER BY score DESC, product_id) AS INTEGER) AS rank,
+       product_id, score, because_product_id
+FROM best QUALIFY rank <= 10
+"""

@@ -1,4 +1,4 @@
-"""Declared schema and constraints of the shop's twelve raw tables.
+"""Declared schema and constraints of the shop's raw tables.
 
 Each `TableSpec` carries the Spark `StructType` a table is read with plus the
 relational rules the original store enforced (NOT NULL, text lengths, primary,
@@ -194,11 +194,49 @@ WEB_FORM = TableSpec(
     store_table=False,
 )
 
+CART = TableSpec(
+    "shop_cart",
+    (("member_id", LONG), ("product_id", LONG), ("qty", LONG), ("updated_at", TS)),
+    primary_key=("member_id", "product_id"),
+    foreign_keys=(ForeignKey("member_id", "shop_member"), ForeignKey("product_id", "shop_product")),
+    store_table=False,
+)
+
+INQUIRY = TableSpec(
+    "shop_inquiry",
+    (
+        ("id", LONG), ("member_id", LONG), ("member_read", BOOL), ("admin_read", BOOL),
+        ("status", STR), ("created_at", TS), ("updated_at", TS),
+    ),
+    lengths={"status": 30},
+    foreign_keys=(ForeignKey("member_id", "shop_member"),),
+    store_table=False,
+)
+
+UPLOAD = TableSpec(
+    "shop_upload",
+    (("id", LONG), ("name", STR), ("content", T.BinaryType()), ("saved_at", TS)),
+    store_table=False,
+)
+
+EDIT = TableSpec(
+    "shop_edit",
+    (
+        ("seq", LONG), ("posted_at", TS), ("admin_id", LONG), ("product_id", LONG), ("order_id", LONG),
+        ("member_id", LONG), ("field", STR), ("value", STR),
+    ),
+    primary_key=("seq",),
+    store_table=False,
+)
+
 ALL_TABLES: tuple[TableSpec, ...] = (
     ROLE, PERMISSION, ROLE_PERMISSION, ADMIN, CATEGORY, MEMBER, PRODUCT, IMAGE,
     ORDER, ORDER_ITEM, MESSAGE, WEB_FORM,
 )
-SPECS: dict[str, TableSpec] = {s.name: s for s in ALL_TABLES}
+# Carts, inquiries, the upload folder and the edit log: read by single jobs,
+# not covered by the table scan and the quality rules.
+WORK_TABLES: tuple[TableSpec, ...] = (CART, INQUIRY, UPLOAD, EDIT)
+SPECS: dict[str, TableSpec] = {s.name: s for s in ALL_TABLES + WORK_TABLES}
 STORE_TABLES: tuple[TableSpec, ...] = tuple(s for s in ALL_TABLES if s.store_table)
 
 # Allowed values of the status and type columns, compared exactly.

@@ -5,10 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from backroom.sources.tables import Tables, table_path
-
-_UPLOAD = "name string, content binary, saved_at timestamp_ntz"
-
+from backroom.sources.tables import Tables
 
 def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under `folder` (searched recursively), whatever its name.
@@ -39,5 +36,45 @@ def stored_images(uploads: DataFrame, images: DataFrame) -> DataFrame:
 
 def image_file_ingest(spark: SparkSession, root: str) -> DataFrame:
     """All files of the upload table, matched to the image table."""
-    uploads = spark.read.schema(_UPLOAD).parquet(table_path(root, "shop_upload"))
-    return stored_images(uploads, Tables(spark, root).shop_image)
+    t = Tables(spark, root)
+    return stored_images(t.shop_upload.drop("id"), t.shop_image)
+
+
+def upload_issues(uploads: DataFrame, images: DataFrame) -> DataFrame:
+    """Files that no image row names, and image rows whose file is missing or empty.
+
+    A name saved more than once counts with its last save. Only names and sizes
+    are shuffled, never the bytes.
+    """
+    size = F.octet_length("content").cast("long")
+    files = uploads.groupBy("name").agg(
+        F.max_by(F.struct(size.alias("bytes")), F.struct("saved_at", "id")).alias("_file"))
+    refs = (images.where(F.col("url").isNotNull()).groupBy(F.col("url").alias("name"))
+            .agg(F.sort_array(F.collect_set("id")).alias("image_ids")))
+    issue = (F.when(F.col("image_ids").isNull(), "orphan_file").when(F.col("_file").isNull(), "missing_file")
+             .when(F.col("_file.bytes") == 0, "empty_file"))
+    return (
+        files.join(refs, "name", "full").withColumn("issue", issue).where(F.col("issue").isNotNull())
+        .select("name", "issue", F.col("_file.bytes").alias("bytes"),
+                F.coalesce("image_ids", F.array().cast("array<bigint>")).alias("image_ids"))
+    )
+
+
+def upload_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The upload folder against the image table: orphan, missing and empty files."""
+    t = Tables(spark, root)
+    return upload_issues(t.shop_upload, t.shop_image)
+
+
+UPLOAD_RECONCILIATION_SQL = """
+WITH f AS (
+    SELECT name, octet_length(content) AS bytes FROM shop_upload
+    QUALIFY row_number() OVER (PARTITION BY name ORDER BY saved_at DESC, id DESC) = 1
+),
+r AS (SELECT url AS name, list(DISTINCT id ORDER BY id) AS image_ids FROM shop_image WHERE url IS NOT NULL GROUP BY url)
+SELECT coalesce(f.name, r.name) AS name,
+       CASE WHEN r.name IS NULL THEN 'orphan_file' WHEN f.name IS NULL THEN 'missing_file' ELSE 'empty_file' END AS issue,
+       bytes, coalesce(image_ids, []) AS image_ids
+FROM f FULL JOIN r ON f.name = r.name
+WHERE r.name IS NULL OR f.name IS NULL OR bytes = 0
+"""

@@ -25,20 +25,29 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A fresh version name; later ones sort after earlier ones."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{now}-{uuid.uuid4().hex[:12]}"
 
 
-def write_snapshot(df: DataFrame, root: str, name: str) -> str:
-    """Write `df` as the new snapshot of table `name` under `root`; return its version."""
-    spark = df.sparkSession
-    version = _new_version()
-    base = f"{root.rstrip('/')}/{name}"
-    df.write.mode("errorifexists").parquet(f"{base}/versions/{version}")
+def version_path(root: str, name: str, version: str) -> str:
+    """Folder of one version of snapshot `name`."""
+    return f"{root.rstrip('/')}/{name}/versions/{version}"
+
+
+def commit_version(spark: SparkSession, root: str, name: str, version: str) -> None:
+    """Make a completely written version the current one."""
     commit = spark.createDataFrame(
         [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{base}/_commits")
+    commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{name}/_commits")
+
+
+def write_snapshot(df: DataFrame, root: str, name: str) -> str:
+    """Write `df` as the new snapshot of table `name` under `root`; return its version."""
+    version = new_version()
+    df.write.mode("errorifexists").parquet(version_path(root, name, version))
+    commit_version(df.sparkSession, root, name, version)
     return version
 
 
@@ -76,7 +85,7 @@ def read_snapshot(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     if version is None:
         raise FileNotFoundError(f"no committed snapshot of {name} under {root}")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root.rstrip('/')}/{name}/versions/{version}")
+    return reader.parquet(version_path(root, name, version))
 
 
 def append_rows(df: DataFrame, path: str) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from backroom.schemas import SPECS, TableSpec
+from backroom.schemas import ALL_TABLES, SPECS, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -80,7 +80,7 @@ def table_scan(spark: SparkSession, root: str, names: list[str] | None = None) -
     groups are counted and their sizes summed. Grouping equality treats NULL as
     equal to NULL and compares arrays element by element.
     """
-    names = names or [n for n in SPECS]
+    names = names or [s.name for s in ALL_TABLES]
     parts = []
     for name in names:
         df = read_table(spark, root, name, strict=True)
@@ -97,9 +97,9 @@ def table_scan(spark: SparkSession, root: str, names: list[str] | None = None) -
 
 
 TABLE_SCAN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{n}' AS table_name, (SELECT count(*) FROM {n}) AS rows, "
-    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {n})) AS distinct_rows"
-    for n in SPECS
+    f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {s.name}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {s.name})) AS distinct_rows"
+    for s in ALL_TABLES
 )
 
 

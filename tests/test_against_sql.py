@@ -2,8 +2,8 @@
 
 import pytest
 
-from backroom.plans import accounts, catalog, loads, quality, sales, support
-from backroom.sources import tables
+from backroom.plans import accounts, catalog, edits, imports, loads, quality, sales, support
+from backroom.sources import files, tables
 from backroom.streaming import forms, orders
 from compare import assert_same, duck
 from shop_data import data_dir
@@ -16,7 +16,8 @@ CASES = [
         (sales, ["order_current_state", "revenue_stats", "order_history", "member_purchases", "top_spenders",
                  "shipping_backlog", "member_cohorts", "daily_product_sales", "category_revenue_monthly",
                  "best_sellers", "unsold_products", "copurchase_pairs", "order_total_mismatches",
-                 "member_lifetime_value", "repeat_purchase_intervals"]),
+                 "member_lifetime_value", "repeat_purchase_intervals", "member_order_history",
+                 "member_recommendations"]),
         (accounts, ["member_center", "admin_dashboard", "member_login_audit", "admin_login_audit",
                     "taken_emails", "resolve_role_ids", "grant_all_permissions", "effective_permissions",
                     "disabled_member_logins", "admin_access_review", "member_region_summary",
@@ -29,6 +30,9 @@ CASES = [
         (loads, ["member_registration", "registration_daily_outcomes", "role_insert_if_absent",
                  "coerce_fields", "image_file_name", "primary_image_flag"]),
         (tables, ["table_scan"]),
+        (files, ["upload_reconciliation"]),
+        (edits, ["apply_edits"]),
+        (imports, ["shop_import"]),
         (forms, ["login_failure_alerts", "hourly_form_traffic", "registration_stream"]),
         (orders, ["order_state_stream"]),
     ] for name in names

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from backroom.operators import ids as ids_mod
 from backroom.operators.components import connected_components
@@ -140,3 +141,13 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_numbering_buckets_hold_equal_counts_despite_an_outlier(spark):
+    """One extreme order value must not push all other rows into one bucket."""
+    rows = spark.range(100_000).unionByName(spark.createDataFrame([(1 << 50,)], "id long"))
+    numbered = assign_ids(rows.withColumnRenamed("id", "seq"), ["seq"], 0)
+    per_task = numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert numbered.where("id = seq + 1").count() == 100_000
+    assert numbered.where("id = 100001").count() == 1
+    assert per_task < 60_000

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from backroom.plans import loads
 from backroom.plans.catalog import product_current_state, refresh_product_snapshot
-from backroom.schemas import MEMBER, PRODUCT, SPECS, WEB_FORM
+from backroom.schemas import ALL_TABLES, MEMBER, PRODUCT, SPECS, WEB_FORM
 from backroom.sources.sinks import read_snapshot
 from backroom.sources.tables import SchemaMismatch, read_table, table_scan
 from backroom.streaming import forms
@@ -54,7 +54,7 @@ def test_strict_read_fails_on_schema_mismatch(spark, work):
 def test_table_scan_counts(spark):
     root = data_dir("odd")
     got = {r.table_name: (r.rows, r.distinct_rows) for r in table_scan(spark, root).collect()}
-    for name in SPECS:
+    for name in (s.name for s in ALL_TABLES):
         t = pq.read_table(f"{root}/{name}.parquet").to_pandas()
         if "images" in t:
             t["images"] = t["images"].map(lambda v: None if v is None else tuple(v))
