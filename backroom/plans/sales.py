@@ -201,11 +201,11 @@ def shared_sales(items: DataFrame, min_sales: int = 3, block: int = 1000) -> Dat
             .where(F.col("sales") >= min_sales))
 
 
-def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3) -> DataFrame:
+def copurchase_pairs(spark: SparkSession, root: str, min_sales: int = 3, block: int = 1000) -> DataFrame:
     """Pairs of products found together in at least `min_sales` sales."""
     t = Tables(spark, root)
     return shared_sales(materialize(sale_lines(t, []).select("order_id", "product_id").distinct(),
-                                    "copurchase_items"), min_sales)
+                                    "copurchase_items"), min_sales, block)
 
 
 def related_products(items: DataFrame, offered: DataFrame, k: int = 20, min_sales: int = 3) -> DataFrame:
