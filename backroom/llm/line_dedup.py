@@ -1,8 +1,9 @@
-"""Removal of multi-line passages that repeat across a corpus, by content-defined chunks of lines."""
+"""Removal of passages that repeat across a corpus, found by content-defined chunks of words."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -10,78 +11,57 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from backroom.llm.common import BYTE_VALUES, mix, slice_hashes, small_side, text_key
+from backroom.llm.common import BYTE_VALUES, slice_hashes, small_side, text_key
+from backroom.operators.ids import rank_in_order
 from backroom.session import materialize
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
-_SENTENCE_END = np.isin(np.arange(256), list(b".!?"))
 _BATCH_BYTES = 1 << 19
+_WHOLE = -1       # in place of a run's first word: the whole text
 
 
-def line_ends(data: np.ndarray) -> np.ndarray:
-    """Offsets in UTF-8 bytes after each line: newlines, and ends of sentences in Latin or CJK punctuation."""
-    ends = data == 10
-    ends[1:] |= _SPACE[data[1:]] & _SENTENCE_END[data[:-1]]
-    last, middle, first = data[2:], data[1:-1], data[:-2]
-    ends[2:] |= (first == 0xE3) & (middle == 0x80) & (last == 0x82)
-    ends[2:] |= (first == 0xEF) & (middle == 0xBC) & ((last == 0x81) | (last == 0x9F))
-    return np.flatnonzero(ends) + 1
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets in UTF-8 bytes where words start and stop; words are parted by white space."""
+    inked = ~_SPACE[data]
+    starts = inked.copy()
+    starts[1:] &= ~inked[:-1]
+    stops = inked.copy()
+    stops[:-1] &= ~inked[1:] | starts[1:]
+    return np.flatnonzero(starts), np.flatnonzero(stops) + 1
 
 
-def line_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of lines without the white space around them, and which lines hold anything else."""
-    inked = np.append(np.flatnonzero(~_SPACE[data]), len(data) - 1)
-    first, last = np.searchsorted(inked[:-1], starts), np.searchsorted(inked[:-1], stops)
-    worded = last > first
-    return slice_hashes(BYTE_VALUES[data], np.where(worded, inked[first], 0),
-                        np.where(worded, inked[last - 1] + 1, 0)), worded
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
 
 
-def borders(hashes: np.ndarray, opens: np.ndarray, window: int, divisor: int, seed: int) -> np.ndarray:
-    """Numbers of the lines that start a chunk; `opens` marks the first line of each text.
+def chunk_of_runs(texts: list[bytes], width: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each word of some texts its text's number, and the chunk of the run of `min_words` words it starts.
 
-    A rolling hash covers each run of `window` lines of a text; a border stands
-    before the run if the hash leaves the remainder `seed % divisor`. Neighbouring
-    seeds share a hash but not the remainder, so where one has few borders the
-    other has many. Borders depend on nearby
-    lines only, so text inserted further up does not move them. A chunk has two
-    lines at least, if its text has: of neighbouring borders every other one counts.
+    A run's chunk is the one with the smallest hash among all `width` words in
+    a row inside the run, so equal runs have equal chunks, whatever surrounds
+    them, and neighbouring runs mostly share theirs. It is 0 where the text ends
+    before the run does.
     """
-    n = len(hashes)
-    text = np.cumsum(opens)
-    rolling = np.zeros(n, np.uint64)
-    for k in range(min(window, n)):
-        same = text[k:] == text[: n - k]
-        rolling[: n - k] = rolling[: n - k] * np.uint64(0x100000001B3) + mix(hashes[k:] + np.uint64(seed // divisor)) * same
-    chosen = (mix(rolling) % np.uint64(divisor) == seed % divisor) | opens
-    at = np.arange(n)
-    run = np.maximum.accumulate(np.where(chosen & (opens | ~np.append(False, chosen[:-1])), at, 0))
-    closes = np.append(opens[1:], True)
-    return np.flatnonzero(chosen & ((at - run) % 2 == 0) & (opens | ~closes))
-
-
-def _chunks(window: int, divisor: int, chunkings: int):
-    def of_texts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-        """Text number, start and stop in bytes, and hash of each chunk of some texts."""
-        data = np.frombuffer(b"".join(x + b"\n" for x in texts), np.uint8)
-        sizes = np.array([len(x) for x in texts])
-        begins = np.cumsum(sizes + 1) - sizes - 1
-        stops = line_ends(data)
-        starts = np.append(0, stops[:-1])
-        hashes, worded = line_hashes(data, starts, stops)
-        opens = np.isin(starts, begins)
-        found = []
-        for seed in range(chunkings):
-            first = borders(hashes, opens, window, divisor, seed)
-            found.append(np.stack([first, np.append(first[1:], len(starts))]))
-        first, after = np.unique(np.concatenate(found, axis=1), axis=1)
-        words = np.append(0, np.cumsum(worded))
-        some = words[after] - words[first] >= 2
-        first, after = first[some], after[some]
-        text = np.cumsum(opens)[first] - 1
-        return (text, starts[first] - begins[text], np.minimum(stops[after - 1] - begins[text], sizes[text]),
-                slice_hashes(mix(hashes), first, after).view(np.int64))
-
+    data = np.frombuffer(b"".join(x + b"\n" for x in texts), np.uint8)
+    starts, stops = word_bounds(data)
+    text = np.searchsorted(np.cumsum([len(x) + 1 for x in texts]), starts, "right")
+    chunk = np.zeros(len(text), np.uint64)
+    n = len(text) - min_words + 1
+    if n > 0:
+        at = np.arange(len(text) - width + 1)
+        hashes = slice_hashes(slice_hashes(BYTE_VALUES[data], starts, stops), at, at + width)
+        least = np.maximum(_least(hashes, min_words - width + 1), 1)
+        chunk[:n] = np.where(text[:n] == text[min_words - 1:], least, 0)
+    return text, chunk.view(np.int64)
+
+
+def _chunks(width: int, min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x or b"" for x in batch["text"].to_pylist()]
@@ -89,97 +69,138 @@ def _chunks(window: int, divisor: int, chunkings: int):
             for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(parts)) + 1):
                 if not len(part):
                     continue
-                text, start, stop, chunk = of_texts([texts[i] for i in part])
-                rows = pa.array(part[text])
+                text, chunk = chunk_of_runs([texts[i] for i in part], width, min_words)
+                heads = np.flatnonzero(np.diff(chunk, prepend=0))
+                # More neighbours than one chunk can serve: it occurs again among them.
+                times = 1 + (np.diff(heads, append=len(chunk)) > min_words - width + 1)
+                heads = np.repeat(heads, times)
+                heads = heads[chunk[heads] != 0]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].take(rows), batch["key"].take(rows), pa.array(start, pa.int32()),
-                     pa.array(stop, pa.int32()), pa.array(chunk)], ["doc_id", "key", "start", "stop", "chunk"])
+                    [batch["key"].take(pa.array(part[text[heads]])), pa.array(chunk[heads])], ["key", "chunk"])
+    return run
+
+
+def _runs(width: int, min_words: int):
+    def of_text(raw: bytes, repeated: np.ndarray) -> tuple[np.ndarray, bytes]:
+        """First words of all runs of `min_words` words with a repeated chunk, and the runs' joined digests."""
+        at = np.flatnonzero(np.isin(chunk_of_runs([raw], width, min_words)[1], repeated))
+        words = [raw[a:b] for a, b in zip(*(x.tolist() for x in word_bounds(np.frombuffer(raw, np.uint8))))]
+        begins = np.cumsum([0] + [len(w) + 1 for w in words])
+        plain = memoryview(b" ".join(words))
+        return at, b"".join(blake2b(plain[a:b], digest_size=16).digest()
+                            for a, b in zip(begins[at].tolist(), (begins[at + min_words] - 1).tolist()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places, digests, size = [], [], 0
+            for i, row in enumerate(batch["row"].to_pylist()):
+                at, digest = of_text(batch["text"][i].as_py(), batch["chunks"][i].values.to_numpy())
+                places.append((row << 32) + at)
+                digests.append(digest)
+                size += len(at)
+                if size > 100_000 or i == len(batch) - 1:
+                    both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.concatenate(places)), pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())],
+                        ["place", "high", "low"])
+                    places, digests, size = [], [], 0
     return run
 
 
 def _without(min_words: int):
-    def run(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(raw: bytes, at: np.ndarray) -> tuple[bytes, int]:
+        """The text without the runs of words that start at `at`, and how many words went."""
+        starts, stops = word_bounds(np.frombuffer(raw, np.uint8))
+        if at[0] == _WHOLE:
+            return b"", len(starts)
+        at = np.sort(at)
+        new = np.flatnonzero(np.diff(at) > min_words) + 1
+        first, after = at[np.append(0, new)], at[np.append(new - 1, len(at) - 1)] + min_words
+        rest, done = [], 0
+        for a, b in zip(first.tolist(), after.tolist()):
+            start, stop = int(starts[a]) if a else 0, int(starts[b]) if b < len(starts) else len(raw)
+            # Of the white space on both sides one stays: that with a line break, if any.
+            if a and b < len(starts) and b"\n" in raw[stops[b - 1]:stop] and b"\n" not in raw[stops[a - 1]:start]:
+                start, stop = int(stops[a - 1]), int(stops[b - 1])
+            rest.append(raw[done:start])
+            done = stop
+        return b"".join([*rest, raw[done:]]), int((after - first).sum())
+
+    def run(texts: pd.Series, gone: pd.Series) -> pd.DataFrame:
         kept, removed = [], []
-        for text, gone in zip(texts, spans):
+        for text, at in zip(texts, gone):
             words = 0
-            if gone is not None and text is not None:
-                raw = text.encode("utf-8", "surrogatepass")
-                starts, stops = gone >> 32, np.maximum.accumulate(gone & 0xFFFFFFFF)
-                new = np.append(True, starts[1:] > stops[:-1])
-                rest, at = [], 0
-                for start, stop in zip(starts[new].tolist(), stops[np.append(new[1:], True)].tolist()):
-                    n = len(raw[start:stop].split())
-                    if n >= min_words:
-                        rest.append(raw[at:start])
-                        at = stop
-                        words += n
-                text = b"".join([*rest, raw[at:]]).decode("utf-8", "surrogatepass")
+            if at is not None and text is not None:
+                raw, words = cut(text.encode("utf-8", "surrogatepass"), at)
+                text = raw.decode("utf-8", "surrogatepass")
             kept.append(text)
             removed.append(words)
         return pd.DataFrame({"text": kept, "removed_words": removed})
     return run
 
 
-def without_repeated_passages(docs: DataFrame, window: int = 1, divisor: int = 2, chunkings: int = 4,
-                              min_words: int = 25) -> DataFrame:
-    """The documents with repeated multi-line passages removed from `text`, and `removed_words` (long).
+def _small_lists(stored: DataFrame, column: str, width: int) -> DataFrame:
+    """Mark a stored table for broadcast if the lists in `column`, of `width` bytes an item, take at most 128 MB."""
+    size = stored.agg(F.sum(F.size(column) * width + 64)).first()[0] or 0
+    return F.broadcast(stored) if size <= 1 << 27 else stored
 
-    Lines end at newlines and at the ends of sentences, so a passage pasted into
-    a longer line is found too; white space around a line does not count. A
-    rolling hash over line hashes cuts each text into chunks of two or more lines
-    (see `borders`). Where a chunk occurs several times in the corpus, its first
-    occurrence by doc_id stays and the others go, after their bytes have been
-    compared: should different texts share a hash, all of them stay. The cutting
-    is repeated for `chunkings` seeds, since one alone misses short passages whose
-    borders fall badly.
-    Adjoining chunks make one passage; it goes if it has `min_words` words or more,
+
+def without_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
+    """The documents with repeated passages removed from `text`, and `removed_words` (long).
+
+    A passage is any run of `min_words` words or more, wherever it starts and
+    stops in a line or sentence; white space between words does not count. Its
+    first occurrence by doc_id stays and the others go whole, also those further
+    down in the same document unless they overlap the first. Shorter ones stay,
     which spares licence notes and other short lines that many documents share.
 
-    Every line that is removed remains in an earlier document. Null, empty and
-    one-line texts are returned as they are, and so are chunks with fewer than
-    two lines that hold more than white space. Repeated rows (same doc_id and
-    text) count as one document. All columns are returned.
+    Rolling hashes over words choose chunks of about half that length by
+    content (see `chunk_of_runs`), so that every repeated passage holds a
+    repeated chunk. Only runs of `min_words` words with such a chunk are
+    compared, by 128-bit digests of their text.
+
+    Every word that is removed remains at an earlier place. Null, empty and
+    shorter texts are returned as they are. Repeated rows (same doc_id and text)
+    count as one document. All columns are returned.
     """
+    width = (min_words + 1) // 2
     keyed = docs.select("doc_id", text_key().alias("key"), F.col("text").cast("binary").alias("text"))
-    chunks = materialize(
-        keyed.mapInArrow(_chunks(window, divisor, chunkings),
-                         "doc_id long, key long, start int, stop int, chunk long"), "line-chunks")
-    # Only the hashes are shuffled here; places follow for the repeated ones.
+    chunks = materialize(keyed.select("key", "text").mapInArrow(_chunks(width, min_words), "key long, chunk long"), "word-chunks")
     repeated = small_side(materialize(chunks.groupBy("chunk").count().where("count > 1").select("chunk"),
                                       "repeated-chunks"))
-    found = chunks.join(repeated, "chunk")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "start")
-    first = small_side(materialize(found.groupBy("chunk").agg(F.min(place).alias("first")), "first-chunks"))
-    row = F.struct("doc_id", text_key().alias("key"))
-
-    # The bytes of each chunk; one group per distinct text, so a chunk hash with two groups is a collision.
-    # Sets, since a repeated row brings its chunks again.
-    spans = (found.groupBy(F.struct("doc_id", "key").alias("_row"))
-             .agg(F.collect_set(F.struct("start", "stop", "chunk")).alias("spans")))
-    raw = F.col("text").cast("binary")
-    texts = (
-        docs.select(row.alias("_row"), "text").join(spans, "_row")
-        .select(F.explode(F.transform("spans", lambda x: F.struct(
-            x["chunk"].alias("chunk"),
-            F.substring(raw, x["start"] + 1, x["stop"] - x["start"]).cast("string").alias("text")))).alias("x"))
-        .select("x.chunk", F.trim(F.regexp_replace("x.text", r"\s+", " ")).alias("text"))
-    )
-    clashing = materialize(texts.groupBy("chunk", "text").count().groupBy("chunk").count().where("count > 1"),
-                           "clashing-chunks")
-
-    later = found.join(first, "chunk").where(place != F.col("first")).join(small_side(clashing), "chunk", "left_anti")
-    gone = materialize(
-        later.groupBy(F.struct("doc_id", "key").alias("_row"))
-        .agg(F.sort_array(F.collect_set(F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop"))).alias("spans")),
-        "removed-spans")
-    # Eight bytes a span: at most 128 MB are broadcast.
-    if (gone.agg(F.sum(F.size("spans") + 8)).first()[0] or 0) <= 1 << 24:
-        gone = F.broadcast(gone)
+    found = materialize(chunks.join(repeated, "chunk").groupBy("key").agg(F.collect_set("chunk").alias("chunks")),
+                        "found-chunks")
+
+    # Rows are numbered by doc_id, those without one last, so that a place is a single number.
+    rows = keyed.join(small_side(found.select("key")), "key", "left_semi").select(
+        F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("order"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "key",
+        F.unhex(F.sha2("text", 256)).alias("digest")).distinct()
+    rows = materialize(rank_in_order(materialize(rows, "found-rows"), ["order", "no_id", "key"], "row")
+                       .select("doc_id", "key", "digest", "row"), "numbered-rows")
+    # Of equal texts only the first is searched; the others go whole.
+    searched = small_side(materialize(rows.groupBy("digest").agg(F.min("row").alias("row")).select("row"), "searched-rows"))
+    copies = rows.join(searched, "row", "left_anti").select("row", F.array(F.lit(_WHOLE)).alias("at"))
+    texts = keyed.alias("k").join(small_side(materialize(
+        rows.join(searched, "row").select("doc_id", "key", "row"), "searched-texts")).alias("r"),
+                                  F.col("k.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("k.key") == F.col("r.key")))
+    runs = materialize(
+        texts.select("k.key", "k.text", "r.row").join(_small_lists(found, "chunks", 8), "key").select("row", "text", "chunks")
+        .mapInArrow(_runs(width, min_words), "place long, high long, low long"), "word-runs")
+
+    first = small_side(materialize(
+        runs.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+        .where(F.col("last") >= F.col("first") + min_words).select("high", "low", "first"), "first-runs"))
+    gone = (runs.join(first, ["high", "low"]).where(F.col("place") >= F.col("first") + min_words)
+            .groupBy(F.shiftright("place", 32).alias("row"))
+            .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("at")).unionByName(copies))
+    gone = _small_lists(materialize(gone.join(small_side(rows), "row").select(F.struct("doc_id", "key").alias("_row"), "at"),
+                                    "removed-runs"), "at", 4)
     without = F.pandas_udf(_without(min_words), "text string, removed_words long")
+    row = F.struct("doc_id", text_key().alias("key"))
     return (
         docs.withColumn("_row", row).alias("d")
         .join(gone.alias("g"), F.col("d._row").eqNullSafe(F.col("g._row")), "left")
-        .withColumn("_new", without("d.text", "g.spans"))
+        .withColumn("_new", without("d.text", "g.at"))
         .select(*(F.col("_new.text" if c == "text" else f"d.`{c}`").alias(c) for c in docs.columns if c != "removed_words"),
                 "_new.removed_words")
     )

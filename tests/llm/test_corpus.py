@@ -164,6 +164,34 @@ def test_line_dedup_finds_passages_inside_longer_lines(spark):
             assert sum(x in got[i].text for x in passage) <= 2
 
 
+def test_line_dedup_matches_brute_force(spark):
+    # Passages of one sentence, of parts of sentences and of a few words, in texts of one line.
+    rng = random.Random(9)
+    passages = [prose(rng, n).split() for n in (24, 25, 26, 30, 50, 55, 80)]
+    docs = []
+    for i in range(120):
+        words = prose(rng, rng.randint(0, 60)).split()
+        for _ in range(rng.randint(0, 2)):
+            passage = rng.choice(passages)
+            start = rng.randint(0, 10)
+            words += passage[start if i % 2 else 0:] + prose(rng, rng.randint(1, 20)).split()
+        docs.append((i, rng.choice([" ", "  "]).join(words)))
+    docs += [(200, "again and " * 60), (None, docs[5][1] + " without id")]
+    first, want = {}, {}
+    for i, text in docs:
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - 24):
+            place = first.setdefault(tuple(words[at:at + 25]), (i, at))
+            if place[0] != i or at >= place[1] + 25:
+                gone.update(range(at, at + 25))
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    got = {r.doc_id: r for r in without_repeated_passages(table(spark, docs)).collect()}
+    assert {i: r.text.split() for i, r in got.items()} == want
+    assert all(r.removed_words == len(dict(docs)[i].split()) - len(want[i]) for i, r in got.items())
+    assert sum(r.removed_words > 0 for r in got.values()) > 50
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 16, 17, 1000, 65_537):
         p = permuted(np.arange(n), n, seed=5)
