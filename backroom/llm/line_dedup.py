@@ -21,10 +21,20 @@ _WHOLE = -1       # in place of a run's first word: the whole text
 
 
 def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets in UTF-8 bytes where words start and stop; words are parted by white space."""
+    """Offsets in UTF-8 bytes where words start and stop.
+
+    Words are parted by white space. Chinese and Japanese are written without
+    it, so each of their characters is a word, with the marks that follow it.
+    """
     inked = ~_SPACE[data]
     starts = inked.copy()
     starts[1:] &= ~inked[:-1]
+    wide = (data >= 0xE3) & (data <= 0xE9)      # first bytes of U+3000 to U+9FFF
+    if wide.any():
+        marks = np.zeros(len(data), bool)
+        marks[:-1] = (data[:-1] == 0xE3) & (data[1:] == 0x80) | (data[:-1] == 0xEF) & (data[1:] == 0xBC)
+        starts |= wide & ~marks
+        starts[3:] |= inked[3:] & (wide | marks)[:-3] & ~marks[3:]
     stops = inked.copy()
     stops[:-1] &= ~inked[1:] | starts[1:]
     return np.flatnonzero(starts), np.flatnonzero(stops) + 1
@@ -153,6 +163,7 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame
     first occurrence by doc_id stays and the others go whole, also those further
     down in the same document unless they overlap the first. Shorter ones stay,
     which spares licence notes and other short lines that many documents share.
+    Each Chinese or Japanese character counts as a word.
 
     Rolling hashes over words choose chunks of about half that length by
     content (see `chunk_of_runs`), so that every repeated passage holds a

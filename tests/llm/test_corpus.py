@@ -192,6 +192,20 @@ def test_line_dedup_matches_brute_force(spark):
     assert sum(r.removed_words > 0 for r in got.values()) > 50
 
 
+def test_line_dedup_counts_characters_of_unspaced_text(spark):
+    # Made-up strings of random characters.
+    rng = random.Random(10)
+
+    def signs(n):
+        return "".join(chr(rng.randint(0x4E00, 0x9FA0)) for _ in range(n))
+
+    passage = signs(12) + "，" + signs(18) + "。"
+    docs = [(i, signs(15) + "。" + passage + "Latin " + signs(9)) for i in range(3)] + [(3, signs(4) + passage[:24] + signs(4))]
+    got = {r.doc_id: r for r in without_repeated_passages(table(spark, docs)).collect()}
+    assert [got[i].removed_words for i in range(4)] == [0, 31, 31, 0]
+    assert all(got[i].text == docs[i][1].replace(passage + "Latin ", "") for i in (1, 2))
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 3, 16, 17, 1000, 65_537):
         p = permuted(np.arange(n), n, seed=5)
