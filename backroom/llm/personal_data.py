@@ -22,15 +22,19 @@ FORMATS = {
 }
 # Looser searches whose spans may overlap each other and the formats above.
 GENERATORS = {
-    "address": r"[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9.-]{3,}+",
+    "address": r"[A-Za-z0-9._%+-]++\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*+",
     "key": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
     "number": r"[0-9](?:[\x20()./-]{0,2}[0-9]){6,}+",
 }
 SECRET_BEFORE = r"(?i)(?:token|secret|passw(?:or)?d|key)[\"']?\s*[:=]\s*[\"']?$"
 WORD_BEFORE = r"(?i)(?:mail|phone|tel|call|card|account|contact|iban|address|id|no)\W*$"
+PHONE_BEFORE = r"(?i)(?:\+|(?:phone|mobile|tel|call|fax)\W*)$"
+# What a proposed span must look like to be right.
+ADDRESS_FORM = r"^[^@(\[\x20]+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$"
+CARD_FORM = r"^[0-9]+(?:[\x20-][0-9]+)*$"
 CONTEXT = 24
 FEATURES = ("characters", "digits", "letters", "marks", "hex", "luhn", "at", "secret_before", "word_before", "quoted",
-            "address", "key", "number")
+            "form", "joined", "phone_before", "address", "key", "number")
 
 
 def _found(text: Column, pattern: str) -> Column:
@@ -51,6 +55,27 @@ def _found(text: Column, pattern: str) -> Column:
     return F.aggregate(parts, initial, step, lambda state: state["spans"])
 
 
+def _with_parts(spans: Column) -> Column:
+    """Spans of digit groups, and within each all neighbouring groups that hold 12 to 19 digits together."""
+    def parts(s: Column) -> Column:
+        def part(g: Column, h: Column) -> Column:
+            before = F.concat(s["before"], F.substring(s["match"], F.lit(1), g["start"]))
+            return F.struct((s["start"] + g["start"]).alias("start"), (s["start"] + h["stop"]).alias("stop"),
+                            F.substring(s["match"], g["start"] + 1, h["stop"] - g["start"]).alias("match"),
+                            F.substring(before, -CONTEXT, CONTEXT).alias("before"))
+
+        # The array of one element names the groups, so that they are searched once.
+        return F.flatten(F.transform(F.array(_found(s["match"], "[0-9]++")), lambda groups: F.flatten(F.transform(
+            groups, lambda g, i: F.transform(
+                F.filter(F.slice(groups, i + 1, F.lit(19)), lambda h: (h["stop"] - g["start"]).between(12, 55)
+                         & (h["stop"] - g["start"] < F.length(s["match"]))),
+                lambda h: part(g, h))))))
+
+    several = F.filter(spans, lambda s: F.length(s["match"]) > 12)
+    inner = F.filter(F.flatten(F.transform(several, parts)), lambda s: F.length(_digits(s["match"])).between(12, 19))
+    return F.concat(spans, inner)
+
+
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]+", "")
 
@@ -95,6 +120,8 @@ def candidates(docs: DataFrame) -> DataFrame:
             spans = _found(F.col("text"), pattern)
             if check:
                 spans = _checked(kind, spans)
+            elif kind == "number":
+                spans = _with_parts(spans)
             found.append(F.when(needs.get(kind, F.col("numbers")), _tagged(kind, spans)).otherwise(F.array().cast(none)))
         return F.concat(*found)
 
@@ -104,8 +131,10 @@ def candidates(docs: DataFrame) -> DataFrame:
 def described(found: DataFrame) -> DataFrame:
     """One row per proposed span with FEATURES, whether it overlaps a base span, and a `label`.
 
-    The label is 1 for spans around a base span and for keys introduced as a
-    secret; all others are 0.
+    The label is 1 for spans that pass the checks of their kind: addresses with
+    a full host name, keys introduced as a secret, 12 to 19 digits with a valid
+    Luhn sum that stand free, and 8 to 15 digits introduced as a phone. All
+    others are 0.
     """
     spans = found.select("row", "base", F.explode("proposed").alias("s")).select("row", "base", "s.*")
     digits, size = _digits(F.col("match")), F.length("match")
@@ -118,8 +147,14 @@ def described(found: DataFrame) -> DataFrame:
         (size - F.length(digits) - letters).alias("marks"), F.col("match").rlike("^[0-9a-fA-F]+$").alias("hex"),
         (F.length(digits).between(12, 19) & F.call_function("luhn_check", digits)).alias("luhn"), F.contains("match", F.lit("@")).alias("at"),
         secret.alias("secret_before"), F.col("before").rlike(WORD_BEFORE).alias("word_before"),
-        F.col("before").rlike("[\"'=:]$").alias("quoted"), *((F.col("kind") == k).alias(k) for k in GENERATORS))
-    label = F.col("known") | ((F.col("kind") == "key") & (F.col("secret_before") == 1))
+        F.col("before").rlike("[\"'=:]$").alias("quoted"),
+        F.when(F.col("kind") == "address", F.col("match").rlike(ADDRESS_FORM)).otherwise(F.col("match").rlike(CARD_FORM)).alias("form"),
+        F.col("before").rlike("[A-Za-z0-9]$").alias("joined"), F.col("before").rlike(PHONE_BEFORE).alias("phone_before"),
+        *((F.col("kind") == k).alias(k) for k in GENERATORS))
+    card = (F.col("form") == 1) & (F.col("luhn") == 1) & (F.col("joined") == 0)
+    phone = (F.col("phone_before") == 1) & F.col("digits").between(8, 15)
+    label = (F.when(F.col("kind") == "address", F.col("form") == 1).when(F.col("kind") == "key", F.col("secret_before") == 1)
+             .otherwise(card | phone))
     return measured.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in FEATURES}).withColumn(
         "label", label.cast("double"))
 
@@ -148,8 +183,8 @@ def personal_data(docs: DataFrame, precision: float = 0.98, training_rows: int =
     Luhn sum of a card, 8 to 15 digits of a phone) are always reported.
 
     GENERATORS propose further, overlapping spans. Boosted trees learn from
-    their format and context which ones look like the checked spans or like
-    introduced secrets, on a random sample of about `training_rows` spans; the
+    their format and context which ones pass the checks of their kind (see
+    `described`), on a random sample of about `training_rows` spans; the
     score from which `precision` of a second such sample is right becomes the
     threshold. Proposed spans above it that touch no checked span are added;
     where they overlap, the longest stays, then the first by kind. Without spans

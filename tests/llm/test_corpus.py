@@ -353,3 +353,25 @@ def test_checked_spans_match_plain_patterns(spark, odd):
         assert [tuple(s) for s in r.spans][:len(base)] == base
     assert all(not r.spans for r in personal_data.personal_data(odd).collect())
     assert personal_data.personal_data(odd.limit(0)).count() == 0
+
+
+def test_cards_beside_other_digits_are_found(spark):
+    # Made-up numbers and addresses.
+    rng = random.Random(11)
+
+    def card():
+        body = "4" + "".join(rng.choices("0123456789", k=14))
+        total = sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(body))
+        return body + str(-total % 10)
+
+    docs, want = [], {}
+    for i in range(600):
+        a, b = card(), card()
+        wrong = b[:-1] + str((int(b[-1]) + 1) % 10)
+        text, inner = [(f"paid {a} {b} today", [a, b]), (f"paid {a} today", []), (f"no {wrong} here", []),
+                       (f"write to ann{i} (at) host.org now", [f"ann{i} (at) host.org"]), (f"write to ann{i}@host.org", []),
+                       (f"see ann{i} @ host", [])][i % 6]
+        docs.append((i, text))
+        want[i] = inner
+    for r in personal_data.personal_data(table(spark, docs)).collect():
+        assert [docs[r.doc_id][1][s.start:s.stop] for s in r.spans[len(r.base):]] == want[r.doc_id]
