@@ -175,6 +175,12 @@ def calibrated(model: GBTClassificationModel, rows: DataFrame, precision: float)
     return threshold
 
 
+def parted(proposed: DataFrame, training_rows: int) -> tuple[DataFrame, DataFrame]:
+    """About `training_rows` spans to learn from, half of them all at most, and all others that touch no checked span."""
+    share = min(0.5, training_rows / max(proposed.count(), 1))
+    return proposed.where(F.col("draw") < share), proposed.where((F.col("draw") >= share) & ~F.col("known"))
+
+
 def personal_data(docs: DataFrame, precision: float = 0.98, training_rows: int = 20_000) -> DataFrame:
     """Spans of personal data of every document.
 
@@ -184,9 +190,9 @@ def personal_data(docs: DataFrame, precision: float = 0.98, training_rows: int =
 
     GENERATORS propose further, overlapping spans. Boosted trees learn from
     their format and context which ones pass the checks of their kind (see
-    `described`), on a random sample of about `training_rows` spans; the
-    score from which `precision` of a second such sample is right becomes the
-    threshold. Proposed spans above it that touch no checked span are added;
+    `described`), on a random sample of about `training_rows` spans; the score
+    from which `precision` of all other spans that touch no checked one is right
+    becomes the threshold. Proposed spans above it that touch no checked span are added;
     where they overlap, the longest stays, then the first by kind. Without spans
     of both labels nothing is added.
 
@@ -195,12 +201,11 @@ def personal_data(docs: DataFrame, precision: float = 0.98, training_rows: int =
     GENERATORS and then of start. Null and empty texts have no spans.
     """
     found = materialize(candidates(docs), "span-candidates")
-    proposed = materialize(described(found), "proposed-spans")
+    proposed = materialize(described(found).withColumn("draw", F.rand(1)), "proposed-spans")
     keep = "array<struct<kind:string,start:int,stop:int>>"
     base = F.transform("base", lambda b: F.struct(b["kind"].alias("kind"), b["start"].alias("start"), b["stop"].alias("stop")))
-    count = proposed.count()
-    halves = proposed.sample(min(1.0, 2 * training_rows / max(count, 1)), seed=1).randomSplit([0.5, 0.5], seed=2)
-    learn, judge = (VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(h) for h in halves)
+    learn, judge = (VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(h)
+                    for h in parted(proposed, training_rows))
     if learn.select("label").distinct().count() < 2:
         return found.select("doc_id", base.cast(keep).alias("base"), base.cast(keep).alias("spans"))
     model = GBTClassifier(maxIter=10, maxDepth=4, seed=1).fit(learn)

@@ -375,3 +375,9 @@ def test_cards_beside_other_digits_are_found(spark):
         want[i] = inner
     for r in personal_data.personal_data(table(spark, docs)).collect():
         assert [docs[r.doc_id][1][s.start:s.stop] for s in r.spans[len(r.base):]] == want[r.doc_id]
+
+
+def test_threshold_uses_all_spans_not_learnt_from(spark):
+    spans = spark.range(5000).select("id", (F.col("id") % 5 == 0).alias("known"), ((F.col("id") * 7 % 5000) / 5000).alias("draw"))
+    learn, judge = ({r.id for r in part.collect()} for part in personal_data.parted(spans, 100))
+    assert len(learn) == 100 and judge == {i for i in range(5000) if i % 5} - learn
