@@ -15,9 +15,11 @@ from backroom.llm.decontamination import benchmark_leaks
 from backroom.llm.line_dedup import without_repeated_passages
 from backroom.llm.lm_scoring import cross_entropy_difference
 from backroom.llm.ngram_join import similar_documents
+from backroom.llm.periodic_runs import periodic_runs
 from backroom.llm.quality_classifier import quality_scores
 from backroom.llm.quality_rules import rule_verdicts
 from backroom.llm.sharding import shard
+from backroom.llm.vector_search import top_matches
 
 
 def _sha256(text: Column) -> Column:
@@ -115,3 +117,24 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 def similarity(spark: SparkSession, root: str) -> DataFrame:
     """Class of similar documents and number of links of every document."""
     return similar_documents(common.read(spark, root, "documents")).select("doc_id", "class_id", "links")
+
+
+def runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest one, and digests of all runs and of the shortened text.
+
+    Of equally long runs the first counts, then the one with the smallest period.
+    """
+    lines = F.array_join(F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r["start"], r["length"], r["period"])), "")
+    by_length = F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"].alias("start"),
+                                                       r["period"].alias("period"), r["length"].alias("length")))
+    found = periodic_runs(docs.select("doc_id", "text")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(by_length).alias("longest"),
+        _sha256(lines).alias("runs_sha256"), _sha256(F.col("collapsed")).alias("collapsed_sha256"))
+    exponent = F.floor(1000 * F.col("longest.length") / F.col("longest.period"))
+    return found.select("doc_id", "n_runs", "longest.start", "longest.length", "longest.period",
+                        exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five highest-scoring other vectors of every fiftieth one."""
+    return top_matches(common.read(spark, root, "embeddings"), "vec_id % 50 = 0")
