@@ -1,4 +1,4 @@
-"""Shaping rows to a table spec: column defaults, column order and appends."""
+"""Shaping rows to a table spec: column defaults, column order and types."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from backroom.schemas import TableSpec
-from backroom.sources.sinks import append_rows
 from backroom.sources.tables import SchemaMismatch
 
 
@@ -33,33 +32,3 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     if wrong:
         raise SchemaMismatch(f"{spec.name}: " + "; ".join(wrong))
     return rows.select(*[F.col(n) if n in rows.columns else F.lit(None).cast(t).alias(n) for n, t in spec.columns])
-
-
-def table_append(rows: DataFrame, spec: TableSpec, path: str) -> None:
-    """Append rows to a table after filling defaults and fixing column order."""
-    append_rows(conform(rows, spec), path)
-
-
-def apply_changes(current: DataFrame, changes: DataFrame, key: str, seq_col: str, now_col) -> DataFrame:
-    """Apply keyed edits to a current-state table; the latest edit per key wins.
-
-    `changes` holds the key, an arrival-order column and any subset of the
-    table's columns; a NULL field in an edit leaves the stored value alone.
-    Edited rows get `updated_at` = `now_col`; keys without a stored row are
-    ignored. One grouped `max_by` picks each key's latest edit (combined
-    map-side), and one join applies it.
-    """
-    fields = [c for c in changes.columns if c not in (key, seq_col) and c in current.columns and c != "updated_at"]
-    latest = (changes.groupBy(key)
-              .agg(F.max_by(F.struct(*fields), F.col(seq_col)).alias("_edit"))
-              .withColumn("_edited", F.lit(True)))
-    merged = current.join(latest, key, "left")
-    out = []
-    for c in current.columns:
-        if c in fields:
-            out.append(F.coalesce(F.col(f"_edit.{c}"), F.col(c)).alias(c))
-        elif c == "updated_at":
-            out.append(F.when(F.col("_edited"), now_col).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return merged.select(*out)

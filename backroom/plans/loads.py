@@ -2,12 +2,12 @@
 
 Each form post is one request of the shop. A load decides every post of a
 batch in one set-based pass (outcome and reason, first-wins on unique keys,
-dense ids in arrival order), then writes. Deciding happens entirely before the
-first write, and the decisions themselves are written first to a ledger keyed
-by `seq`; every later write is an anti-joined append driven by the ledger. A
-run that stops midway is therefore finished by simply running it again: posts
-already in the ledger keep their decision and id, and rows already appended
-are not appended twice.
+dense ids in arrival order), then writes the decisions and all new rows as one
+batch of a `BatchStore`. The batch counts as a whole once it is recorded: a run
+that stops midway leaves nothing that is ever read, and running it again gives
+the same decisions and ids. Posts already decided keep their decision. The
+tables a load adds to are those under `root` together with what its earlier
+batches appended (`stored_table`).
 
 `now` stamps new rows. When not given it is the latest `posted_at` of the posts
 being loaded, truncated to the second, so a load of the same log always
@@ -24,13 +24,13 @@ from pyspark.sql import types as T
 
 from backroom.functions.coerce import audit_timestamp, whole_number
 from backroom.functions.text import email_shape_ok, is_blank, stored_file_name
-from backroom.operators.conform import table_append
+from backroom.operators.conform import conform
 from backroom.operators.first_wins import insert_if_absent
 from backroom.operators.ids import assign_ids, max_id, running_count
 from backroom.plans.accounts import role_index
 from backroom.schemas import IMAGE, INT32_MAX, INT32_MIN, MEMBER, PRODUCT, SPECS
-from backroom.session import materialize
-from backroom.sources.sinks import append_rows, read_or_empty
+from backroom.session import materialize, scratch_path
+from backroom.sources.batches import BatchStore
 from backroom.sources.tables import Tables
 
 # The standard permissions every provisioned role is granted, as
@@ -63,6 +63,11 @@ PRODUCT_POST_COLUMNS = ["seq", "posted_at", "name", "price", "category_id", "ima
 SETUP_COLUMNS = ["seq", "posted_at", "email", "password", "name", "role_name"]
 
 
+def stored_table(spark: SparkSession, root: str, out_root: str, name: str) -> DataFrame:
+    """A table under `root` with the rows that loads into `out_root` appended to it."""
+    return Tables(spark, root).get(name).unionByName(BatchStore(spark, out_root).read(name, SPECS[name].schema))
+
+
 def _resolve_now(posts: DataFrame, now: dt.datetime | str | None):
     if now is not None:
         return audit_timestamp(now)
@@ -73,6 +78,29 @@ def _resolve_now(posts: DataFrame, now: dt.datetime | str | None):
 # ---------------------------------------------------------------- registration
 
 
+BEFORE_ALL_POSTS = -(1 << 63)
+
+
+def judged_posts(posts: DataFrame) -> DataFrame:
+    """Add what a sign-up post shows by itself: `_bad` (malformed), `_long` (a field over its length), `_key` (its email)."""
+    too_long = None
+    for c in REGISTRATION_FIELDS:
+        cond = F.length(c) > MEMBER.lengths[c]
+        too_long = cond if too_long is None else (too_long | cond)
+    bad = is_blank("email") | is_blank("password") | is_blank("name") | ~email_shape_ok("email")
+    return posts.withColumns({"_bad": bad, "_long": F.coalesce(too_long, F.lit(False)), "_key": F.lower("email")})
+
+
+def registration_outcome(holder: Column) -> Column:
+    """Outcome of a judged post, in precedence order; `holder` is the seq of the post that holds its email, if any."""
+    return (
+        F.when(F.col("_bad"), "bad_form")
+        .when(F.col("seq") > holder, "duplicate_email")
+        .when(F.col("_long"), "invalid")
+        .otherwise("accepted")
+    )
+
+
 def registration_outcomes(posts: DataFrame, members: DataFrame) -> DataFrame:
     """Outcome of each sign-up post, in precedence order.
 
@@ -82,31 +110,16 @@ def registration_outcomes(posts: DataFrame, members: DataFrame) -> DataFrame:
     length; else accepted. Rejected posts claim no email, so per email the
     first post that is neither bad_form nor invalid is the accepted one.
     """
-    too_long = None
-    for c in REGISTRATION_FIELDS:
-        cond = F.length(c) > MEMBER.lengths[c]
-        too_long = cond if too_long is None else (too_long | cond)
-    bad = is_blank("email") | is_blank("password") | is_blank("name") | ~email_shape_ok("email")
-    p = posts.withColumns({
-        "_bad": bad,
-        "_long": F.coalesce(too_long, F.lit(False)),
-        "_key": F.lower("email"),
-    })
+    p = judged_posts(posts)
     stored = members.select(F.lower("email").alias("_key")).where(F.col("_key").isNotNull()).distinct()
-    p = p.join(stored.withColumn("_stored", F.lit(True)), "_key", "left")
+    p = p.join(stored.withColumn("_stored", F.lit(BEFORE_ALL_POSTS)), "_key", "left")
     first_ok = (
         p.where(~F.col("_bad") & F.col("_stored").isNull() & ~F.col("_long"))
         .groupBy("_key").agg(F.min("seq").alias("_first"))
     )
     p = p.join(first_ok, "_key", "left")
-    outcome = (
-        F.when(F.col("_bad"), "bad_form")
-        .when(F.col("_stored").isNotNull(), "duplicate_email")
-        .when(F.col("_first").isNotNull() & (F.col("seq") > F.col("_first")), "duplicate_email")
-        .when(F.col("_long"), "invalid")
-        .otherwise("accepted")
-    )
-    return p.withColumn("outcome", outcome).drop("_bad", "_long", "_key", "_stored", "_first")
+    return p.withColumn("outcome", registration_outcome(F.coalesce("_stored", "_first"))).drop(
+        "_bad", "_long", "_key", "_stored", "_first")
 
 
 def member_registration_frame(posts: DataFrame, members: DataFrame, now, base: int | None = None) -> DataFrame:
@@ -124,10 +137,8 @@ def member_registration_frame(posts: DataFrame, members: DataFrame, now, base: i
 
 
 def member_registration(spark: SparkSession, root: str, now: dt.datetime | str | None = None) -> DataFrame:
-    """Decide every registration post: outcome, and for accepted ones the new member row."""
-    t = Tables(spark, root)
-    posts = form_posts(t, "register", REGISTER_COLUMNS)
-    return member_registration_frame(posts, t.shop_member, _resolve_now(posts, now))
+    """Register members from every post, into a fresh scratch folder; returns all decisions with the new member rows."""
+    return run_member_registration(spark, root, scratch_path(spark, "member_registration"), now)
 
 
 def registration_daily_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -156,42 +167,32 @@ PRODUCT_LEDGER = T.StructType([
 ])
 
 
-def _ledgered(spark: SparkSession, decided_new: DataFrame, ledger_path: str,
-              schema: T.StructType) -> DataFrame:
-    """Append decisions for posts not yet in the ledger; return the whole ledger."""
-    append_rows(decided_new.select(*schema.fieldNames()), ledger_path)
-    return spark.read.schema(schema).parquet(ledger_path)
+def new_members(ledger: DataFrame) -> DataFrame:
+    """Member rows of the accepted posts of a ledger."""
+    rows = ledger.where(F.col("outcome") == "accepted").withColumnRenamed("member_id", "id")
+    return conform(rows.select(*MEMBER.column_names), MEMBER)
 
 
-def run_member_registration(spark: SparkSession, root: str, member_path: str, quarantine_path: str,
-                            ledger_path: str, now: dt.datetime | str | None = None) -> DataFrame:
-    """Register members from the form log and write the results.
+def run_member_registration(spark: SparkSession, root: str, out_root: str,
+                            now: dt.datetime | str | None = None) -> DataFrame:
+    """Register members from the form log under `root`.
 
-    Reads posts from `root`, stored members from `member_path` (a Parquet table
-    in the member schema; new members are appended there), writes rejected
-    posts with their outcome to `quarantine_path`. Returns the ledger.
+    Posts that earlier runs into `out_root` have not decided are judged against
+    all members stored by now. One batch holds the decisions (`ledger`), the new
+    rows of `shop_member` and the rejected posts with their outcome
+    (`quarantine`). Returns the whole ledger.
     """
-    t = Tables(spark, root)
-    posts = form_posts(t, "register", REGISTER_COLUMNS)
-    members = spark.read.schema(MEMBER.schema).parquet(member_path)
-    ledger = read_or_empty(spark, ledger_path, REGISTRATION_LEDGER)
-    new_posts = posts.join(ledger.select("seq"), "seq", "left_anti")
-    if not new_posts.isEmpty():
-        # Posts already decided keep their decision; new ones are judged against
-        # the members stored now, which include every earlier accepted post.
-        # Accepted posts in the ledger count as stored even before their append.
-        known = members.select("id", "email").unionByName(
-            ledger.where(F.col("outcome") == "accepted").select(F.col("member_id").alias("id"), "email"))
-        decided = member_registration_frame(new_posts, known, _resolve_now(new_posts, now))
-        ledger = _ledgered(spark, decided, ledger_path, REGISTRATION_LEDGER)
-    accepted = ledger.where(F.col("outcome") == "accepted")
-    fresh = accepted.join(members.select(F.col("id").alias("member_id")), "member_id", "left_anti")
-    table_append(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
-                              "locality", "address", "status", "created_at", "updated_at"), MEMBER, member_path)
-    rejected = ledger.where(F.col("outcome") != "accepted")
-    quarantined = read_or_empty(spark, quarantine_path, rejected.schema)
-    append_rows(rejected.join(quarantined.select("seq"), "seq", "left_anti"), quarantine_path)
-    return ledger
+    store = BatchStore(spark, out_root)
+    posts = form_posts(Tables(spark, root), "register", REGISTER_COLUMNS)
+    if store.last() >= 0:
+        posts = materialize(posts.join(store.read("ledger", REGISTRATION_LEDGER).select("seq"), "seq", "left_anti"))
+    if not posts.isEmpty():
+        members = stored_table(spark, root, out_root, "shop_member")
+        with store.batch() as batch:
+            ledger = batch.write("ledger", member_registration_frame(posts, members, _resolve_now(posts, now)))
+            batch.write("shop_member", new_members(ledger))
+            batch.write("quarantine", ledger.where(F.col("outcome") != "accepted"))
+    return store.read("ledger", REGISTRATION_LEDGER)
 
 
 # ------------------------------------------------------------------ roles
@@ -356,50 +357,35 @@ def product_intake_frame(posts: DataFrame, products: DataFrame, images: DataFram
 
 
 def product_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Decide every product post: outcome, new product id and its image rows."""
-    t = Tables(spark, root)
-    return product_intake_frame(form_posts(t, "product_add", PRODUCT_POST_COLUMNS), t.shop_product, t.shop_image,
-                                t.shop_category)
+    """Create products from every product post, into a fresh scratch folder; returns all decisions with the new ids."""
+    return run_product_intake(spark, root, scratch_path(spark, "product_intake")).drop("stamped_at")
 
 
-def run_product_intake(spark: SparkSession, root: str, product_path: str, image_path: str,
-                       quarantine_path: str, ledger_path: str, now: dt.datetime | str | None = None) -> DataFrame:
-    """Create products and their images from product posts and write them.
+def run_product_intake(spark: SparkSession, root: str, out_root: str, now: dt.datetime | str | None = None) -> DataFrame:
+    """Create products and their images from product posts under `root`.
 
-    Products are appended before their images; both appends are anti-joined
-    against what is stored, so a rerun after a stop stores no product or image
-    twice and completes a post whose images were not yet written.
+    Works like `run_member_registration`: one batch holds the decisions, the new
+    rows of `shop_product` and `shop_image`, and the rejected posts, so a product
+    is never stored without its images. Returns the whole ledger.
     """
-    t = Tables(spark, root)
-    posts = form_posts(t, "product_add", PRODUCT_POST_COLUMNS)
-    products = spark.read.schema(PRODUCT.schema).parquet(product_path)
-    images = spark.read.schema(IMAGE.schema).parquet(image_path)
-    ledger = read_or_empty(spark, ledger_path, PRODUCT_LEDGER)
-    new_posts = posts.join(ledger.select("seq"), "seq", "left_anti")
-    if not new_posts.isEmpty():
-        # Ids handed out in the ledger count as taken even before their append.
-        known_products = products.select("id").unionByName(
-            ledger.where(F.col("product_id").isNotNull()).select(F.col("product_id").alias("id")))
-        known_images = images.select("id").unionByName(
-            ledger.select(F.explode("images").alias("i")).select(F.col("i.id").alias("id")))
-        decided = product_intake_frame(new_posts, known_products, known_images, t.shop_category)
-        ledger = _ledgered(spark, decided.withColumn("stamped_at", _resolve_now(new_posts, now)), ledger_path,
-                           PRODUCT_LEDGER)
-    ok = ledger.where(F.col("outcome") == "accepted")
-    # Stock, recommendation and deletion take the table's column defaults; the
-    # listing status is forced to unlisted whatever the form sent.
-    new_products = ok.join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti").select(
-        F.col("product_id").alias("id"), "category_id", "name", "price", F.lit("unlisted").alias("status"),
-        F.col("stamped_at").alias("created_at"), F.col("stamped_at").alias("updated_at"))
-    table_append(new_products, PRODUCT, product_path)
-    img_rows = ok.select("product_id", F.explode("images").alias("i")).select(
-        F.col("i.id").alias("id"), "product_id", F.col("i.url").alias("url"),
-        F.col("i.is_primary").alias("is_primary"))
-    table_append(img_rows.join(images.select("id"), "id", "left_anti"), IMAGE, image_path)
-    rejected = ledger.where(F.col("outcome") != "accepted")
-    quarantined = read_or_empty(spark, quarantine_path, rejected.schema)
-    append_rows(rejected.join(quarantined.select("seq"), "seq", "left_anti"), quarantine_path)
-    return ledger
+    store = BatchStore(spark, out_root)
+    posts = form_posts(Tables(spark, root), "product_add", PRODUCT_POST_COLUMNS)
+    if store.last() >= 0:
+        posts = materialize(posts.join(store.read("ledger", PRODUCT_LEDGER).select("seq"), "seq", "left_anti"))
+    if not posts.isEmpty():
+        products, images = (stored_table(spark, root, out_root, name) for name in ("shop_product", "shop_image"))
+        decided = product_intake_frame(posts, products, images, Tables(spark, root).shop_category)
+        with store.batch() as batch:
+            ledger = batch.write("ledger", decided.withColumn("stamped_at", _resolve_now(posts, now)))
+            ok = ledger.where(F.col("outcome") == "accepted")
+            # Stock, recommendation and deletion take the table's column defaults; the
+            # listing status is unlisted whatever the form sent.
+            batch.write("shop_product", conform(ok.select(
+                F.col("product_id").alias("id"), "category_id", "name", "price", F.lit("unlisted").alias("status"),
+                F.col("stamped_at").alias("created_at"), F.col("stamped_at").alias("updated_at")), PRODUCT))
+            batch.write("shop_image", conform(ok.select("product_id", F.inline("images")), IMAGE))
+            batch.write("quarantine", ledger.where(F.col("outcome") != "accepted"))
+    return store.read("ledger", PRODUCT_LEDGER)
 
 
 # ------------------------------------------------------------ staff setup
@@ -485,38 +471,37 @@ def admin_setup_frame(spark: SparkSession, requests: DataFrame, admins: DataFram
     return report, rows
 
 
+SETUP_LEDGER = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("outcome", T.StringType()), T.StructField("admin_id", T.LongType()),
+    T.StructField("role_id", T.LongType()), T.StructField("role_created", T.BooleanType()),
+    T.StructField("new_grants", T.LongType())])
+
+
 def admin_setup(spark: SparkSession, root: str) -> DataFrame:
-    """Report of provisioning every staff setup request: created, skipped or bad_form."""
-    t = Tables(spark, root)
-    report, _ = admin_setup_frame(spark, form_posts(t, "admin_setup", SETUP_COLUMNS), t.shop_admin, t.shop_role,
-                                  t.shop_permission, t.shop_role_permission)
-    return report
+    """Provision every staff setup request, into a fresh scratch folder; returns what became of each."""
+    return run_admin_setup(spark, root, scratch_path(spark, "admin_setup"))
 
 
-def run_admin_setup(spark: SparkSession, root: str, table_root: str,
-                    now: dt.datetime | str | None = None) -> DataFrame:
-    """Provision staff from setup requests and append the new rows under `table_root`.
+def run_admin_setup(spark: SparkSession, root: str, out_root: str, now: dt.datetime | str | None = None) -> DataFrame:
+    """Provision staff from the setup requests under `root`.
 
-    `table_root` holds shop_permission, shop_role, shop_role_permission and
-    shop_admin as `<name>.parquet` tables. Parents are appended before
-    children. Every step is insert-if-absent against the stored rows, so a
-    rerun after a stop completes the partial run and adds nothing twice.
+    Works like `run_member_registration`: one batch holds the decisions and the
+    new permissions, roles, grants and staff accounts. Returns the whole ledger.
     """
-    t = Tables(spark, root)
-    store = Tables(spark, table_root)
-    requests = form_posts(t, "admin_setup", SETUP_COLUMNS)
-    stamp = _resolve_now(requests, now)
-    report, rows = admin_setup_frame(spark, requests, store.shop_admin, store.shop_role,
-                                     store.shop_permission, store.shop_role_permission)
-    # Materialize every output before the first append: they read the tables
-    # being appended to.
-    cp = {k: materialize(v) for k, v in rows.items()}
-    report = materialize(report)
-    for name in ("shop_permission", "shop_role", "shop_role_permission"):
-        table_append(cp[name], SPECS[name], f"{table_root.rstrip('/')}/{name}.parquet")
-    admins = cp["shop_admin"].withColumns({"created_at": stamp, "updated_at": stamp})
-    table_append(admins, SPECS["shop_admin"], f"{table_root.rstrip('/')}/shop_admin.parquet")
-    return report
+    store = BatchStore(spark, out_root)
+    requests = form_posts(Tables(spark, root), "admin_setup", SETUP_COLUMNS)
+    if store.last() >= 0:
+        requests = materialize(requests.join(store.read("ledger", SETUP_LEDGER).select("seq"), "seq", "left_anti"))
+    if not requests.isEmpty():
+        names = ("shop_admin", "shop_role", "shop_permission", "shop_role_permission")
+        report, rows = admin_setup_frame(spark, requests, *(stored_table(spark, root, out_root, n) for n in names))
+        stamp = _resolve_now(requests, now)
+        rows["shop_admin"] = rows["shop_admin"].withColumns({"created_at": stamp, "updated_at": stamp})
+        with store.batch() as batch:
+            batch.write("ledger", report)
+            for name in names:
+                batch.write(name, conform(rows[name], SPECS[name]))
+    return store.read("ledger", SETUP_LEDGER)
 
 
 

@@ -18,18 +18,24 @@ result. Restarting a query with the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from backroom.functions.times import truncate_to_second
 from backroom.functions.text import norm
-from backroom.plans.loads import REGISTRATION_FIELDS, REGISTRATION_LEDGER, member_registration_frame
-from backroom.schemas import MEMBER, WEB_FORM
+from backroom.operators.ids import assign_ids
+from backroom.plans.loads import (BEFORE_ALL_POSTS, REGISTRATION_FIELDS, REGISTRATION_LEDGER, judged_posts, new_members,
+                                  registration_outcome)
+from backroom.schemas import WEB_FORM
 from backroom.session import scratch_path
-from backroom.sources.sinks import append_rows, read_or_empty
+from backroom.sources.batches import BatchStore
+from backroom.sources.sinks import append_rows, read_or_empty, snapshot_version, version_path, write_snapshot
 from backroom.sources.tables import Tables
 from backroom.streaming.sources import table_stream, wall_clock, with_event_time
 
@@ -173,84 +179,98 @@ def hourly_form_traffic(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ registration
 
 
-SEQ_BLOCK = 1 << 20
-
-KEYS = T.StructType([T.StructField("key", T.StringType()), T.StructField("id", T.LongType())])
-MARKS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("max_id", T.LongType())])
-LEDGER = T.StructType(REGISTRATION_LEDGER.fields + [T.StructField("seq_block", T.LongType())])
-
-
-def _block() -> Column:
-    return F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long")
+LEDGER = REGISTRATION_LEDGER
+EMAIL_KEYS = T.StructType([T.StructField("key", T.StringType()), T.StructField("id", T.LongType())])
+# Posts as they leave the keyed step. Rows with `holder` carry no post but the
+# seq of the post that holds the email `key`.
+DECIDABLE = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("posted_at", T.TimestampNTZType()),
+    *[T.StructField(c, T.StringType()) for c in REGISTRATION_FIELDS],
+    T.StructField("_bad", T.BooleanType()), T.StructField("_long", T.BooleanType()), T.StructField("holder", T.LongType()),
+])
+BAD_POST_GROUPS = 997
 
 
-def _touched(spark: SparkSession, path: str, schema: T.StructType, column: str, values: list) -> DataFrame:
-    # Partition pruning: only the partitions this micro-batch touches are read.
-    return read_or_empty(spark, path, schema).where(F.col(column).isin(values))
+class OutOfOrder(ValueError):
+    """A post arrived after one with a greater seq was decided."""
 
 
-def process_registration_batch(spark: SparkSession, batch: DataFrame, out_root: str, batch_id: int,
-                               base_id: int) -> None:
-    """Decide and store the sign-up posts of one micro-batch.
+def _hold_emails(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the posts of one email and tell which post holds it.
 
-    Posts already in the ledger (re-deliveries, or a batch replayed after a
-    restart) keep their first decision. New posts are judged against the
-    member emails stored before the stream started and every email accepted
-    since, and take the next ids after the high-water marks of earlier batches.
-    The ledger and quarantine are partitioned by seq block, so finding a batch's
-    earlier decisions reads only the blocks its seqs fall in; accepted emails
-    are read as one column. The ledger is written first; member and quarantine
-    appends are anti-joined against what they hold, so a replay never appends
-    anything twice.
+    The state keeps the seq of the first acceptable post. Stored members come as
+    posts before all others.
+    """
+    holder = state.get[0] if state.exists else None
+    first = None
+    for chunk in chunks:
+        fit = chunk.loc[~(chunk["_bad"] | chunk["_long"]), "seq"]
+        if holder is None and len(fit):
+            first = int(fit.min()) if first is None else min(first, int(fit.min()))
+        yield chunk[chunk["seq"] != BEFORE_ALL_POSTS].assign(holder=None)
+    if first is not None:
+        state.update((first,))
+    if holder is not None or first is not None:
+        found = {"key": key[0], "holder": first if holder is None else holder}
+        yield pd.DataFrame({name: [found.get(name)] for name in DECIDABLE.fieldNames()})
+
+
+def _with_holders(posts: DataFrame, stored_emails: DataFrame) -> DataFrame:
+    """Sign-up posts, judged by themselves, next to the holders of their emails."""
+    judged = judged_posts(posts.where(F.col("form") == "register").select("seq", "posted_at", *REGISTRATION_FIELDS))
+    # Malformed posts hold no email and may lack one; spread them over groups no email can name.
+    spread = F.concat(F.lit("-"), (F.col("seq") % BAD_POST_GROUPS).cast("string"))
+    judged = judged.withColumn("key", F.when(F.col("_bad"), spread).otherwise(F.col("_key")))
+    values = {"seq": F.lit(BEFORE_ALL_POSTS), "_bad": F.lit(False), "_long": F.lit(False)}
+    stored = stored_emails.select(*[values.get(f.name, F.col("key") if f.name == "key" else F.lit(None)).cast(f.dataType).alias(f.name)
+                                    for f in DECIDABLE.fields[:-1]])
+    return stored.unionByName(judged.select(*stored.columns)).groupBy("key").applyInPandasWithState(
+        _hold_emails, DECIDABLE, "seq long", "append", GroupStateTimeout.NoTimeout)
+
+
+def process_registration_batch(batch: DataFrame, store: BatchStore, number: int, base_id: int) -> None:
+    """Decide and store the posts of one micro-batch.
+
+    Ledger, new members and quarantine are recorded as one batch, with the
+    largest seq and id so far. A micro-batch replayed after it was recorded
+    changes nothing; one that stopped before is decided again, with the same ids.
+    A post delivered again in a later micro-batch keeps its decision.
     """
-    paths = {n: f"{out_root}/{n}" for n in ("ledger", "members", "quarantine", "baseline_keys", "marks")}
-    # The micro-batch is used by several actions below; keep it for their
-    # duration only (the usual foreachBatch pattern) and release it at the end.
-    posts = (batch.where(F.col("form") == "register")
-             .select("seq", "posted_at", *REGISTRATION_FIELDS).distinct()
-             .withColumn("seq_block", _block()).persist())
+    # Several actions below use the micro-batch; it is kept for their duration only.
+    batch = batch.persist()
     try:
-        _store_registration_batch(spark, posts, paths, batch_id, base_id)
+        posts = batch.where(F.col("seq").isNotNull()).drop("holder").distinct()
+        lowest, highest = posts.agg(F.min("seq"), F.max("seq")).first()
+        decided_to = store.mark("seq")
+        if highest is None:
+            return
+        if decided_to is not None and lowest <= decided_to:
+            known = store.read("ledger", LEDGER).where(F.col("seq").between(lowest, decided_to)).select("seq")
+            late = posts.where(F.col("seq") <= decided_to).join(known, "seq", "left_anti").agg(F.min("seq")).first()[0]
+            if late is not None:
+                raise OutOfOrder(f"sign-up post {late} arrived after post {decided_to} was decided")
+            posts = posts.where(F.col("seq") > decided_to)
+            if highest <= decided_to:
+                return
+        if number <= store.last():
+            raise ValueError(f"{store.root} holds sign-ups of another checkpoint")
+        holders = batch.where(F.col("holder").isNotNull()).select("key", "holder")
+        outcome = registration_outcome(F.col("holder"))
+        decided = posts.join(holders, "key", "left").withColumn("outcome", outcome).persist()
+        base = max(base_id, store.mark("id") or 0)
+        ids = assign_ids(decided.where(F.col("outcome") == "accepted").select("seq"), ["seq"], base, "member_id")
+        ok = F.col("outcome") == "accepted"
+        now = F.when(ok, truncate_to_second("posted_at"))
+        with store.batch(number) as out:
+            ledger = out.write("ledger", decided.join(ids, "seq", "left").select(
+                "seq", "outcome", "member_id", *REGISTRATION_FIELDS, F.when(ok, F.lit("enabled")).alias("status"),
+                now.alias("created_at"), now.alias("updated_at")))
+            out.write("shop_member", new_members(ledger))
+            out.write("quarantine", ledger.where(~ok))
+            out.marks = {"seq": highest, "id": ledger.agg(F.max("member_id")).first()[0] or base}
+        decided.unpersist()
     finally:
-        posts.unpersist()
-
-
-def _store_registration_batch(spark: SparkSession, posts: DataFrame, paths: dict[str, str], batch_id: int,
-                              base_id: int) -> None:
-    blocks = [r[0] for r in posts.select("seq_block").distinct().collect()]
-    if not blocks:
-        return
-    new = posts.join(_touched(spark, paths["ledger"], LEDGER, "seq_block", blocks).select("seq"), "seq", "left_anti")
-    if not new.isEmpty():
-        accepted_keys = (read_or_empty(spark, paths["ledger"], LEDGER).where(F.col("outcome") == "accepted")
-                         .select(F.lower("email").alias("key"), F.col("member_id").alias("id")))
-        known = (read_or_empty(spark, paths["baseline_keys"], KEYS).unionByName(accepted_keys)
-                 .select("id", F.col("key").alias("email")))
-        # Ids continue after the marks of earlier batches only: a replayed batch
-        # then hands out exactly the ids of its first attempt. The mark is
-        # written before the ledger, so the next batch never reuses an id.
-        high = (read_or_empty(spark, paths["marks"], MARKS).where(F.col("batch_id") < F.lit(batch_id))
-                .agg(F.max("max_id")).first()[0])
-        base = max(base_id, high or 0)
-        decided = member_registration_frame(new.drop("seq_block"), known, truncate_to_second("posted_at"), base)
-        rows = decided.withColumn("seq_block", _block())
-        top = rows.agg(F.max("member_id")).first()[0]
-        append_rows(spark.createDataFrame([(batch_id, top or base)], MARKS), paths["marks"])
-        rows.select(*LEDGER.fieldNames()).write.mode("append").partitionBy("seq_block").parquet(paths["ledger"])
-    mine = (_touched(spark, paths["ledger"], LEDGER, "seq_block", blocks)
-            .join(posts.select("seq"), "seq", "left_semi"))
-    accepted = mine.where(F.col("outcome") == "accepted")
-    bounds = accepted.agg(F.min("member_id"), F.max("member_id")).first()
-    if bounds[0] is not None:
-        # Each batch appends a contiguous id range; file statistics skip the rest.
-        stored = (read_or_empty(spark, paths["members"], MEMBER.schema).select(F.col("id").alias("member_id"))
-                  .where(F.col("member_id").between(bounds[0], bounds[1])))
-        fresh = accepted.join(stored, "member_id", "left_anti")
-        append_rows(fresh.select(F.col("member_id").alias("id"), "password", "email", "name", "phone", "region",
-                                 "locality", "address", "status", "created_at", "updated_at"), paths["members"])
-    rejected = mine.where(F.col("outcome") != "accepted")
-    held = _touched(spark, paths["quarantine"], LEDGER, "seq_block", blocks).select("seq")
-    rejected.join(held, "seq", "left_anti").write.mode("append").partitionBy("seq_block").parquet(paths["quarantine"])
+        batch.unpersist()
 
 
 def start_registration_stream(posts: DataFrame, baseline_members: DataFrame, out_root: str, checkpoint: str,
@@ -258,29 +278,30 @@ def start_registration_stream(posts: DataFrame, baseline_members: DataFrame, out
     """Register members as sign-up posts arrive (in seq order).
 
     `baseline_members` is the member table as stored when the stream first
-    started; its email keys are written once under `out_root/baseline_keys`
-    and reused on every restart. Accepted members are appended under
-    `out_root/members`, rejected posts under `out_root/quarantine`, and every
-    decision under `out_root/ledger`.
+    started; its emails are kept under `out_root` and enter the stream's state
+    with the first micro-batch. From then on the state knows who holds each
+    email, so no accepted post is read again. `out_root` is a `BatchStore` with
+    the tables `ledger`, `shop_member` and `quarantine`, and belongs to one
+    checkpoint. A post that arrives after one with a greater seq was decided stops
+    the stream with `OutOfOrder`.
     """
     spark = posts.sparkSession
-    base_keys = f"{out_root}/baseline_keys"
-    if read_or_empty(spark, base_keys, KEYS).limit(1).count() == 0:
-        (baseline_members.where(F.col("email").isNotNull())
-         .select(F.lower("email").alias("key"), "id").distinct()
-         .write.mode("append").parquet(base_keys))
-    base_id = read_or_empty(spark, base_keys, KEYS).agg(F.max("id")).first()[0] or 0
+    if snapshot_version(spark, out_root, "stored_emails") is None:
+        write_snapshot(baseline_members.groupBy(F.lower("email").alias("key")).agg(F.max("id").alias("id")), out_root, "stored_emails")
+    version = version_path(out_root, "stored_emails", snapshot_version(spark, out_root, "stored_emails"))
+    base_id = spark.read.schema(EMAIL_KEYS).parquet(version).agg(F.max("id")).first()[0] or 0
+    store = BatchStore(spark, out_root)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        process_registration_batch(spark, batch, out_root, batch_id, base_id)
+    def write(batch: DataFrame, number: int) -> None:
+        process_registration_batch(batch, store, number, base_id)
 
-    w = posts.where(F.col("form") == "register").writeStream.foreachBatch(write)
+    judged = _with_holders(posts, spark.readStream.schema(EMAIL_KEYS).parquet(version).where("key is not null"))
+    w = judged.writeStream.outputMode("append").foreachBatch(write)
     return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_registration_stream(spark: SparkSession, out_root: str) -> DataFrame:
-    return read_or_empty(spark, f"{out_root}/ledger", LEDGER).select(
-        "seq", "outcome", "member_id", "email", "created_at")
+    return BatchStore(spark, out_root).read("ledger", LEDGER).select("seq", "outcome", "member_id", "email", "created_at")
 
 
 def registration_stream(spark: SparkSession, root: str) -> DataFrame:

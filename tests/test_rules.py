@@ -184,19 +184,6 @@ def test_conform_rejects_wrong_types(spark):
         conform(spark.createDataFrame([("1", "x")], "id string, name string"), ROLE)
 
 
-def test_apply_changes_latest_edit_wins(spark):
-    from backroom.operators.conform import apply_changes
-
-    current = spark.createDataFrame([(1, 100, 5, T0), (2, 200, 7, T0)],
-                                    "id long, price long, stock long, updated_at timestamp_ntz")
-    changes = spark.createDataFrame([(1, 10, 150, None), (1, 12, None, 0), (3, 1, 999, 9)],
-                                    "id long, seq long, price long, stock long")
-    now = F.lit("2025-06-01 00:00:00").cast("timestamp_ntz")
-    got = sorted(tuple(r) for r in apply_changes(current, changes, "id", "seq", now).collect())
-    # seq 12 is the latest edit of product 1: its NULL price keeps the stored price
-    assert got == [(1, 100, 0, dt.datetime(2025, 6, 1)), (2, 200, 7, T0)]
-
-
 def test_named_catalog_filters(spark):
     from backroom.plans.catalog import live_products, products_by_category, products_by_status
 

@@ -1,16 +1,17 @@
 """Writes: snapshots, rerunnable loads and stream restarts."""
 
-import os
 import shutil
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from backroom.plans import loads
 from backroom.plans.catalog import product_current_state, refresh_product_snapshot
-from backroom.schemas import ALL_TABLES, MEMBER, PRODUCT, SPECS, WEB_FORM
+from backroom.schemas import ALL_TABLES, IMAGE, MEMBER, PRODUCT, SPECS, WEB_FORM
+from backroom.sources.batches import Batch, BatchStore
 from backroom.sources.sinks import read_snapshot
 from backroom.sources.tables import SchemaMismatch, read_table, table_scan
 from backroom.streaming import forms
@@ -23,12 +24,6 @@ def work():
     return tempfile.mkdtemp(prefix="backroom-test-")
 
 
-def _copy_table(src_root, name, dst_root):
-    # Writable copy of one table as a folder of part files.
-    os.makedirs(f"{dst_root}/{name}.parquet", exist_ok=True)
-    shutil.copy(f"{src_root}/{name}.parquet", f"{dst_root}/{name}.parquet/part-0.parquet")
-
-
 def test_snapshot_replaces_previous_and_ignores_partial(spark, work):
     root = data_dir("sf0.01")
     v1 = refresh_product_snapshot(spark, root, work)
@@ -61,74 +56,94 @@ def test_table_scan_counts(spark):
         assert got[name] == (len(t), len(t.drop_duplicates())), name
 
 
-def test_member_registration_rerun_appends_nothing_twice(spark, work):
+def _half_written(spark, folder, rows):
+    """What a stopped batch leaves behind: some of its rows in a folder that no record names."""
+    rows.limit(max(1, rows.count() // 2)).write.parquet(f"{folder}/batches/000000000000-stopped/ledger")
+
+
+def test_batches_count_once_recorded(spark, work):
+    store = BatchStore(spark, work)
+    rows = spark.range(3)
+    assert store.last() == -1 and store.read("t", rows.schema).count() == 0 and store.mark("top") is None
+    with store.batch() as b:
+        b.write("t", rows)
+        b.marks = {"top": 2}
+    with pytest.raises(ZeroDivisionError), store.batch() as b:
+        b.write("t", rows)
+        1 / 0
+    with pytest.raises(ValueError), store.batch(0):
+        pass
+    with store.batch() as b:
+        b.write("t", spark.range(3, 5))
+        b.write("u", rows)
+        b.marks = {"top": 4}
+    store.merge()
+    with store.batch() as b:
+        b.write("t", spark.range(5, 6))
+    assert store.last() == 2 and store.mark("top") == 4 and len(store.log()) == 2
+    assert sorted(r.id for r in store.read("t", rows.schema).collect()) == list(range(6))
+    assert store.read("u", rows.schema).count() == 3
+
+
+def test_member_registration_after_a_stop_and_rerun(spark, work):
     root = data_dir("sf0.01")
-    _copy_table(root, "shop_member", work)
-    member_path, q_path, l_path = f"{work}/shop_member.parquet", f"{work}/quarantine", f"{work}/ledger"
-    stored = spark.read.schema(MEMBER.schema).parquet(member_path)
-    before, before_ids = stored.count(), stored.select("id").distinct().count()
-    ledger = loads.run_member_registration(spark, root, member_path, q_path, l_path)
-    accepted = ledger.where(F.col("outcome") == "accepted").count()
-    rejected = ledger.where(F.col("outcome") != "accepted").count()
-    assert accepted > 0 and rejected > 0
-    expected = rows_of_spark(loads.member_registration(spark, root))
-    assert rows_of_spark(ledger.select(*loads.REGISTRATION_LEDGER.fieldNames())) == expected
-    loads.run_member_registration(spark, root, member_path, q_path, l_path)
-    members = spark.read.schema(MEMBER.schema).parquet(member_path)
-    assert members.count() == before + accepted
-    assert members.select("id").distinct().count() == before_ids + accepted
-    assert spark.read.parquet(q_path).count() == rejected
-
-
-def test_member_registration_finishes_after_a_stop(spark, work):
+    expected = loads.member_registration(spark, root)
+    _half_written(spark, work, expected)
+    for _ in range(2):
+        ledger = loads.run_member_registration(spark, root, work)
+        assert rows_of_spark(ledger) == rows_of_spark(expected)
+        store = BatchStore(spark, work)
+        accepted = ledger.where("outcome = 'accepted'")
+        added = store.read("shop_member", MEMBER.schema)
+        assert rows_of_spark(added.select("id", "email")) == rows_of_spark(accepted.select("member_id", "email"))
+        assert store.read("quarantine", ledger.schema).count() == ledger.count() - accepted.count() > 0
+    members = loads.stored_table(spark, root, work, "shop_member")
+    assert members.count() == read_table(spark, root, "shop_member").count() + accepted.count()
+
+
+def test_member_registration_of_a_growing_log(spark, work):
+    # Two runs over a growing log decide as one run over all of it.
     root = data_dir("sf0.01")
-    _copy_table(root, "shop_member", work)
-    member_path, q_path, l_path = f"{work}/shop_member.parquet", f"{work}/quarantine", f"{work}/ledger"
-    # Stop after the ledger was written but before any member was appended.
-    posts = loads.form_posts(loads.Tables(spark, root), "register")
-    decided = loads.member_registration_frame(posts, spark.read.schema(MEMBER.schema).parquet(member_path),
-                                              loads._resolve_now(posts, None))
-    decided.select(*loads.REGISTRATION_LEDGER.fieldNames()).write.parquet(l_path)
-    loads.run_member_registration(spark, root, member_path, q_path, l_path)
-    members = spark.read.schema(MEMBER.schema).parquet(member_path)
-    assert members.count() == members.select("id").distinct().count() + _repeats(root)
-    new_ids = sorted(r.id for r in members.join(decided.select(F.col("member_id").alias("id")), "id", "left_semi").collect())
-    assert new_ids == sorted(r.member_id for r in decided.where("outcome = 'accepted'").collect())
-
-
-def _repeats(root):
-    t = pq.read_table(f"{root}/shop_member.parquet").to_pandas()
-    return len(t) - t["id"].nunique()
-
-
-def test_product_intake_rerun_stores_each_post_once(spark, work):
+    posts = spark.read.schema(WEB_FORM.schema).parquet(f"{root}/shop_web_form.parquet")
+    middle = posts.approxQuantile("seq", [0.5], 0.0)[0]
+    shutil.copytree(root, f"{work}/part", ignore=shutil.ignore_patterns("shop_web_form*"))
+    posts.where(F.col("seq") <= middle).write.parquet(f"{work}/part/shop_web_form.parquet")
+    now = "2026-01-01 00:00:00"
+    first = loads.run_member_registration(spark, f"{work}/part", f"{work}/out", now).count()
+    ledger = loads.run_member_registration(spark, root, f"{work}/out", now)
+    assert 0 < first < ledger.count()
+    assert rows_of_spark(ledger) == rows_of_spark(loads.member_registration(spark, root, now))
+
+
+def test_product_intake_stores_each_post_once(spark, work):
     root = data_dir("sf0.01")
-    for name in ("shop_product", "shop_image"):
-        _copy_table(root, name, work)
-    args = (f"{work}/shop_product.parquet", f"{work}/shop_image.parquet", f"{work}/q", f"{work}/ledger")
-    before = [spark.read.parquet(a).count() for a in args[:2]]
-    ledger = loads.run_product_intake(spark, root, *args)
+    expected = loads.product_intake(spark, root)
+    _half_written(spark, work, expected)
+    for _ in range(2):
+        ledger = loads.run_product_intake(spark, root, work)
+        assert rows_of_spark(ledger.drop("stamped_at")) == rows_of_spark(expected)
     ok = ledger.where("outcome = 'accepted'")
-    n_products = ok.count()
-    n_images = ok.select(F.explode("images")).count()
-    loads.run_product_intake(spark, root, *args)
-    after = [spark.read.parquet(a).count() for a in args[:2]]
-    assert after == [before[0] + n_products, before[1] + n_images]
+    products = BatchStore(spark, work).read("shop_product", PRODUCT.schema)
+    assert sorted(r.id for r in products.collect()) == sorted(r.product_id for r in ok.collect())
+    # Columns no post fills take their defaults; products start unlisted.
+    assert [tuple(r) for r in products.select("stock", "status", "recommended", "is_deleted", "description").distinct().collect()] == [
+        (0, "unlisted", False, False, None)]
+    images = BatchStore(spark, work).read("shop_image", IMAGE.schema)
+    assert rows_of_spark(images.select("product_id", "id", "url", "is_primary")) == rows_of_spark(
+        ok.select("product_id", F.inline("images")))
 
 
-def test_admin_setup_rerun_completes_and_adds_nothing_twice(spark, work):
+def test_admin_setup_rerun_adds_nothing_twice(spark, work):
     root = data_dir("sf0.01")
+    expected = loads.admin_setup(spark, root)
     names = ("shop_admin", "shop_role", "shop_permission", "shop_role_permission")
-    for name in names:
-        _copy_table(root, name, work)
-    before = {n: spark.read.parquet(f"{work}/{n}.parquet").count() for n in names}
-    report = loads.run_admin_setup(spark, root, work)
-    created = report.where("outcome = 'created'").count()
-    mid = {n: spark.read.parquet(f"{work}/{n}.parquet").count() for n in names}
-    assert mid["shop_admin"] == before["shop_admin"] + created
-    again = loads.run_admin_setup(spark, root, work)
-    assert again.where("outcome = 'created'").count() == 0
-    assert {n: spark.read.parquet(f"{work}/{n}.parquet").count() for n in names} == mid
+    counts = []
+    for _ in range(2):
+        report = loads.run_admin_setup(spark, root, work)
+        assert rows_of_spark(report) == rows_of_spark(expected)
+        counts.append([BatchStore(spark, work).read(n, SPECS[n].schema).count() for n in names])
+    assert counts[0] == counts[1] and counts[0][0] == report.where("outcome = 'created'").count() > 0
+    assert counts[0][3] == report.agg(F.sum("new_grants")).first()[0]
 
 
 def _stage_stream_files(spark, root, folder, parts):
@@ -160,9 +175,10 @@ def test_registration_stream_restart_matches_batch(spark, work):
     want = rows_of_spark(forms.registration_stream(spark, root))
     assert got == want
     accepted = sorted(r[2] for r in got if r[1] == "accepted")
-    members = sorted(r.id for r in spark.read.parquet(f"{out}/members").select("id").collect())
+    store = BatchStore(spark, out)
+    members = sorted(r.id for r in store.read("shop_member", MEMBER.schema).select("id").collect())
     assert members == accepted and len(set(members)) == len(members)
-    quarantined = spark.read.parquet(f"{out}/quarantine")
+    quarantined = store.read("quarantine", forms.LEDGER)
     assert quarantined.count() == quarantined.select("seq").distinct().count() == len(got) - len(accepted)
 
 
@@ -230,22 +246,38 @@ def test_streams_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_registration_batch_replay_after_a_stop(spark, work):
-    # A micro-batch stops after its decisions are written; replaying it and
-    # running the next batch hands out every id exactly once.
+def test_registration_stream_survives_a_stop_while_writing(spark, work, monkeypatch):
+    # A micro-batch stops after part of its ledger is written; after the restart
+    # every id is handed out once and equals that of the batch load.
     root = data_dir("sf0.01")
-    _stage_stream_files(spark, root, f"{work}/staged", 2)
-    out = f"{work}/out"
+    landing, out, ckpt = f"{work}/landing", f"{work}/out", f"{work}/ckpt"
+    _stage_stream_files(spark, root, f"{work}/staged", 3)
     members = spark.read.schema(MEMBER.schema).parquet(f"{root}/shop_member.parquet")
-    members.where(F.col("email").isNotNull()).select(F.lower("email").alias("key"), "id").distinct() \
-        .write.parquet(f"{out}/baseline_keys")
-    base_id = members.agg(F.max("id")).first()[0]
-    first = spark.read.schema(WEB_FORM.schema).parquet(f"{work}/staged/batch-000")
-    second = spark.read.schema(WEB_FORM.schema).parquet(f"{work}/staged/batch-001")
-    forms.process_registration_batch(spark, first, out, 0, base_id)
-    forms.process_registration_batch(spark, first, out, 0, base_id)
-    forms.process_registration_batch(spark, second, out, 1, base_id)
-    got = rows_of_spark(forms.read_registration_stream(spark, out))
-    assert got == rows_of_spark(forms.registration_stream(spark, root))
-    ids = [r.id for r in spark.read.parquet(f"{out}/members").select("id").collect()]
-    assert len(ids) == len(set(ids)) == sum(1 for r in got if r[1] == "accepted")
+
+    def run():
+        stream = spark.readStream.schema(WEB_FORM.schema).option("recursiveFileLookup", "true").parquet(landing)
+        forms.start_registration_stream(stream, members, out, ckpt).awaitTermination()
+
+    write = Batch.write
+
+    def stopping(self, name, rows):
+        write(self, name, rows.limit(20))
+        raise RuntimeError("stopped for the test")
+
+    for i in range(3):
+        shutil.copytree(f"{work}/staged/batch-{i:03d}", f"{landing}/batch-{i:03d}")
+        with monkeypatch.context() as m:
+            m.setattr(Batch, "write", stopping)
+            with pytest.raises(StreamingQueryException):
+                run()
+        run()
+    expected = loads.member_registration(spark, root).select("seq", "outcome", "member_id", "email")
+    assert rows_of_spark(forms.read_registration_stream(spark, out).drop("created_at")) == rows_of_spark(expected)
+    # Posts delivered again change nothing; one older than those decided stops the stream.
+    shutil.copytree(f"{work}/staged/batch-001", f"{landing}/again")
+    run()
+    assert forms.read_registration_stream(spark, out).count() == expected.count()
+    old = spark.read.schema(WEB_FORM.schema).parquet(f"{work}/staged/batch-000").where("form = 'register'").limit(1)
+    old.withColumn("seq", F.lit(-5).cast("long")).write.parquet(f"{landing}/old")
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        run()
