@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backroom.functions.coerce import audit_timestamp, whole_number
+from backroom.functions.text import norm
+from backroom.operators.asof import join_as_of
 from backroom.operators.current import latest_version
 from backroom.operators.sequence import number_within
+from backroom.plans.accounts import MEMBER_LOGIN_AUDIT_SQL, member_login_audit
 from backroom.schemas import INT32_MAX, INT32_MIN, SPECS, TableSpec
 from backroom.session import materialize, scratch_path
 from backroom.sources.sinks import commit_version, new_version, version_path
@@ -96,6 +99,30 @@ def edit_log(edits: DataFrame, current: dict[str, DataFrame], categories: DataFr
         "edit-log")
 
 
+def status_edits(t: Tables) -> DataFrame:
+    """Applied edits of member statuses: seq, posted_at, member_id, status and who made them."""
+    asked = t.shop_edit.where((F.col("field") == "status") & F.coalesce("product_id", "order_id").isNull()
+                              & F.col("member_id").isNotNull()).distinct()
+    named = asked.select("seq", "posted_at", F.lit("shop_member").alias("table_name"), F.col("member_id").alias("row_id"), "field", "value")
+    judged = _judged(named, latest_version(t.shop_member), SPECS["shop_member"], t.shop_category)
+    return judged.where(F.col("outcome") == "applied").join(asked.select("seq", "admin_id"), "seq").select(
+        "seq", "posted_at", F.col("row_id").alias("member_id"), F.col("new_value").alias("status"), "admin_id")
+
+
+def suspended_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Logins by members whose account was not enabled at that moment, with the edit that had set the status.
+
+    The stored status holds until the first edit of it.
+    """
+    t = Tables(spark, root)
+    logins = member_login_audit(spark, root).where(F.col("outcome") == "ok").drop("outcome")
+    edits = status_edits(t).withColumnRenamed("seq", "edit_seq")
+    known = join_as_of(logins, edits, "member_id", "posted_at", "edit_seq", ["status", "admin_id"])
+    return known.withColumn("status", F.when(F.col("fact_edit_seq").isNull(), F.col("member_status")).otherwise(F.col("fact_status"))) \
+        .where(norm("status") != "enabled") \
+        .select("seq", "posted_at", "member_id", "status", F.col("fact_edit_seq").alias("edit_seq"), F.col("fact_admin_id").alias("admin_id"))
+
+
 def edited_rows(current: DataFrame, log: DataFrame, spec: TableSpec) -> DataFrame:
     """Current rows with the last applied value of every edited field.
 
@@ -190,3 +217,19 @@ SELECT seq, table_name, row_id, field, outcome,
 FROM decided WHERE outcome = 'applied' WINDOW w AS (PARTITION BY table_name, row_id, field ORDER BY seq)
 UNION ALL SELECT seq, table_name, row_id, field, outcome, NULL, NULL FROM decided WHERE outcome <> 'applied'
 """
+
+SUSPENDED_LOGINS_SQL = f"""
+WITH logins AS (SELECT * FROM ({MEMBER_LOGIN_AUDIT_SQL}) WHERE outcome = 'ok'),
+edits AS (
+    SELECT DISTINCT e.* FROM shop_edit e
+    JOIN ({APPLY_EDITS_SQL}) a ON a.seq = e.seq AND a.outcome = 'applied' AND a.table_name = 'shop_member' AND a.field = 'status'
+),
+known AS (
+    SELECT l.seq, l.posted_at, l.member_id, l.member_status, max(e.seq) AS edit_seq
+    FROM logins l LEFT JOIN edits e ON e.member_id = l.member_id AND e.posted_at <= l.posted_at
+    GROUP BY ALL
+)
+SELECT k.seq, k.posted_at, k.member_id, CASE WHEN e.seq IS NULL THEN member_status ELSE e.value END AS status, edit_seq, e.admin_id
+FROM known k LEFT JOIN edits e ON e.seq = k.edit_seq
+WHERE lower(regexp_replace(CASE WHEN e.seq IS NULL THEN member_status ELSE e.value END, '^\\s+|\\s+$', '', 'g')) <> 'enabled'
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.functions.text import email_shape_ok, is_blank
-from backroom.schemas import INT32_MAX, INT32_MIN, STATUS_DOMAINS, STORE_TABLES, TableSpec
+from backroom.schemas import INT32_MAX, INT32_MIN, SPECS, STATUS_DOMAINS, STORE_TABLES, TableSpec
 from backroom.sources.tables import Tables
 
 VIOLATION_COLS = ["table_name", "rule", "column_name", "row_key"]
@@ -38,7 +38,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _row_rules(df: DataFrame, spec: TableSpec, checks: list[tuple[str, str, Column]]) -> DataFrame:
+def row_rules(df: DataFrame, spec: TableSpec, checks: list[tuple[str, str, Column]]) -> DataFrame:
     """One pass over a table: a row per (rule, column) whose check is true."""
     hits = F.filter(
         F.array(*[F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
@@ -52,15 +52,22 @@ def _row_rules(df: DataFrame, spec: TableSpec, checks: list[tuple[str, str, Colu
     )
 
 
+def row_checks(spec: TableSpec) -> list[tuple[str, str, Column]]:
+    """Every rule a row of the table can break by itself: rule, column, condition."""
+    return ([("not_null", c, F.col(c).isNull()) for c in spec.not_null]
+            + [("too_long", c, F.length(c) > n) for c, n in spec.lengths.items()]
+            + [("out_of_range", c, ~F.col(c).between(INT32_MIN, INT32_MAX)) for c in spec.long_columns])
+
+
 def null_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
     checks = [("not_null", c, F.col(c).isNull()) for c in spec.not_null]
-    return _row_rules(df, spec, checks)
+    return row_rules(df, spec, checks)
 
 
 def size_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
     checks = [("too_long", c, F.length(c) > n) for c, n in spec.lengths.items()]
     checks += [("out_of_range", c, ~F.col(c).between(INT32_MIN, INT32_MAX)) for c in spec.long_columns]
-    return _row_rules(df, spec, checks)
+    return row_rules(df, spec, checks)
 
 
 def primary_key_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -84,18 +91,31 @@ def unique_violations_of(df: DataFrame, spec: TableSpec, column: str) -> DataFra
     )
 
 
-def foreign_key_violations_of(child: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> DataFrame:
-    frames = []
-    for fk in spec.foreign_keys:
-        ids = parents[fk.parent].select(F.col(fk.parent_column).alias("_ref")).distinct()
-        frames.append(
-            child.where(F.col(fk.column).isNotNull())
-            .join(ids, F.col(fk.column) == F.col("_ref"), "left_anti")
-            .select(F.lit(spec.name).alias("table_name"), F.lit(fk.column).alias("column_name"),
-                    row_key(spec).alias("row_key"), F.col(fk.column).alias("missing_value"))
-            .distinct()
-        )
-    return _union(frames)
+def references(child: DataFrame, spec: TableSpec) -> DataFrame:
+    """The filled foreign keys of a table's rows, all taken in one scan: parent, value and the row that holds it."""
+    held = F.array(*[F.struct(F.lit(fk.parent).alias("parent"), F.lit(fk.column).alias("column_name"),
+                              F.col(fk.column).alias("missing_value")) for fk in spec.foreign_keys])
+    return (
+        child.select(row_key(spec).alias("row_key"), F.explode(F.filter(held, lambda x: x["missing_value"].isNotNull())).alias("r"))
+        .select(F.lit(spec.name).alias("table_name"), "row_key", "r.*")
+    )
+
+
+def foreign_key_violations_of(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
+    """References to missing parents, for the tables in `children`.
+
+    References of all tables meet the ids of all parents in one join, tagged with
+    the parent's name, so every table is read once for its references and once
+    for its ids. A parent that very many rows name is split by adaptive execution.
+    """
+    named = {(fk.parent, fk.parent_column) for name in children for fk in SPECS[name].foreign_keys}
+    ids = _union([parents[parent].select(F.lit(parent).alias("parent"), F.col(column).alias("missing_value"))
+                  for parent, column in sorted(named)])
+    return (
+        _union([references(rows, SPECS[name]) for name, rows in children.items()])
+        .join(ids, ["parent", "missing_value"], "left_anti")
+        .select("table_name", "column_name", "row_key", "missing_value").distinct()
+    )
 
 
 def null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -125,9 +145,8 @@ def unique_violations(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """References to rows that do not exist, for every foreign key."""
     t = Tables(spark, root)
-    parents = {s.name: t.get(s.name) for s in STORE_TABLES}
-    return _union([foreign_key_violations_of(t.get(s.name), s, parents)
-                   for s in STORE_TABLES if s.foreign_keys])
+    tables = {s.name: t.get(s.name) for s in STORE_TABLES}
+    return foreign_key_violations_of({s.name: tables[s.name] for s in STORE_TABLES if s.foreign_keys}, tables)
 
 
 def form_violations_of(signups: DataFrame, required: list[str], email_col: str = "email") -> DataFrame:
@@ -163,15 +182,8 @@ def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts per table and rule from the null, size, key, unique and reference checks."""
     t = Tables(spark, root)
     # One pass per table for every row rule (not_null, too_long, out_of_range).
-    row_rules = [
-        _row_rules(t.get(s.name), s,
-                   [("not_null", c, F.col(c).isNull()) for c in s.not_null]
-                   + [("too_long", c, F.length(c) > n) for c, n in s.lengths.items()]
-                   + [("out_of_range", c, ~F.col(c).between(INT32_MIN, INT32_MAX)) for c in s.long_columns])
-        for s in STORE_TABLES
-    ]
     parts = [
-        _union(row_rules).select("table_name", "rule"),
+        _union([row_rules(t.get(s.name), s, row_checks(s)) for s in STORE_TABLES]).select("table_name", "rule"),
         # Only the number of duplicated keys counts here, so one grouped count per
         # table suffices (the distinct-row count needs a second shuffle).
         _union([t.get(s.name).groupBy(*s.primary_key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)

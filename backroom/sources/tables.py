@@ -7,12 +7,17 @@ the Parquet scan gets column pruning and filter pushdown.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from backroom.schemas import ALL_TABLES, SPECS, TableSpec
 
+FOOTER_THREADS = 32
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
@@ -28,8 +33,8 @@ def _same_type(declared: T.DataType, stored: T.DataType) -> bool:
     return type(declared) is type(stored)
 
 
-def check_schema(spec: TableSpec, stored: T.StructType) -> None:
-    """Raise `SchemaMismatch` unless every declared column is stored with its type."""
+def check_schema(spec: TableSpec, stored: T.StructType, where: str) -> None:
+    """Raise `SchemaMismatch` unless every declared column is stored with its type in the file `where`."""
     found = {f.name: f.dataType for f in stored.fields}
     problems = []
     for name, dtype in spec.columns:
@@ -38,20 +43,46 @@ def check_schema(spec: TableSpec, stored: T.StructType) -> None:
         elif not _same_type(dtype, found[name]):
             problems.append(f"{name}: stored as {found[name].simpleString()}, declared {dtype.simpleString()}")
     if problems:
-        raise SchemaMismatch(f"{spec.name}: " + "; ".join(problems))
+        raise SchemaMismatch(f"{spec.name}, {where}: " + "; ".join(problems))
+
+
+def stored_schemas(spark: SparkSession, path: str) -> dict[str, T.StructType]:
+    """The different schemas found among the Parquet files of a table, each under the first file that has it.
+
+    Every file's footer is read, and nothing else, by many threads at once through
+    the file systems Spark is set up for.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    files = spark.read.parquet(path).inputFiles()
+
+    def written(file: str) -> str:
+        source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+            jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), conf)
+        reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    found: dict[str, str] = {}
+    with ThreadPoolExecutor(FOOTER_THREADS) as threads:
+        for file, schema in zip(files, threads.map(written, files)):
+            found.setdefault(schema, file)
+    return {file: spark.read.parquet(unquote(file)).schema for file in found.values()}
 
 
 def read_table(spark: SparkSession, root: str, name: str, strict: bool = False) -> DataFrame:
     """Read one shop table with its declared schema.
 
-    With `strict`, the stored schema (taken from the Parquet footers, no data
-    scan) is checked first, so a missing column or a changed type fails the job
-    instead of reading as NULL or being cast.
+    With `strict`, the schema of every part file is checked first, so a column
+    missing or of another type in any of them fails the job instead of reading as
+    NULL or being cast.
     """
     spec = SPECS[name]
     path = table_path(root, name)
     if strict:
-        check_schema(spec, spark.read.parquet(path).schema)
+        for file, schema in stored_schemas(spark, path).items():
+            check_schema(spec, schema, file)
     return spark.read.schema(spec.schema).parquet(path)
 
 

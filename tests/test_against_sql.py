@@ -2,7 +2,7 @@
 
 import pytest
 
-from backroom.plans import accounts, catalog, edits, imports, loads, quality, sales, support
+from backroom.plans import accounts, catalog, edits, imports, loads, quality, quality_changes, sales, support
 from backroom.sources import files, tables
 from backroom.streaming import forms, orders
 from compare import assert_same, duck
@@ -31,7 +31,8 @@ CASES = [
                  "coerce_fields", "image_file_name", "primary_image_flag"]),
         (tables, ["table_scan"]),
         (files, ["upload_reconciliation"]),
-        (edits, ["apply_edits"]),
+        (edits, ["apply_edits", "suspended_logins"]),
+        (quality_changes, ["quality_changes"]),
         (imports, ["shop_import"]),
         (forms, ["login_failure_alerts", "hourly_form_traffic", "registration_stream"]),
         (orders, ["order_state_stream"]),

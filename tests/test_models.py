@@ -133,7 +133,7 @@ def test_quality_checks_find_exactly_injected_faults(spark):
     assert sizes == {("out_of_range", "price", str(ids[1]))}
     cats = spark.createDataFrame([(1, "x")], "id long, name string")
     fks = {(r.row_key, r.missing_value) for r in
-           foreign_key_violations_of(broken, SPECS["shop_product"], {"shop_category": cats}).collect()}
+           foreign_key_violations_of({"shop_product": broken}, {"shop_category": cats}).collect()}
     assert fks == {(str(ids[2]), 99999)}
     # made-up member emails, one shared in two spellings
     members = spark.createDataFrame([(1, "A@x"), (2, "a@X"), (3, "b@x"), (3, "b@x")], "id long, email string")

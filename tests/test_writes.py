@@ -46,6 +46,19 @@ def test_strict_read_fails_on_schema_mismatch(spark, work):
         read_table(spark, work, "shop_category", strict=True)
 
 
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_strict_read_checks_every_part_file(spark, work, order):
+    # Made-up part files: one as declared, one with a narrower id, one without a name.
+    for place, other in enumerate(order):
+        narrow, short = ("id int, name string", "id long") if other else ("id long, name string",) * 2
+        spark.createDataFrame([(1, "x")], narrow).coalesce(1).write.parquet(f"{work}/a/shop_role.parquet/part={place} 1%")
+        spark.createDataFrame([(1, "x")[:2 - other]], short).coalesce(1).write.parquet(f"{work}/b/shop_role.parquet/part={place}")
+    with pytest.raises(SchemaMismatch, match="id: stored as int"):
+        read_table(spark, f"{work}/a", "shop_role", strict=True)
+    with pytest.raises(SchemaMismatch, match="name: missing"):
+        read_table(spark, f"{work}/b", "shop_role", strict=True)
+
+
 def test_table_scan_counts(spark):
     root = data_dir("odd")
     got = {r.table_name: (r.rows, r.distinct_rows) for r in table_scan(spark, root).collect()}
