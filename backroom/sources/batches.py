@@ -93,9 +93,10 @@ class BatchStore:
         yield batch
         self._record(number, number, folder, batch)
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """All recorded rows of one table."""
+    def read(self, name: str, schema: T.StructType, last_only: bool = False) -> DataFrame:
+        """All recorded rows of one table, or those of its last batch, for tables that every batch writes anew."""
         paths = [f"{self.root}/batches/{r['folder']}/{name}" for r in self.log() if name in r["tables"]]
+        paths = paths[-1:] if last_only else paths
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
     def merge(self) -> None:

@@ -4,6 +4,7 @@ import pytest
 
 from backroom.plans import accounts, catalog, edits, imports, loads, quality, quality_changes, sales, support
 from backroom.sources import files, tables
+from backroom.streaming import catalog as live_catalog
 from backroom.streaming import forms, orders
 from compare import assert_same, duck
 from shop_data import data_dir
@@ -30,7 +31,8 @@ CASES = [
         (loads, ["member_registration", "registration_daily_outcomes", "role_insert_if_absent",
                  "coerce_fields", "image_file_name", "primary_image_flag"]),
         (tables, ["table_scan"]),
-        (files, ["upload_reconciliation"]),
+        (files, ["upload_reconciliation", "image_store"]),
+        (live_catalog, ["catalog_stream"]),
         (edits, ["apply_edits", "suspended_logins"]),
         (quality_changes, ["quality_changes"]),
         (imports, ["shop_import"]),
