@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from backroom.functions.text import norm, price_label, recommended_mark
-from backroom.operators.current import latest_version, version_changes
+from backroom.operators.current import version_changes
 from backroom.plans.common import current_orders, current_products, lines
-from backroom.sources.sinks import write_snapshot
+from backroom.schemas import PRODUCT
+from backroom.session import scratch_path
+from backroom.sources.sinks import read_snapshot, write_snapshot
 from backroom.sources.tables import Tables
 
 _WS = re.compile(r"^\s+|\s+$", re.ASCII)
@@ -105,19 +107,21 @@ def category_list(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).shop_category.select("id", "name")
 
 
-def product_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per product id, all columns as stored."""
-    return latest_version(Tables(spark, root).shop_product, "id", "updated_at")
-
-
 def refresh_product_snapshot(spark: SparkSession, root: str, out_root: str) -> str:
-    """Write the current product state as a new snapshot version and commit it.
+    """Write the current row of every product as a new snapshot version and commit it.
 
     Returns the committed version. Readers use `read_snapshot(spark, out_root,
     "product_current_state")` and always see one complete snapshot, also after
     a run stopped midway.
     """
-    return write_snapshot(product_current_state(spark, root), out_root, "product_current_state")
+    return write_snapshot(current_products(Tables(spark, root)), out_root, "product_current_state")
+
+
+def product_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per product id, all columns as stored, from a snapshot in a fresh scratch folder."""
+    out_root = scratch_path(spark, "product_current_state")
+    refresh_product_snapshot(spark, root, out_root)
+    return read_snapshot(spark, out_root, "product_current_state", PRODUCT.schema)
 
 
 def product_change_log(spark: SparkSession, root: str) -> DataFrame:

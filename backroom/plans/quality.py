@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from backroom.functions.text import email_shape_ok, is_blank
 from backroom.schemas import INT32_MAX, INT32_MIN, SPECS, STATUS_DOMAINS, STORE_TABLES, TableSpec
+from backroom.session import materialize
 from backroom.sources.tables import Tables
 
-VIOLATION_COLS = ["table_name", "rule", "column_name", "row_key"]
+BROADCAST_KEYS = 200_000
+
 
 
 def row_key(spec: TableSpec) -> Column:
@@ -70,15 +72,34 @@ def size_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
     return row_rules(df, spec, checks)
 
 
-def primary_key_violations_of(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Key values held by several rows: how many rows and how many distinct rows."""
-    key = list(spec.primary_key)
-    return (
-        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy(*key).agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("rows") > 1)
-        .select(F.lit(spec.name).alias("table_name"), row_key(spec).alias("row_key"), "rows", "distinct_rows")
-    )
+def key_counts(rows: dict[str, DataFrame]) -> DataFrame:
+    """How many rows of each table hold each primary key: table_name, key (its parts as text), rows."""
+    def parts(name: str) -> Column:
+        # Arrays compare NULL elements as equal, so keys with NULL parts meet in joins.
+        return F.array(*[F.col(c).cast("string") for c in SPECS[name].primary_key]).alias("key")
+
+    return _union([df.groupBy(parts(n)).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "key", "rows")
+                   for n, df in rows.items()])
+
+
+def repeated_keys(rows: dict[str, DataFrame]) -> DataFrame:
+    """Key values held by several rows: how many rows and how many distinct rows.
+
+    Keys alone are counted first; whole rows are compared only where a key repeats.
+    """
+    repeated = materialize(key_counts(rows).where(F.col("rows") > 1), "repeated-keys")
+    found = {r["table_name"]: r["n"] for r in repeated.groupBy("table_name").agg(F.count("*").alias("n")).collect()}
+    parts = [repeated.limit(0).select("table_name", F.lit("").alias("row_key"), "rows", F.col("rows").alias("distinct_rows"))]
+    for name, n in found.items():
+        spec, keys = SPECS[name], repeated.where(F.col("table_name") == name).select("key")
+        held = F.array(*[F.col(c).cast("string") for c in spec.primary_key])
+        # One short key a row: broadcast while that is surely small.
+        whole = rows[name].withColumn("key", held).join(F.broadcast(keys) if n <= BROADCAST_KEYS else keys, "key", "left_semi")
+        parts.append(whole.groupBy("key", *rows[name].columns).agg(F.count(F.lit(1)).alias("_n"))
+                     .groupBy("key").agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+                     .select(F.lit(name).alias("table_name"), F.when(~F.exists("key", F.isnull), F.array_join("key", ",")).alias("row_key"),
+                             "rows", "distinct_rows"))
+    return _union(parts)
 
 
 def unique_violations_of(df: DataFrame, spec: TableSpec, column: str) -> DataFrame:
@@ -133,7 +154,7 @@ def size_violations(spark: SparkSession, root: str) -> DataFrame:
 def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Primary key values held by more than one row."""
     t = Tables(spark, root)
-    return _union([primary_key_violations_of(t.get(s.name), s) for s in STORE_TABLES])
+    return repeated_keys({s.name: t.get(s.name) for s in STORE_TABLES})
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -51,11 +51,6 @@ def _texts(*columns: str) -> Column:
     return F.array(*[F.col(c).cast("string") for c in columns])
 
 
-def _key_counts(rows: dict[str, DataFrame]) -> DataFrame:
-    return _union([df.groupBy(_texts(*SPECS[n].primary_key).alias("key")).agg(F.count("*").alias("rows"))
-                   .select(F.lit(n).alias("table_name"), "key", "rows") for n, df in rows.items()])
-
-
 def _unique_values(rows: dict[str, DataFrame]) -> DataFrame:
     return _union([df.where(F.col(c).isNotNull()).groupBy(F.lower(c).alias("value")).agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
                    .select(F.lit(n).alias("table_name"), F.lit(c).alias("column_name"), "value", "lowest", "highest")
@@ -88,7 +83,7 @@ def check_new_rows(spark: SparkSession, rows: dict[str, DataFrame], state_root:
             (F.lit(0) if resolved else one).cast("long").alias("appeared"), (one if resolved else F.lit(0)).cast("long").alias("resolved"))
 
     with store.batch(number) as out:
-        keys = out.write("keys", _key_counts(rows))
+        keys = out.write("keys", quality.key_counts(rows))
         had = known["keys"].join(keys.select("table_name", "key"), ["table_name", "key"], "left_semi").groupBy(
             "table_name", "key").agg(F.sum("rows").alias("had"))
         before = F.coalesce("had", F.lit(0))

@@ -13,24 +13,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from backroom.functions.text import norm
-from backroom.operators.current import latest_version
 from backroom.operators.sequence import number_within
 from backroom.plans.common import (
     current_orders, current_products, line_totals, lines, sale_amounts, sale_lines, sales,
 )
-from backroom.session import materialize
-from backroom.sources.sinks import write_snapshot
+from backroom.schemas import ORDER
+from backroom.session import materialize, scratch_path
+from backroom.sources.sinks import read_snapshot, write_snapshot
 from backroom.sources.tables import Tables, table_path
 
 
-def order_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per order id (latest `updated_at`), all columns as stored."""
-    return latest_version(Tables(spark, root).shop_order, "id", "updated_at")
+def refresh_order_snapshot(spark: SparkSession, root: str, out_root: str) -> str:
+    """Write the current row of every order as a new committed snapshot version."""
+    return write_snapshot(current_orders(Tables(spark, root)), out_root, "order_current_state")
 
 
-def refresh_order_snapshot(spark: SparkSession, root: str, out_root: str) -> str:
-    """Write the current order state as a new committed snapshot version."""
-    return write_snapshot(order_current_state(spark, root), out_root, "order_current_state")
+def order_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per order id (latest `updated_at`), from a snapshot in a fresh scratch folder."""
+    out_root = scratch_path(spark, "order_current_state")
+    refresh_order_snapshot(spark, root, out_root)
+    return read_snapshot(spark, out_root, "order_current_state", ORDER.schema)
 
 
 def revenue_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ attempt left behind is never read.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -99,10 +99,11 @@ class BatchStore:
         paths = paths[-1:] if last_only else paths
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def merge(self) -> None:
+    def merge(self, reduced: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
         """Rewrite all recorded batches as one, so that many small ones don't slow down reading.
 
-        Readers switch over when the merged batch is recorded. The files of the old
+        `reduced` names tables of which only a part still counts, such as the last
+        version of each row, with the function that keeps it. Readers switch over when the merged batch is recorded. The files of the old
         ones stay for readers that have begun, until an operator removes them.
         """
         log = self.log()
@@ -112,7 +113,7 @@ class BatchStore:
         batch = Batch(self.spark, f"{self.root}/batches/{folder}")
         for name in sorted({n for r in log for n in r["tables"]}):
             parts = [self.spark.read.parquet(f"{self.root}/batches/{r['folder']}/{name}") for r in log if name in r["tables"]]
-            batch.write(name, reduce(DataFrame.unionByName, parts))
+            batch.write(name, (reduced or {}).get(name, lambda rows: rows)(reduce(DataFrame.unionByName, parts)))
         names = {n for r in log for n in r["marks"] or {}}
         batch.marks = {n: max(r["marks"][n] for r in log if n in (r["marks"] or {})) for n in names}
         self._record(log[0]["first"], log[-1]["last"], folder, batch)

@@ -181,12 +181,12 @@ def hourly_form_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 LEDGER = REGISTRATION_LEDGER
 EMAIL_KEYS = T.StructType([T.StructField("key", T.StringType()), T.StructField("id", T.LongType())])
-# Posts as they leave the keyed step. Rows with `holder` carry no post but the
-# seq of the post that holds the email `key`.
-DECIDABLE = T.StructType([
-    T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("posted_at", T.TimestampNTZType()),
-    *[T.StructField(c, T.StringType()) for c in REGISTRATION_FIELDS],
-    T.StructField("_bad", T.BooleanType()), T.StructField("_long", T.BooleanType()), T.StructField("holder", T.LongType()),
+# Posts at the keyed step, few columns wide because Python handles each email by
+# itself. `post` holds the posted fields; a row without it tells the seq of the
+# post that holds the email `key`.
+KEYED_POSTS = T.StructType([
+    T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("fit", T.BooleanType()),
+    T.StructField("post", T.ArrayType(T.StringType())),
 ])
 BAD_POST_GROUPS = 997
 
@@ -202,30 +202,34 @@ def _hold_emails(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState)
     posts before all others.
     """
     holder = state.get[0] if state.exists else None
-    first = None
+    first, posted = holder, False
     for chunk in chunks:
-        fit = chunk.loc[~(chunk["_bad"] | chunk["_long"]), "seq"]
+        seq = chunk["seq"].to_numpy()
+        fit = seq[chunk["fit"].to_numpy(bool)]
         if holder is None and len(fit):
             first = int(fit.min()) if first is None else min(first, int(fit.min()))
-        yield chunk[chunk["seq"] != BEFORE_ALL_POSTS].assign(holder=None)
-    if first is not None:
+        arrived = seq != BEFORE_ALL_POSTS
+        if arrived.any():
+            posted = True
+            yield chunk if arrived.all() else chunk[arrived]
+    if first != holder:
         state.update((first,))
-    if holder is not None or first is not None:
-        found = {"key": key[0], "holder": first if holder is None else holder}
-        yield pd.DataFrame({name: [found.get(name)] for name in DECIDABLE.fieldNames()})
+    if posted and first is not None:
+        yield pd.DataFrame({"key": [key[0]], "seq": [first], "fit": [True], "post": [None]})
 
 
 def _with_holders(posts: DataFrame, stored_emails: DataFrame) -> DataFrame:
-    """Sign-up posts, judged by themselves, next to the holders of their emails."""
-    judged = judged_posts(posts.where(F.col("form") == "register").select("seq", "posted_at", *REGISTRATION_FIELDS))
+    """Sign-up posts next to the holders of their emails."""
+    judged = judged_posts(posts.where(F.col("form") == "register"))
     # Malformed posts hold no email and may lack one; spread them over groups no email can name.
     spread = F.concat(F.lit("-"), (F.col("seq") % BAD_POST_GROUPS).cast("string"))
-    judged = judged.withColumn("key", F.when(F.col("_bad"), spread).otherwise(F.col("_key")))
-    values = {"seq": F.lit(BEFORE_ALL_POSTS), "_bad": F.lit(False), "_long": F.lit(False)}
-    stored = stored_emails.select(*[values.get(f.name, F.col("key") if f.name == "key" else F.lit(None)).cast(f.dataType).alias(f.name)
-                                    for f in DECIDABLE.fields[:-1]])
-    return stored.unionByName(judged.select(*stored.columns)).groupBy("key").applyInPandasWithState(
-        _hold_emails, DECIDABLE, "seq long", "append", GroupStateTimeout.NoTimeout)
+    arrived = judged.select(F.when(F.col("_bad"), spread).otherwise(F.col("_key")).alias("key"), "seq",
+                            (~F.col("_bad") & ~F.col("_long")).alias("fit"),
+                            F.array(F.col("posted_at").cast("string"), *REGISTRATION_FIELDS).alias("post"))
+    stored = stored_emails.select("key", F.lit(BEFORE_ALL_POSTS).alias("seq"), F.lit(True).alias("fit"),
+                                  F.lit(None).cast("array<string>").alias("post"))
+    return stored.unionByName(arrived).groupBy("key").applyInPandasWithState(
+        _hold_emails, KEYED_POSTS, "seq long", "append", GroupStateTimeout.NoTimeout)
 
 
 def process_registration_batch(batch: DataFrame, store: BatchStore, number: int, base_id: int) -> None:
@@ -239,7 +243,9 @@ def process_registration_batch(batch: DataFrame, store: BatchStore, number: int,
     # Several actions below use the micro-batch; it is kept for their duration only.
     batch = batch.persist()
     try:
-        posts = batch.where(F.col("seq").isNotNull()).drop("holder").distinct()
+        fields = {c: F.col("post")[i + 1] for i, c in enumerate(REGISTRATION_FIELDS)}
+        posts = batch.where(F.col("post").isNotNull()).distinct().select(
+            "key", "seq", F.col("post")[0].cast("timestamp_ntz").alias("posted_at"), *[v.alias(c) for c, v in fields.items()])
         lowest, highest = posts.agg(F.min("seq"), F.max("seq")).first()
         decided_to = store.mark("seq")
         if highest is None:
@@ -254,9 +260,9 @@ def process_registration_batch(batch: DataFrame, store: BatchStore, number: int,
                 return
         if number <= store.last():
             raise ValueError(f"{store.root} holds sign-ups of another checkpoint")
-        holders = batch.where(F.col("holder").isNotNull()).select("key", "holder")
+        holders = batch.where(F.col("post").isNull()).select("key", F.col("seq").alias("holder"))
         outcome = registration_outcome(F.col("holder"))
-        decided = posts.join(holders, "key", "left").withColumn("outcome", outcome).persist()
+        decided = judged_posts(posts).join(holders, "key", "left").withColumn("outcome", outcome).persist()
         base = max(base_id, store.mark("id") or 0)
         ids = assign_ids(decided.where(F.col("outcome") == "accepted").select("seq"), ["seq"], base, "member_id")
         ok = F.col("outcome") == "accepted"

@@ -4,10 +4,10 @@ The order export delivers each order once per version, in any order. A
 streaming aggregation keyed by order id keeps, in Spark's fault-tolerant state
 store, the version with the greatest `updated_at` seen so far; an older or
 repeated version never replaces it. In update mode each micro-batch emits only
-the orders whose kept version changed, and those rows are appended to the
-current-state table. Reading the table takes the latest version per id, so a
-micro-batch replayed after a restart (same rows again) changes nothing, and a
-reader always sees one current row per order.
+the orders whose kept version changed, and those rows enter the current-state
+table as one batch. Reading the table takes the latest version per id, so a
+reader always sees one current row per order; every `MERGE_EVERY` micro-batches
+the versions since replaced are dropped from the table.
 
 For very large key counts, run with the RocksDB state store provider
 (`spark.sql.streaming.stateStore.providerClass`).
@@ -23,16 +23,13 @@ from pyspark.sql.streaming import StreamingQuery
 from backroom.operators.current import latest_version
 from backroom.schemas import ORDER
 from backroom.session import scratch_path
-from backroom.sources.sinks import append_rows, read_or_empty
+from backroom.sources.batches import BatchStore
 from backroom.streaming.sources import table_stream
 
 STATE_COLUMNS = ["pay_status", "ship_status", "is_deleted", "updated_at"]
 
-CURRENT_SINK = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("pay_status", T.StringType()),
-    T.StructField("ship_status", T.StringType()), T.StructField("is_deleted", T.BooleanType()),
-    T.StructField("updated_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType()),
-])
+CURRENT = T.StructType([f for f in ORDER.schema.fields if f.name in ("id", *STATE_COLUMNS)])
+MERGE_EVERY = 50
 
 
 def start_order_state_stream(versions: DataFrame, table_path: str, checkpoint: str,
@@ -43,8 +40,14 @@ def start_order_state_stream(versions: DataFrame, table_path: str, checkpoint: s
         .select("id", *[F.col(f"v.{c}").alias(c) for c in STATE_COLUMNS])
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_rows(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_path)
+    store = BatchStore(versions.sparkSession, table_path)
+
+    def write(batch: DataFrame, number: int) -> None:
+        if number > store.last():          # else replayed after it was recorded
+            with store.batch(number) as out:
+                out.write("orders", batch)
+            if len(store.log()) >= MERGE_EVERY:
+                store.merge({"orders": latest_version})
 
     w = latest.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
@@ -52,8 +55,7 @@ def start_order_state_stream(versions: DataFrame, table_path: str, checkpoint: s
 
 def read_order_state(spark: SparkSession, table_path: str) -> DataFrame:
     """One current row per order id from the upsert log."""
-    log = read_or_empty(spark, table_path, CURRENT_SINK)
-    return latest_version(log.drop("batch_id"), "id", "updated_at")
+    return latest_version(BatchStore(spark, table_path).read("orders", CURRENT))
 
 
 def order_state_stream(spark: SparkSession, root: str) -> DataFrame:
