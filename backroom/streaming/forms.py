@@ -181,55 +181,59 @@ def hourly_form_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 LEDGER = REGISTRATION_LEDGER
 EMAIL_KEYS = T.StructType([T.StructField("key", T.StringType()), T.StructField("id", T.LongType())])
-# Posts at the keyed step, few columns wide because Python handles each email by
-# itself. `post` holds the posted fields; a row without it tells the seq of the
-# post that holds the email `key`.
+# Posts at the stateful step. `post` holds the posted fields; a row without it tells
+# the seq of the post that holds the email `key`.
 KEYED_POSTS = T.StructType([
     T.StructField("key", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("fit", T.BooleanType()),
     T.StructField("post", T.ArrayType(T.StringType())),
 ])
-BAD_POST_GROUPS = 997
+# Python needs about as long for a group as for hundreds of its rows, so emails
+# share groups of about this many stored ones.
+EMAILS_PER_GROUP = 128
+LEAST_GROUPS = 64
 
 
 class OutOfOrder(ValueError):
     """A post arrived after one with a greater seq was decided."""
 
 
-def _hold_emails(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Pass on the posts of one email and tell which post holds it.
+def _hold_emails(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass on the posts of a group of emails and tell which post holds each email.
 
-    The state keeps the seq of the first acceptable post. Stored members come as
-    posts before all others.
+    The state keeps the seq of the first acceptable post of every email. Stored
+    members come as posts before all others.
     """
-    holder = state.get[0] if state.exists else None
-    first, posted = holder, False
+    held = dict(zip(*state.get)) if state.exists else {}
+    new: dict[str, int] = {}
+    asked: set[str] = set()
     for chunk in chunks:
-        seq = chunk["seq"].to_numpy()
-        fit = seq[chunk["fit"].to_numpy(bool)]
-        if holder is None and len(fit):
-            first = int(fit.min()) if first is None else min(first, int(fit.min()))
-        arrived = seq != BEFORE_ALL_POSTS
-        if arrived.any():
-            posted = True
-            yield chunk if arrived.all() else chunk[arrived]
-    if first != holder:
-        state.update((first,))
-    if posted and first is not None:
-        yield pd.DataFrame({"key": [key[0]], "seq": [first], "fit": [True], "post": [None]})
-
-
-def _with_holders(posts: DataFrame, stored_emails: DataFrame) -> DataFrame:
+        for email, seq in chunk[chunk["fit"].astype(bool)].groupby("key")["seq"].min().items():
+            if email not in held:
+                new[email] = min(int(seq), new.get(email, int(seq)))
+        posts = chunk.loc[chunk["seq"] != BEFORE_ALL_POSTS, KEYED_POSTS.fieldNames()]
+        if len(posts):
+            asked.update(posts["key"])
+            yield posts
+    if new:
+        held |= new
+        state.update((list(held), list(held.values())))
+    known = [email for email in asked if email in held]
+    if known:
+        yield pd.DataFrame({"key": known, "seq": [held[email] for email in known], "fit": True, "post": None})
+
+
+def _with_holders(posts: DataFrame, stored_emails: DataFrame, groups: int) -> DataFrame:
     """Sign-up posts next to the holders of their emails."""
     judged = judged_posts(posts.where(F.col("form") == "register"))
-    # Malformed posts hold no email and may lack one; spread them over groups no email can name.
-    spread = F.concat(F.lit("-"), (F.col("seq") % BAD_POST_GROUPS).cast("string"))
-    arrived = judged.select(F.when(F.col("_bad"), spread).otherwise(F.col("_key")).alias("key"), "seq",
+    # Malformed posts hold no email and may lack one; their seq spreads them.
+    arrived = judged.select(F.when(~F.col("_bad"), F.col("_key")).alias("key"), "seq",
                             (~F.col("_bad") & ~F.col("_long")).alias("fit"),
                             F.array(F.col("posted_at").cast("string"), *REGISTRATION_FIELDS).alias("post"))
     stored = stored_emails.select("key", F.lit(BEFORE_ALL_POSTS).alias("seq"), F.lit(True).alias("fit"),
                                   F.lit(None).cast("array<string>").alias("post"))
-    return stored.unionByName(arrived).groupBy("key").applyInPandasWithState(
-        _hold_emails, KEYED_POSTS, "seq long", "append", GroupStateTimeout.NoTimeout)
+    group = F.pmod(F.when(F.col("key").isNull(), F.col("seq")).otherwise(F.xxhash64("key")), F.lit(groups))
+    return stored.unionByName(arrived).withColumn("group", group).groupBy("group").applyInPandasWithState(
+        _hold_emails, KEYED_POSTS, "emails array<string>, seqs array<long>", "append", GroupStateTimeout.NoTimeout)
 
 
 def process_registration_batch(batch: DataFrame, store: BatchStore, number: int, base_id: int) -> None:
@@ -295,13 +299,14 @@ def start_registration_stream(posts: DataFrame, baseline_members: DataFrame, out
     if snapshot_version(spark, out_root, "stored_emails") is None:
         write_snapshot(baseline_members.groupBy(F.lower("email").alias("key")).agg(F.max("id").alias("id")), out_root, "stored_emails")
     version = version_path(out_root, "stored_emails", snapshot_version(spark, out_root, "stored_emails"))
-    base_id = spark.read.schema(EMAIL_KEYS).parquet(version).agg(F.max("id")).first()[0] or 0
+    emails, top = spark.read.schema(EMAIL_KEYS).parquet(version).agg(F.count("*"), F.max("id")).first()
+    base_id, groups = top or 0, max(LEAST_GROUPS, emails // EMAILS_PER_GROUP)      # the same after every restart
     store = BatchStore(spark, out_root)
 
     def write(batch: DataFrame, number: int) -> None:
         process_registration_batch(batch, store, number, base_id)
 
-    judged = _with_holders(posts, spark.readStream.schema(EMAIL_KEYS).parquet(version).where("key is not null"))
+    judged = _with_holders(posts, spark.readStream.schema(EMAIL_KEYS).parquet(version).where("key is not null"), groups)
     w = judged.writeStream.outputMode("append").foreachBatch(write)
     return w.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
