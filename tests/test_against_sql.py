@@ -2,7 +2,8 @@
 
 import pytest
 
-from backroom.plans import accounts, catalog, edits, imports, loads, quality, quality_changes, sales, support
+from backroom.plans import (account_merge, accounts, catalog, edits, imports, loads, quality, quality_changes, sales,
+                            support)
 from backroom.sources import files, tables
 from backroom.streaming import catalog as live_catalog
 from backroom.streaming import forms, orders
@@ -34,6 +35,7 @@ CASES = [
         (files, ["upload_reconciliation", "image_store"]),
         (live_catalog, ["catalog_stream"]),
         (edits, ["apply_edits", "suspended_logins"]),
+        (account_merge, ["account_merge"]),
         (quality_changes, ["quality_changes"]),
         (imports, ["shop_import"]),
         (forms, ["login_failure_alerts", "hourly_form_traffic", "registration_stream"]),

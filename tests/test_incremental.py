@@ -1,5 +1,6 @@
 """Jobs that follow changes step by step end where one run over everything does."""
 
+import collections
 import datetime as dt
 import random
 
@@ -7,11 +8,14 @@ from pyspark.sql import functions as F
 
 from backroom.operators.asof import join_as_of
 from backroom.plans import quality_changes as checks
+from backroom.plans.account_merge import merged_accounts, run_account_merge
 from backroom.plans.quality import quality_scorecard
 from backroom.schemas import CATEGORY, PRODUCT
 from backroom.session import scratch_path
 from backroom.sources import files
 from backroom.sources.batches import BatchStore
+from backroom.sources.sinks import snapshot_version, version_path
+from backroom.sources.tables import Tables
 from backroom.streaming import catalog as live
 from compare import rows_of_spark
 from shop_data import data_dir
@@ -44,6 +48,22 @@ def test_catalog_follows_changes_in_any_order(spark):
     assert now.count() > 0
 
 
+def test_merged_accounts_have_emails_of_their_own(spark):
+    root, out = data_dir("odd"), scratch_path(spark, "test-merge")
+    report = {r.member_id: r.kept_id for r in run_account_merge(spark, root, out).collect()}
+    merged = version_path(out, "merged", snapshot_version(spark, out, "merged"))
+    before, after = Tables(spark, root), Tables(spark, merged)
+    assert report and merged_accounts(after.shop_member).count() == 0
+    assert {r.id for r in after.shop_member.collect()} == {r.id for r in before.shop_member.collect()} - set(report)
+    carts = collections.Counter()
+    for r in before.shop_cart.collect():
+        carts[report.get(r.member_id, r.member_id), r.product_id] += r.qty or 0
+    assert {(r.member_id, r.product_id): r.qty or 0 for r in after.shop_cart.collect()} == dict(carts)
+    for name in ("shop_order", "shop_inquiry"):
+        owners = {r.id: report.get(r.member_id, r.member_id) for r in before.get(name).collect()}
+        assert {r.id: r.member_id for r in after.get(name).collect()} == owners
+
+
 def test_image_store_keeps_each_content_once(spark):
     root, out = data_dir("odd"), scratch_path(spark, "test-images")
     for _ in range(2):
