@@ -190,8 +190,7 @@ def run_member_registration(spark: SparkSession, root: str, out_root: str,
         members = stored_table(spark, root, out_root, "shop_member")
         with store.batch() as batch:
             ledger = batch.write("ledger", member_registration_frame(posts, members, _resolve_now(posts, now)))
-            batch.write("shop_member", new_members(ledger))
-            batch.write("quarantine", ledger.where(F.col("outcome") != "accepted"))
+            batch.write_all({"shop_member": new_members(ledger), "quarantine": ledger.where(F.col("outcome") != "accepted")})
     return store.read("ledger", REGISTRATION_LEDGER)
 
 
@@ -380,11 +379,11 @@ def run_product_intake(spark: SparkSession, root: str, out_root: str, now: dt.da
             ok = ledger.where(F.col("outcome") == "accepted")
             # Stock, recommendation and deletion take the table's column defaults; the
             # listing status is unlisted whatever the form sent.
-            batch.write("shop_product", conform(ok.select(
-                F.col("product_id").alias("id"), "category_id", "name", "price", F.lit("unlisted").alias("status"),
-                F.col("stamped_at").alias("created_at"), F.col("stamped_at").alias("updated_at")), PRODUCT))
-            batch.write("shop_image", conform(ok.select("product_id", F.inline("images")), IMAGE))
-            batch.write("quarantine", ledger.where(F.col("outcome") != "accepted"))
+            products = ok.select(F.col("product_id").alias("id"), "category_id", "name", "price", F.lit("unlisted").alias("status"),
+                                 F.col("stamped_at").alias("created_at"), F.col("stamped_at").alias("updated_at"))
+            batch.write_all({"shop_product": conform(products, PRODUCT),
+                             "shop_image": conform(ok.select("product_id", F.inline("images")), IMAGE),
+                             "quarantine": ledger.where(F.col("outcome") != "accepted")})
     return store.read("ledger", PRODUCT_LEDGER)
 
 
@@ -498,9 +497,7 @@ def run_admin_setup(spark: SparkSession, root: str, out_root: str, now: dt.datet
         stamp = _resolve_now(requests, now)
         rows["shop_admin"] = rows["shop_admin"].withColumns({"created_at": stamp, "updated_at": stamp})
         with store.batch() as batch:
-            batch.write("ledger", report)
-            for name in names:
-                batch.write(name, conform(rows[name], SPECS[name]))
+            batch.write_all({"ledger": report, **{name: conform(rows[name], SPECS[name]) for name in names}})
     return store.read("ledger", SETUP_LEDGER)
 
 

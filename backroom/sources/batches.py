@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
 
@@ -40,6 +41,11 @@ class Batch:
         self.tables.append(name)
         return self._spark.read.schema(rows.schema).parquet(f"{self._path}/{name}")
 
+    def write_all(self, tables: dict[str, DataFrame]) -> None:
+        """Store the batch's rows of several tables, side by side so that small ones don't wait for each other."""
+        with ThreadPoolExecutor(len(tables)) as threads:
+            list(threads.map(self.write, tables, tables.values()))
+
 
 class BatchStore:
     """The tables under `root`, each the union of its recorded batches.
