@@ -78,3 +78,24 @@ def materialize(df, purpose: str = "materialized"):
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one job, deleted together once no later step reads them.
+
+    Everything lies in one fresh folder under the checkpoint root. Tables that a
+    returned DataFrame still reads belong into `materialize` instead.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._path = spark, scratch_path(spark, purpose)
+
+    def store(self, df, name: str):
+        """Like `materialize`, into this folder; each name is used once."""
+        df.write.parquet(f"{self._path}/{name}")
+        return self._spark.read.schema(df.schema).parquet(f"{self._path}/{name}")
+
+    def clear(self) -> None:
+        """Delete the tables stored here."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._path)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
