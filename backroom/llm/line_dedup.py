@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from backroom.llm.common import BYTE_VALUES, slice_hashes, small_side, text_key
 from backroom.operators.ids import rank_in_order
-from backroom.session import materialize
+from backroom.session import Scratch, materialize
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _BATCH_BYTES = 1 << 19
@@ -90,40 +90,77 @@ def _chunks(width: int, min_words: int):
     return run
 
 
-def _runs(width: int, min_words: int):
-    def of_text(raw: bytes, repeated: np.ndarray) -> tuple[np.ndarray, bytes]:
-        """First words of all runs of `min_words` words with a repeated chunk, and the runs' joined digests."""
-        at = np.flatnonzero(np.isin(chunk_of_runs([raw], width, min_words)[1], repeated))
-        words = [raw[a:b] for a, b in zip(*(x.tolist() for x in word_bounds(np.frombuffer(raw, np.uint8))))]
-        begins = np.cumsum([0] + [len(w) + 1 for w in words])
-        plain = memoryview(b" ".join(words))
-        return at, b"".join(blake2b(plain[a:b], digest_size=16).digest()
-                            for a, b in zip(begins[at].tolist(), (begins[at + min_words] - 1).tolist()))
+def _digests(raw: bytes, starts: np.ndarray, stops: np.ndarray) -> bytes:
+    """Joined 128-bit digests of the words start to stop of a text, without the white space between them."""
+    words = [raw[a:b] for a, b in zip(*(x.tolist() for x in word_bounds(np.frombuffer(raw, np.uint8))))]
+    begins = np.cumsum([0] + [len(w) + 1 for w in words])
+    plain = memoryview(b" ".join(words))
+    return b"".join(blake2b(plain[a:b], digest_size=16).digest()
+                    for a, b in zip(begins[starts].tolist(), (begins[stops] - 1).tolist()))
 
+
+def _digested(pick: Callable, min_words: int):
+    """Digests of the passages that `pick` names in each text.
+
+    `pick` takes a text and its row's `picked` list and returns, for each
+    passage, its first word, how many runs of `min_words` words it holds, and
+    their chunk.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, digests, size = [], [], 0
+            places, runs, chunks, digests, size = [], [], [], [], 0
             for i, row in enumerate(batch["row"].to_pylist()):
-                at, digest = of_text(batch["text"][i].as_py(), batch["chunks"][i].values.to_numpy())
+                raw = batch["text"][i].as_py()
+                at, n, chunk = pick(raw, batch["picked"][i].values.to_numpy())
+                digests.append(_digests(raw, at, at + n + (min_words - 1)))
                 places.append((row << 32) + at)
-                digests.append(digest)
+                runs.append(n)
+                chunks.append(chunk)
                 size += len(at)
                 if size > 100_000 or i == len(batch) - 1:
                     both = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(places)), pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())],
-                        ["place", "high", "low"])
-                    places, digests, size = [], [], 0
+                    columns = [*map(np.concatenate, (places, runs, chunks)), both[:, 0].copy(), both[:, 1].copy()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                                     ["place", "runs", "chunk", "high", "low"])
+                    places, runs, chunks, digests, size = [], [], [], [], 0
     return run
 
 
+def _stretches(width: int, min_words: int):
+    def pick(raw: bytes, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches of neighbouring runs that share a repeated chunk."""
+        chunk = chunk_of_runs([raw], width, min_words)[1]
+        at = np.flatnonzero(np.append(True, chunk[1:] != chunk[:-1]))
+        n = np.diff(at, append=len(chunk))
+        found = np.isin(chunk[at], repeated)
+        return at[found], n[found], chunk[at[found]]
+    return pick
+
+
+def _single_runs(raw: bytes, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All runs of the given stretches, one by one."""
+    at = _unpacked(spans)
+    return at, np.ones_like(at), np.zeros_like(at)
+
+
+def _packed(place: Column, runs: Column) -> Column:
+    """First word and number of runs of a stretch as one number."""
+    return F.shiftleft(runs, 32).bitwiseOR(place.bitwiseAND(0xFFFFFFFF))
+
+
+def _unpacked(spans: np.ndarray) -> np.ndarray:
+    """First words of all runs of packed stretches, in order."""
+    at, n = spans & 0xFFFFFFFF, spans >> 32
+    return np.sort(np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum()))
+
+
 def _without(min_words: int):
     def cut(raw: bytes, at: np.ndarray) -> tuple[bytes, int]:
         """The text without the runs of words that start at `at`, and how many words went."""
         starts, stops = word_bounds(np.frombuffer(raw, np.uint8))
         if at[0] == _WHOLE:
             return b"", len(starts)
-        at = np.sort(at)
+        at = _unpacked(at)
         new = np.flatnonzero(np.diff(at) > min_words) + 1
         first, after = at[np.append(0, new)], at[np.append(new - 1, len(at) - 1)] + min_words
         rest, done = [], 0
@@ -165,47 +202,67 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame
     which spares licence notes and other short lines that many documents share.
     Each Chinese or Japanese character counts as a word.
 
-    Rolling hashes over words choose chunks of about half that length by
-    content (see `chunk_of_runs`), so that every repeated passage holds a
-    repeated chunk. Only runs of `min_words` words with such a chunk are
-    compared, by 128-bit digests of their text.
+    1. Rolling hashes over words choose chunks of about a third of that length
+       by content (see `chunk_of_runs`), so that every repeated passage holds a
+       repeated chunk.
+    2. Neighbouring runs of `min_words` words with the same repeated chunk form a
+       stretch. One that stood earlier, judged by the 128-bit digest of its
+       text, goes whole.
+    3. Only where a chunk stands in different surroundings, as at the ends of a
+       passage, are the runs of its stretches compared one by one.
 
     Every word that is removed remains at an earlier place. Null, empty and
     shorter texts are returned as they are. Repeated rows (same doc_id and text)
     count as one document. All columns are returned.
     """
-    width = (min_words + 1) // 2
+    width = (min_words + 2) // 3
+    scratch = Scratch(docs.sparkSession, "repeated-passages")
     keyed = docs.select("doc_id", text_key().alias("key"), F.col("text").cast("binary").alias("text"))
-    chunks = materialize(keyed.select("key", "text").mapInArrow(_chunks(width, min_words), "key long, chunk long"), "word-chunks")
-    repeated = small_side(materialize(chunks.groupBy("chunk").count().where("count > 1").select("chunk"),
-                                      "repeated-chunks"))
-    found = materialize(chunks.join(repeated, "chunk").groupBy("key").agg(F.collect_set("chunk").alias("chunks")),
-                        "found-chunks")
+    chunks = scratch.store(keyed.select("key", "text").mapInArrow(_chunks(width, min_words), "key long, chunk long"), "chunks")
+    repeated = small_side(scratch.store(chunks.groupBy("chunk").count().where("count > 1").select("chunk"), "repeated"))
+    found = scratch.store(chunks.join(repeated, "chunk").groupBy("key").agg(F.collect_set("chunk").alias("picked")), "found")
 
     # Rows are numbered by doc_id, those without one last, so that a place is a single number.
     rows = keyed.join(small_side(found.select("key")), "key", "left_semi").select(
         F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("order"), F.col("doc_id").isNull().alias("no_id"), "doc_id", "key",
         F.unhex(F.sha2("text", 256)).alias("digest")).distinct()
-    rows = materialize(rank_in_order(materialize(rows, "found-rows"), ["order", "no_id", "key"], "row")
-                       .select("doc_id", "key", "digest", "row"), "numbered-rows")
+    rows = scratch.store(rank_in_order(scratch.store(rows, "rows"), ["order", "no_id", "key"], "row")
+                         .select("doc_id", "key", "digest", "row"), "numbered")
     # Of equal texts only the first is searched; the others go whole.
-    searched = small_side(materialize(rows.groupBy("digest").agg(F.min("row").alias("row")).select("row"), "searched-rows"))
-    copies = rows.join(searched, "row", "left_anti").select("row", F.array(F.lit(_WHOLE)).alias("at"))
-    texts = keyed.alias("k").join(small_side(materialize(
-        rows.join(searched, "row").select("doc_id", "key", "row"), "searched-texts")).alias("r"),
-                                  F.col("k.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("k.key") == F.col("r.key")))
-    runs = materialize(
-        texts.select("k.key", "k.text", "r.row").join(_small_lists(found, "chunks", 8), "key").select("row", "text", "chunks")
-        .mapInArrow(_runs(width, min_words), "place long, high long, low long"), "word-runs")
-
-    first = small_side(materialize(
+    searched = small_side(scratch.store(rows.groupBy("digest").agg(F.min("row").alias("row")).select("row"), "searched"))
+    copies = rows.join(searched, "row", "left_anti").select("row", F.array(F.lit(_WHOLE).cast("long")).alias("at"))
+    searched = scratch.store(rows.join(searched, "row").select("doc_id", "key", "row"), "searched-rows")
+
+    def digested(picked: DataFrame, pick: Callable) -> DataFrame:
+        """`picked` has doc_id, key, row and the list `picked`."""
+        same_row = F.col("k.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("k.key") == F.col("p.key"))
+        return keyed.alias("k").join(picked.alias("p"), same_row).select("row", "text", "picked").mapInArrow(
+            _digested(pick, min_words), "place long, runs long, chunk long, high long, low long")
+
+    stretches = scratch.store(digested(_small_lists(scratch.store(searched.join(found, "key"), "picked-chunks"), "picked", 8),
+                                       _stretches(width, min_words)), "stretches")
+    same = ["chunk", "high", "low"]
+    first = small_side(scratch.store(stretches.groupBy(*same).agg(F.min("place").alias("first")), "first-stretches"))
+    stretches = scratch.store(stretches.join(first, same).select(
+        "place", "runs", "chunk", (F.col("place") >= F.col("first") + min_words).alias("gone")), "judged-stretches")
+
+    staying = stretches.where("not gone")
+    unclear = small_side(scratch.store(
+        staying.groupBy("chunk").agg(F.count("*").alias("n"), F.max("runs").alias("longest"))
+        .where((F.col("n") > 1) | (F.col("longest") >= min_words)).select("chunk"), "unclear-chunks"))
+    row, span = F.shiftright("place", 32).alias("row"), _packed(F.col("place"), F.col("runs")).alias("span")
+    closer = staying.join(unclear, "chunk").groupBy(row).agg(F.collect_list(span).alias("picked"))
+    runs = scratch.store(digested(_small_lists(scratch.store(searched.join(closer, "row"), "picked-stretches"), "picked", 8),
+                                  _single_runs).select("place", "runs", "high", "low"), "runs")
+    first = small_side(scratch.store(
         runs.groupBy("high", "low").agg(F.min("place").alias("first"), F.max("place").alias("last"))
         .where(F.col("last") >= F.col("first") + min_words).select("high", "low", "first"), "first-runs"))
-    gone = (runs.join(first, ["high", "low"]).where(F.col("place") >= F.col("first") + min_words)
-            .groupBy(F.shiftright("place", 32).alias("row"))
-            .agg(F.collect_set(F.col("place").bitwiseAND(0xFFFFFFFF).cast("int")).alias("at")).unionByName(copies))
+    gone = (stretches.where("gone").select("place", "runs")
+            .unionByName(runs.join(first, ["high", "low"]).where(F.col("place") >= F.col("first") + min_words).select("place", "runs"))
+            .groupBy(row).agg(F.collect_list(span).alias("at")).unionByName(copies))
     gone = _small_lists(materialize(gone.join(small_side(rows), "row").select(F.struct("doc_id", "key").alias("_row"), "at"),
-                                    "removed-runs"), "at", 4)
+                                    "removed-passages"), "at", 8)
+    scratch.clear()
     without = F.pandas_udf(_without(min_words), "text string, removed_words long")
     row = F.struct("doc_id", text_key().alias("key"))
     return (
