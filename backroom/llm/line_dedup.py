@@ -92,9 +92,11 @@ def _chunks(width: int, min_words: int):
 
 def _digests(raw: bytes, starts: np.ndarray, stops: np.ndarray) -> bytes:
     """Joined 128-bit digests of the words start to stop of a text, without the white space between them."""
-    words = [raw[a:b] for a, b in zip(*(x.tolist() for x in word_bounds(np.frombuffer(raw, np.uint8))))]
-    begins = np.cumsum([0] + [len(w) + 1 for w in words])
-    plain = memoryview(b" ".join(words))
+    data = np.frombuffer(raw, np.uint8)
+    inked = ~_SPACE[data]
+    begins = (np.cumsum(inked) - 1)[word_bounds(data)[0]]
+    plain = memoryview(np.insert(data[inked], begins, 32))      # one space before each word
+    begins = np.append(begins + np.arange(1, len(begins) + 1), len(plain) + 1)
     return b"".join(blake2b(plain[a:b], digest_size=16).digest()
                     for a, b in zip(begins[starts].tolist(), (begins[stops] - 1).tolist()))
 
