@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from backroom.session import materialize
 
@@ -33,6 +34,7 @@ PHONE_BEFORE = r"(?i)(?:\+|(?:phone|mobile|tel|call|fax)\W*)$"
 ADDRESS_FORM = r"^[^@(\[\x20]+\x20?(?:@|\(at\)|\[at\])\x20?[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+$"
 CARD_FORM = r"^[0-9]+(?:[\x20-][0-9]+)*$"
 CONTEXT = 24
+BLOCK = 32
 FEATURES = ("characters", "digits", "letters", "marks", "hex", "luhn", "at", "secret_before", "word_before", "quoted",
             "form", "joined", "phone_before", "address", "key", "number")
 
@@ -51,8 +53,19 @@ def _found(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), stop.alias("stop"), part["match"].alias("match"), part["before"].alias("before"))
         return F.struct(stop.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def located(blocks: Column) -> Column:
+        """Spans of all blocks, moved behind the blocks before them."""
+        offsets = F.transform(blocks, lambda _, i: F.aggregate(F.slice(blocks, F.lit(1), i), F.lit(0), lambda at, b: at + b["at"]))
+        return F.flatten(F.zip_with(blocks, offsets, lambda block, at: F.transform(block["spans"], lambda s: F.struct(
+            (s["start"] + at).alias("start"), (s["stop"] + at).alias("stop"), s["match"].alias("match"), s["before"].alias("before")))))
+
+    # Appending to an array copies it, so spans are gathered in small blocks. Arrays
+    # of one element name a value that is used repeatedly, so that it is computed once.
     initial = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
-    return F.aggregate(parts, initial, step, lambda state: state["spans"])
+    blocks = F.transform(F.array(parts), lambda named: F.transform(
+        F.sequence(F.lit(0), F.size(named), F.lit(BLOCK)),
+        lambda i: F.aggregate(F.slice(named, i + 1, F.lit(BLOCK)), initial, step)))
+    return F.flatten(F.transform(blocks, located))
 
 
 def _with_parts(spans: Column) -> Column:
@@ -214,16 +227,23 @@ def personal_data(docs: DataFrame, precision: float = 0.98, training_rows: int =
     order = F.array(*(F.lit(k) for k in GENERATORS))
     span = F.struct((F.col("start") - F.col("stop")).alias("shorter"), F.array_position(order, F.col("kind")).alias("rank"),
                     "kind", "start", "stop")
-    chosen = _scored(model, rows).where(F.col("p") >= threshold).groupBy("row").agg(
-        F.sort_array(F.collect_list(span)).alias("chosen"))
+    # Spans are weighed against each other only within a stretch of overlapping ones.
+    by_start = Window.partitionBy("row").orderBy("start", "stop", "kind")
+    reached = F.max("stop").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    chosen = (
+        _scored(model, rows).where(F.col("p") >= threshold).select("row", "kind", "start", "stop")
+        .withColumn("apart", F.when(reached > F.col("start"), 0).otherwise(1))
+        .withColumn("stretch", F.sum("apart").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "stretch").agg(F.sort_array(F.collect_list(span)).alias("chosen")))
 
     def free(taken: Column, s: Column) -> Column:
         clash = F.exists(taken, lambda t: (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
         return F.when(clash, taken).otherwise(F.concat(taken, F.array(s)))
 
     kind = "array<struct<shorter:int,rank:bigint,kind:string,start:int,stop:int>>"
-    added = F.aggregate("chosen", F.array().cast(kind), free)
-    added = F.sort_array(F.transform(added, lambda s: F.struct(s["rank"].alias("rank"), s["start"].alias("start"),
+    chosen = chosen.select("row", F.aggregate("chosen", F.array().cast(kind), free).alias("added")).groupBy("row").agg(
+        F.flatten(F.collect_list("added")).alias("added"))
+    added = F.sort_array(F.transform("added", lambda s: F.struct(s["rank"].alias("rank"), s["start"].alias("start"),
                                                                s["stop"].alias("stop"), s["kind"].alias("kind"))))
     added = F.transform(added, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
     chosen = chosen.select("row", added.cast(keep).alias("added"))

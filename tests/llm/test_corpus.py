@@ -377,6 +377,15 @@ def test_cards_beside_other_digits_are_found(spark):
         assert [docs[r.doc_id][1][s.start:s.stop] for s in r.spans[len(r.base):]] == want[r.doc_id]
 
 
+def test_spans_of_texts_with_many_matches(spark):
+    # A made-up server log; lengths on both sides of a block of matches.
+    for n in (31, 32, 33, 3000):
+        text = "".join(f"{i % 7 * 'x'} 10.0.{i % 256}.{i % 199}\n" for i in range(n))
+        [found] = personal_data.candidates(table(spark, [(1, text)])).select("base").collect()
+        assert [(s.start, s.stop) for s in found.base if s.kind == "ip"] == [
+            m.span() for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text)]
+
+
 def test_threshold_uses_all_spans_not_learnt_from(spark):
     spans = spark.range(5000).select("id", (F.col("id") % 5 == 0).alias("known"), ((F.col("id") * 7 % 5000) / 5000).alias("draw"))
     learn, judge = ({r.id for r in part.collect()} for part in personal_data.parted(spans, 100))
