@@ -1,5 +1,6 @@
 """Operators checked against brute-force models on generated input."""
 
+import os
 import random
 
 import pytest
@@ -9,6 +10,7 @@ from backroom.operators import ids as ids_mod
 from backroom.operators.components import connected_components
 from backroom.operators.current import latest_version
 from backroom.operators.ids import assign_ids
+from backroom.session import Scratch, materialize
 
 
 def test_assign_ids_dense_in_order(spark, monkeypatch):
@@ -151,3 +153,15 @@ def test_numbering_buckets_hold_equal_counts_despite_an_outlier(spark):
     assert numbered.where("id = seq + 1").count() == 100_000
     assert numbered.where("id = 100001").count() == 1
     assert per_task < 60_000
+
+
+def test_scratch_deletes_only_its_own_tables(spark):
+    rows = spark.range(5)
+    other, kept = Scratch(spark, "other"), materialize(rows, "kept")
+    scratch = Scratch(spark, "job")
+    stored, others = scratch.store(rows, "rows"), other.store(rows, "rows")
+    assert stored.count() == 5
+    folder = os.path.dirname(stored.inputFiles()[0].removeprefix("file://"))
+    assert os.path.isdir(folder)
+    scratch.clear()
+    assert not os.path.exists(folder) and others.count() == kept.count() == 5
