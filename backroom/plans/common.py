@@ -75,3 +75,9 @@ def sale_lines(t: Tables, order_cols: list[str]) -> DataFrame:
     """Distinct lines of sales, with `order_cols` of their sale attached."""
     s = sales(t, ["id", *order_cols]).withColumnRenamed("id", "order_id")
     return lines(t).join(s, "order_id")
+
+
+def sale_products(t: Tables, order_cols: list[str]) -> DataFrame:
+    """Distinct order_id and product_id of sales, with `order_cols` of their sale; other columns of lines are not read."""
+    s = sales(t, ["id", *order_cols]).withColumnRenamed("id", "order_id")
+    return t.shop_order_item.select("order_id", "product_id").repartition("order_id").distinct().join(s, "order_id")

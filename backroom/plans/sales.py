@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from backroom.functions.text import norm
 from backroom.operators.sequence import number_within
 from backroom.plans.common import (
-    current_orders, current_products, line_totals, lines, sale_amounts, sale_lines, sales,
+    current_orders, current_products, line_totals, lines, sale_amounts, sale_lines, sale_products, sales,
 )
 from backroom.schemas import ORDER
 from backroom.session import materialize, scratch_path
@@ -239,18 +239,35 @@ def member_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataF
     because_product_id names.
     """
     t = Tables(spark, root)
-    bought = materialize(sale_lines(t, ["member_id"]).select("order_id", "member_id", "product_id").distinct(),
-                         "bought-products")
+    bought = materialize(sale_products(t, ["member_id"]), "bought-products")
     listed = current_products(t, ["status", "is_deleted"]).where(
         ~F.col("is_deleted") & (norm("status") == "enabled")).select(F.col("id").alias("product_id"))
     related = related_products(bought.select("order_id", "product_id"), listed)
-    owned = bought.select("member_id", "product_id").distinct()
-    best = F.min(F.struct((-F.col("similarity")).alias("s"), F.col("bought_id").alias("because")))
+    return recommended(bought.select("member_id", "product_id").distinct(), related, k)
+
+
+def recommended(owned: DataFrame, related: DataFrame, k: int) -> DataFrame:
+    """The `k` products most similar to what each member owns, without those it owns.
+
+    `owned` has distinct member_id and product_id, `related` is as returned by
+    `related_products`. Each owned product travels to its member once, with all
+    its related products in two arrays. They are unpacked, compared with what
+    the member owns and ranked there, without another shuffle.
+    """
+    lists = (related.groupBy("bought_id").agg(F.collect_list(F.struct("product_id", "similarity")).alias("_near"))
+             .select("bought_id", F.col("_near.product_id").alias("_products"), F.col("_near.similarity").alias("_similar")))
+    sent = owned.withColumnRenamed("product_id", "bought_id").join(lists, "bought_id", "left").repartition("member_id")
+    # The owned product itself comes first and has no similarity.
+    near = sent.select("member_id", "bought_id", F.posexplode(F.concat(F.array("bought_id"), F.coalesce(
+        "_products", F.array().cast("array<bigint>")))).alias("_at", "product_id"), "_similar").withColumn(
+        "_similarity", F.when(F.col("_at") > 0, F.get("_similar", F.col("_at") - 1)))
+    best = F.min(F.when(F.col("_at") > 0, F.struct((-F.col("_similarity")).alias("s"), F.col("bought_id").alias("because"))))
+    # Purchases without a member have no owner whose products could be left out.
+    is_owned = F.max((F.col("_at") == 0) & F.col("member_id").isNotNull())
     order = Window.partitionBy("member_id").orderBy(F.desc("score"), "product_id")
     return (
-        owned.withColumnRenamed("product_id", "bought_id").join(related, "bought_id")
-        .groupBy("member_id", "product_id").agg(best.alias("_best"))
-        .join(owned, ["member_id", "product_id"], "left_anti")
+        near.groupBy("member_id", "product_id").agg(best.alias("_best"), is_owned.alias("_owned"))
+        .where(F.col("_best").isNotNull() & ~F.col("_owned"))
         .select("member_id", "product_id", (-F.col("_best.s")).alias("score"),
                 F.col("_best.because").alias("because_product_id"))
         .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

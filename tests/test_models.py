@@ -164,3 +164,28 @@ def test_copurchase_pairs_with_large_sales(spark, monkeypatch):
         got = {(r.product_a, r.product_b): r.sales
                for r in S.copurchase_pairs(spark, "unused", min_sales, block=10).collect()}
         assert got == exp
+
+
+def test_recommendations_shuffle_no_unpacked_candidates(spark):
+    import random
+
+    from backroom.plans.sales import recommended
+
+    rng = random.Random(5)
+    # made-up purchases and similarities, with many ties and some purchases without a member
+    owned = sorted({(rng.choice([None, *range(30)]), rng.randrange(25)) for _ in range(200)}, key=str)
+    related = {(a, b): rng.randrange(1, 6) / 8 for a in range(20) for b in rng.sample(range(25), 8) if a != b}
+    got = recommended(spark.createDataFrame(owned, "member_id long, product_id long"), spark.createDataFrame(
+        [(a, b, s) for (a, b), s in related.items()], "bought_id long, product_id long, similarity double"), 4)
+    want = set()
+    for member in {m for m, _ in owned}:
+        has = {p for m, p in owned if m == member}
+        best = {}
+        for (a, b), s in related.items():
+            if a in has and (member is None or b not in has):
+                best[b] = min(best.get(b, (0, 0)), (-s, a))
+        for rank, (s, b, a) in enumerate(sorted((s, b, a) for b, (s, a) in best.items())[:4], 1):
+            want.add((member, rank, b, -s, a))
+    assert {tuple(r) for r in got.collect()} == want
+    # Candidates are unpacked after the last shuffle.
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString().split("Generate")[0]
