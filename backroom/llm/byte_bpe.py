@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,14 +193,15 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     built = Vocabulary(read_ranks(ranks_path))
     shared = docs.sparkSession.sparkContext.broadcast((built.ranks, built.table))
 
-    @F.pandas_udf("ids array<int>, decoded binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, known, words = Vocabulary(*shared.value), {}, {}
         for texts in batches:
-            for i in range(0, len(texts), STEP):
-                ids = list(vocabulary.encode(texts.iloc[i:i + STEP].tolist(), known, words))
-                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
-                                    "decoded": pd.Series(map(vocabulary.decode, ids), dtype=object)})
+            for i in range(0, len(texts), STEP):     # only so many texts exist as Python strings at a time
+                ids = list(vocabulary.encode(texts.slice(i, STEP).to_pylist(), known, words))
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                                                  pa.array(map(vocabulary.decode, ids), pa.binary())], ["ids", "decoded"])
 
     return docs.withColumn("_encoded", encode("text")).withColumns(
         {"ids": F.col("_encoded.ids"), "decoded": F.col("_encoded.decoded")}).drop("_encoded")
