@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -22,7 +22,7 @@ SPACES = re.compile(r" \s")
 NEVER = np.int32(2**31 - 1)      # rank of a pair that does not merge
 LONGEST = 256                    # bytes; longer parts are merged one by one with a heap
 STEP = 500                       # texts encoded together
-CACHED = 250_000                 # distinct parts a task remembers
+CACHED = 100_000                 # distinct parts a task remembers
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -181,6 +181,17 @@ class Vocabulary:
             yield np.frombuffer(ids, np.int32)
 
 
+def encode_batches(vocabulary: Vocabulary, batches: Iterable[pa.Array]) -> Iterator[pa.StructArray]:
+    """Ids of each text and what they decode to. Only STEP texts of a batch exist as Python strings at a time."""
+    known, words = {}, {}
+    for texts in batches:
+        for i in range(0, len(texts), STEP):
+            ids = list(vocabulary.encode(texts.slice(i, STEP).to_pylist(), known, words))
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(ids)),
+                                              pa.array(map(vocabulary.decode, ids), pa.binary())], ["ids", "decoded"])
+
+
 def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add `ids` (array of int), the tokens of `text`, and `decoded` (binary), what they decode to, to every row.
 
@@ -195,13 +206,7 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     @F.arrow_udf("ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary, known, words = Vocabulary(*shared.value), {}, {}
-        for texts in batches:
-            for i in range(0, len(texts), STEP):     # only so many texts exist as Python strings at a time
-                ids = list(vocabulary.encode(texts.slice(i, STEP).to_pylist(), known, words))
-                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, np.concatenate(ids)),
-                                                  pa.array(map(vocabulary.decode, ids), pa.binary())], ["ids", "decoded"])
+        return encode_batches(Vocabulary(*shared.value), batches)
 
     return docs.withColumn("_encoded", encode("text")).withColumns(
         {"ids": F.col("_encoded.ids"), "decoded": F.col("_encoded.decoded")}).drop("_encoded")

@@ -390,3 +390,19 @@ def test_threshold_uses_all_spans_not_learnt_from(spark):
     spans = spark.range(5000).select("id", (F.col("id") % 5 == 0).alias("known"), ((F.col("id") * 7 % 5000) / 5000).alias("draw"))
     learn, judge = ({r.id for r in part.collect()} for part in personal_data.parted(spans, 100))
     assert len(learn) == 100 and judge == {i for i in range(5000) if i % 5} - learn
+
+
+def test_encoding_holds_few_texts_of_a_batch_at_a_time():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from backroom.llm.byte_bpe import Vocabulary, encode_batches
+
+    vocabulary = Vocabulary({bytes([b]): b for b in range(256)} | {b"a" * 2**i: 255 + i for i in range(1, 8)})
+    texts = pa.array([" ".join(["a" * 200] * 10)] * 10_000)
+    tracemalloc.start()
+    n = sum(len(part) for part in encode_batches(vocabulary, [texts]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 10_000 and peak < texts.nbytes / 2
